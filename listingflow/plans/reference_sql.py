@@ -1,0 +1,4 @@
+"""Plain SQL statements of what some queries return, over the input tables
+registered as views under their names.  Tests run them on DuckDB and compare."""
+
+ORACLE_SQL = {}
