@@ -24,3 +24,10 @@ def rows_to_cells(spark: SparkSession, data_dir: str, out: str = None) -> DataFr
     out = out or new_run_dir(spark, "cells_export")
     _rows_to_cells(read_table(spark, data_dir, "car_listings")).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Plain SQL of what ``latest_cell_versions`` returns, over ``listing_cells``.
+LATEST_CELL_VERSIONS_SQL = """
+SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version,
+       count(*) AS versions
+FROM listing_cells GROUP BY rowkey, family, qualifier"""

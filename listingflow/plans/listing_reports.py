@@ -178,3 +178,55 @@ def keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing as a message keyed by its row key."""
     from listingflow.operators.messages import keyed_messages as pack
     return pack(listings(spark, data_dir))
+
+
+# Plain SQL of what the reports above return, over table ``car_listings``.
+TABLE_ROW_COUNT_SQL = "SELECT count(*) AS number FROM car_listings"
+COUNT_BY_MODEL_SQL = "SELECT model, count(*) AS number FROM car_listings GROUP BY model"
+COUNT_BY_FUEL_TYPE_SQL = "SELECT fuelType, count(*) AS number FROM car_listings GROUP BY fuelType"
+COUNT_BY_TRANSMISSION_SQL = (
+    "SELECT transmission, count(*) AS number FROM car_listings GROUP BY transmission")
+COUNT_MODELS_BY_YEAR_SQL = "SELECT year, count(model) AS number FROM car_listings GROUP BY year"
+COUNT_BY_MODEL_AND_YEAR_SQL = (
+    "SELECT model, year, count(*) AS number FROM car_listings GROUP BY model, year")
+PREMIUM_COUNT_BY_MODEL_SQL = (
+    "SELECT model, count(*) AS number FROM car_listings WHERE price > 50000 GROUP BY model")
+PREMIUM_SHARE_BY_MODEL_SQL = """
+SELECT model, count(*) AS number,
+       count(CASE WHEN price > 50000 THEN 1 END) AS premium,
+       count(CASE WHEN price > 50000 THEN 1 END) / count(*) AS share
+FROM car_listings GROUP BY model"""
+FUEL_SHARE_BY_MODEL_SQL = """
+SELECT model, fuelType, count(*) AS number,
+       count(*) / sum(count(*)) OVER (PARTITION BY model) AS share
+FROM car_listings GROUP BY model, fuelType"""
+PRICE_SUMMARY_BY_MODEL_SQL = """
+SELECT model, count(*) AS number, min(price) AS min_price, max(price) AS max_price,
+       avg(CAST(price AS DOUBLE)) AS avg_price
+FROM car_listings GROUP BY model"""
+TOP_PRICED_PER_MODEL_SQL = """
+SELECT model, rank, rowkey, price FROM (
+  SELECT model, rowkey, price,
+         row_number() OVER (PARTITION BY model ORDER BY price DESC NULLS LAST, rowkey) AS rank
+  FROM car_listings) ranked
+WHERE rank <= 3"""
+TOP_MODEL_COUNTS_SQL = """
+SELECT model, count(*) AS number FROM car_listings GROUP BY model
+ORDER BY number DESC, model LIMIT 5"""
+TEN_COLUMNS = "rowkey, model, year, price, transmission, mileage, fuelType, tax, mpg, engineSize"
+PREVIEW_FIRST_ROWS_SQL = f"SELECT {TEN_COLUMNS} FROM car_listings ORDER BY rowkey LIMIT 5"
+LISTINGS_PRICE_ABOVE_SQL = f"SELECT {TEN_COLUMNS} FROM car_listings WHERE price > 50000"
+G_CLASS_HIGH_MILEAGE_SQL = (
+    f"SELECT {TEN_COLUMNS} FROM car_listings WHERE model = 'G Class' AND mileage > 100000")
+ALL_LISTINGS_SQL = f"SELECT {TEN_COLUMNS} FROM car_listings"
+DEFAULT_MISSING_NUMBERS_SQL = """
+SELECT rowkey, model, year, coalesce(price, CAST(0 AS FLOAT)) AS price, transmission,
+       coalesce(mileage, CAST(0 AS DOUBLE)) AS mileage, fuelType,
+       coalesce(tax, CAST(0 AS DOUBLE)) AS tax, coalesce(mpg, CAST(0 AS FLOAT)) AS mpg,
+       coalesce(engineSize, CAST(0 AS FLOAT)) AS engineSize
+FROM car_listings"""
+REPORT_ON_TABLE_SQL = """
+SELECT model, total_price,
+       row_number() OVER (ORDER BY total_price DESC NULLS LAST, model) AS rank
+FROM (SELECT model, sum(CAST(price AS DOUBLE)) AS total_price
+      FROM car_listings GROUP BY model) totals"""

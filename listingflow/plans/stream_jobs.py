@@ -180,3 +180,13 @@ def files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def files_to_premium_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship end to end: premium listings per model from landed CSV files."""
     return R.premium_count_by_model(files_to_table(spark, data_dir))
+
+
+# Plain SQL of what the stream monitors return once the stream has caught up.
+BATCH_ROW_COUNTS_SQL = """
+SELECT date_trunc('second', "timestamp") AS batch_start, count(*) AS records
+FROM listing_messages GROUP BY 1"""
+MESSAGES_PER_MINUTE_BY_TOPIC_SQL = """
+SELECT topic, date_trunc('minute', "timestamp") AS window_start, count(*) AS deliveries,
+       count(DISTINCT ("partition", "offset")) AS records
+FROM listing_messages GROUP BY 1, 2"""
