@@ -10,6 +10,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry text that is parsed per row (JSON bodies, CSV lines,
+# binary cells): worth spreading over all cores when the scan is narrow.  The
+# columns are those the rows are dealt out by: a record's topic position for
+# messages (so removing redelivered copies needs no second shuffle) and the
+# row key for cells (whose per-key work then stays local); none for lines.
+PARSED_TABLES = {
+    "listing_messages": ["topic", "partition", "offset"],
+    "listing_lines": [],
+    "listing_cells": ["rowkey"],
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema.
 
@@ -20,4 +32,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     reader = spark.read
     if name in TABLES:
         reader = reader.schema(TABLES[name])
-    return reader.parquet(table_path(data_dir, name))
+    df = reader.parquet(table_path(data_dir, name))
+    if name in PARSED_TABLES:
+        df = spread_narrow_scan(spark, df, PARSED_TABLES[name])
+    return df
+
+
+def spread_narrow_scan(spark: SparkSession, df: DataFrame, by=()) -> DataFrame:
+    """Spread a scan of few, large unsplittable files over the cluster's cores.
+
+    A table stored as one big row group scans in one task, and the per-row
+    parsing after it would run on one core.  Only then are the rows dealt out
+    evenly; a table in many files already scans in parallel and is left as
+    it is, so at scale this never adds a shuffle.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 < cores:
+        return df.repartition(cores, *by) if by else df.repartition(cores)
+    return df
