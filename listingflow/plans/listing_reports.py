@@ -174,10 +174,17 @@ def rows_to_json_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(listings(spark, data_dir))
 
 
-def keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each listing as a message keyed by its row key."""
+def keyed_messages(spark: SparkSession, data_dir: str, sink: str = None) -> DataFrame:
+    """Each listing as a message keyed by its row key, written to a folder sink.
+
+    Returns the messages as written.  With a broker the same rows go to
+    ``df.write.format("kafka")``, which hashes the key to pick the partition.
+    """
     from listingflow.operators.messages import keyed_messages as pack
-    return pack(listings(spark, data_dir))
+    from listingflow.session import new_run_dir
+    sink = sink or new_run_dir(spark, "keyed_messages")
+    pack(listings(spark, data_dir)).write.parquet(sink)
+    return spark.read.parquet(sink)
 
 
 # Plain SQL of what the reports above return, over table ``car_listings``.

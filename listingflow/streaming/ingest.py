@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listingflow.schema import LISTING_FIELDS, MESSAGE_ID
 from listingflow.sources.messages import decode_messages
+from listingflow.sources.tables import spread_narrow_scan
 from listingflow.streaming.keyed_table import KeyedTable, MESSAGE_ORDER_SCHEMA
 
 ONE_SECOND = "1 second"
@@ -36,7 +37,7 @@ class IngestOutputs:
 def ingest_batch(batch: DataFrame, batch_id: int, table: KeyedTable, out: IngestOutputs,
                  record_id=MESSAGE_ID, on_error: str = "reject") -> None:
     """Apply one micro-batch: counts, rejects and the upsert, all idempotent."""
-    batch = batch.persist()
+    batch = spread_narrow_scan(batch.sparkSession, batch, list(record_id)).persist()
     try:
         (batch.agg(F.count(F.lit(1)).alias("records"))
          .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "records")
