@@ -6,8 +6,8 @@ Layout under the table root::
                           reduced to one (latest) row per row key, with the
                           columns that order writes
     snapshots/<id>/       a compacted table: one row per row key
-    _snapshots/           one JSON row per compaction: snapshot path and the
-                          last batch id folded into it
+    _snapshots/           one JSON row per compaction: snapshot path, the
+                          last batch id folded into it, and when it was published
 
 A micro-batch write replaces its own ``batch_id=N`` folder, so a retried
 batch changes nothing.  Readers take the latest snapshot, add the batches
@@ -40,6 +40,7 @@ LINE_ORDER_SCHEMA = T.StructType([
 
 _POINTER_SCHEMA = T.StructType([
     T.StructField("through_batch", T.LongType()),
+    T.StructField("published", T.TimestampType()),
     T.StructField("path", T.StringType()),
 ])
 
@@ -126,7 +127,7 @@ class KeyedTable:
             ptr = self.spark.read.schema(_POINTER_SCHEMA).json(self.pointers)
         except AnalysisException:
             return None
-        row = ptr.agg(F.max(F.struct("through_batch", "path")).alias("p")).first()
+        row = ptr.agg(F.max(F.struct("through_batch", "published", "path")).alias("p")).first()
         if row is None or row["p"] is None:
             return None
         return row["p"]["path"], int(row["p"]["through_batch"])
@@ -170,5 +171,7 @@ class KeyedTable:
         return path
 
     def _publish_snapshot(self, path: str, through_batch: int) -> None:
-        row = self.spark.createDataFrame([(int(through_batch), path)], _POINTER_SCHEMA)
+        row = self.spark.range(1).select(
+            F.lit(int(through_batch)).cast("long").alias("through_batch"),
+            F.current_timestamp().alias("published"), F.lit(path).alias("path"))
         row.coalesce(1).write.mode("append").json(self.pointers)
