@@ -34,6 +34,37 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
             .select("file_path", "line_no", "line", "reason"))
 
 
+def start_publish_csv_folder(spark: SparkSession, folder: str, root: str,
+                             trigger: str = None, max_files_per_trigger: int = None):
+    """Start the publisher over CSV files landing in ``folder``.
+
+    The folder is read as a text file stream; every micro-batch numbers its
+    lines (``number_lines``) and appends messages and rejected lines to the
+    folders under ``root``, each write keyed by the batch id so that a
+    retried batch replaces its own output.
+    """
+    from listingflow.streaming.sources import csv_folder_stream, number_lines
+    out = PublishOutputs(root)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        lines = number_lines(batch).persist()
+        try:
+            published_lines(lines).write.mode("overwrite").parquet(
+                f"{out.messages}/batch_id={int(batch_id)}")
+            rejected_lines(lines).write.mode("overwrite").parquet(
+                f"{out.rejects}/batch_id={int(batch_id)}")
+        finally:
+            lines.unpersist()
+
+    w = (csv_folder_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(apply)
+         .option("checkpointLocation", out.checkpoint))
+    if trigger == "available_now":
+        w = w.trigger(availableNow=True)
+    elif trigger:
+        w = w.trigger(processingTime=trigger)
+    return w.start(), out
+
+
 class PublishOutputs:
     def __init__(self, root: str):
         self.root = root.rstrip("/")

@@ -59,3 +59,44 @@ def run_to_end(query) -> None:
         query.stop()
     if query.exception() is not None:
         raise query.exception()
+
+
+def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = None) -> DataFrame:
+    """A stream of raw lines from CSV files landing in ``folder``.
+
+    Files may sit in dated sub-folders.  Each row is one line (the text
+    reader splits at ``\\n``, ``\\r\\n`` or ``\\r``) with the file's path, modification time and the start of the
+    file block it was read from.  ``number_lines`` turns this into landed
+    line records inside each micro-batch.
+    """
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    raw = reader.load(folder)
+    return raw.select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("file_mtime"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.col("value").alias("line"))
+
+
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Line records (file_path, file_mtime, line_no, line) from raw text lines.
+
+    A batch DataFrame (for instance inside ``foreachBatch``).  Lines of one
+    file block are read in order by one task, so their position in the block
+    comes from a generated id; a block's first line number is the count of
+    lines in the file's earlier blocks.  Every window here covers one block or
+    one file's list of blocks, so no file is gathered into a single task.
+    """
+    from pyspark.sql import Window
+    ided = raw.withColumn("_id", F.monotonically_increasing_id())
+    in_block = Window.partitionBy("file_path", "block_start").orderBy("_id")
+    ided = ided.withColumn("_pos", F.row_number().over(in_block))
+    blocks = ided.groupBy("file_path", "block_start").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_path").orderBy("block_start") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    out = ided.join(blocks.select("file_path", "block_start", "_offset"), ["file_path", "block_start"])
+    return out.select("file_path", "file_mtime",
+                      (F.col("_offset") + F.col("_pos")).cast("int").alias("line_no"), "line")
