@@ -1,6 +1,9 @@
 """Stream monitors: record counts per second and per minute, and per-model
 counts of the keyed table kept up to date as messages arrive.
 
+Windows are taken on the broker time as stored (no time zone), so their
+bounds do not depend on the session's time zone.
+
 Time-window counts are written per micro-batch as partial results under
 ``partials/batch_id=N`` (replaced on retry) and folded when read.  This needs
 no state store and no watermark, so no record is ever dropped as late: a
@@ -23,9 +26,8 @@ def _foreach_batch_partials(source: DataFrame, partial_fn, root: str, trigger: s
 
 def second_counts_partial(batch: DataFrame) -> DataFrame:
     """Delivered records per whole second of broker time in one batch."""
-    return (batch.groupBy(F.date_trunc("second", F.col("timestamp")).cast("timestamp_ntz")
-                          .alias("batch_start"))
-            .agg(F.count(F.lit(1)).alias("records")))
+    second = F.window("timestamp", "1 second").start
+    return batch.groupBy(second.alias("batch_start")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def start_second_counts(source: DataFrame, root: str, trigger: str = "1 second"):
@@ -40,7 +42,7 @@ def read_second_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_partial(batch: DataFrame) -> DataFrame:
     """Deliveries per record and one-minute window of broker time in one batch."""
-    window_start = F.window("timestamp", "1 minute").start.cast("timestamp_ntz")
+    window_start = F.window("timestamp", "1 minute").start
     return (batch.groupBy("topic", window_start.alias("window_start"), "partition", "offset")
             .agg(F.count(F.lit(1)).alias("deliveries")))
 
