@@ -9,7 +9,7 @@ from listingflow.plans import (
     catalog_queries, cell_queries, line_queries, listing_reports, message_queries,
     stock_reports, stream_jobs,
 )
-from listingflow.plans.reference_sql import ORACLE_SQL
+from listingflow.plans.result_sql import ORACLE_SQL
 from helpers import duck_rows, rows
 
 QUERIES = {
