@@ -1,7 +1,8 @@
 """Where jobs keep their state: tables, checkpoints and scratch output.
 
 Jobs write under the shared folder the cluster names in
-``spark.checkpoint.dir``; nothing goes to a machine-local temporary folder.
+``spark.checkpoint.dir``, or else under the SQL warehouse; nothing goes to a
+machine-local temporary folder.
 Each run takes its own fresh sub-folder, so runs never overwrite each other.
 """
 
@@ -11,14 +12,14 @@ from pyspark.sql import SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The shared folder for jobs' state: ``spark.checkpoint.dir``, or a folder in the SQL warehouse."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobs"
     return root.rstrip("/")
 
 
