@@ -80,7 +80,7 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     lines = _line_table(docs, id_col, text_col)
     removed = later_copies(repeated_prefixes(spark, lines, min_lines), min_lines)
     removed = materialize(spark, removed, "removed").select(
-        F.col("doc").alias("_doc"), F.col("key").alias("_key"), F.col("removed").alias("_removed"))
+        F.col("doc").alias("_doc"), F.col("key").alias("_key"), F.col("removed").alias("_removed")).hint("merge")  # can be of any size
     joined = docs.withColumn("_text_key", F.xxhash64(text_col)).join(
         removed, F.col("_text_key").eqNullSafe(F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_doc")), "left")
     # transform over a one-element array binds the split lines to a name, so they are split once
