@@ -286,7 +286,7 @@ def drop_repeated_windows(spark: SparkSession, docs: DataFrame, id_col: str = "d
     docs = docs.drop("n_words", "n_removed", "kept_text")
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(_SMALLEST))
     lost = repeated_hashes(spark, docs, key, text_col, window_words, min(anchor_words, window_words), log_cells)
-    lost = lost.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("hashes").alias("_lost"))
+    lost = lost.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("hashes").alias("_lost")).hint("merge")  # can be of any size
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept_text string")
     def cut(texts: pd.Series, lost: pd.Series) -> pd.DataFrame:

@@ -121,7 +121,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     groups = near_duplicate_groups(spark, docs, id_col, text_col, shingle_words, max_bits)
     first = groups.groupBy("group_root").agg(F.min(F.struct(
         F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.col("text_key").alias("key"))).alias("first"))
-    first = materialize(spark, first.select(F.col("first.id").alias("_kept_id"), F.col("first.key").alias("_kept_key")), "kept")
+    first = materialize(spark, first.select(F.col("first.id").alias("_kept_id"), F.col("first.key").alias("_kept_key")), "kept").hint("merge")
     keyed = docs.withColumn("_text_key", F.xxhash64(text_col))
     kept = keyed.join(first, F.col("_text_key").eqNullSafe(F.col("_kept_key")) & F.col(id_col).eqNullSafe(F.col("_kept_id")), "left_semi")
     return kept.dropDuplicates([id_col, "_text_key"]).drop("_text_key")
