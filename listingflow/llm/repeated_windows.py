@@ -201,7 +201,7 @@ def repeated_hashes(spark: SparkSession, docs: DataFrame, key: Column, text_col:
     by hash into as many buckets as keep each within a task's memory.
     """
     chosen, windows = repeat_filter(spark, docs, text_col, size, group, log_cells)
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), windows // 4_000_000) * 2
+    buckets = max(64, windows // 2_000_000)
     known = spark.sparkContext.broadcast(chosen)
     packed = pa.schema([("bucket", pa.int32()), ("doc", pa.int64()), ("hashes", pa.binary()), ("docs", pa.binary())])
 
