@@ -13,8 +13,8 @@ the spelling restaurants seat in turn.  Word probabilities are averaged over
 the samples.
 
 Counts per word live in tables, dealt over the cluster.  Only the spelling
-model is sent to all tasks; with 64 character classes and three characters of
-context it has a fixed size of 64 MB, whatever the corpus.
+model is sent to all tasks; with 40 character classes and three characters of
+context it has a fixed size of 10 MB, whatever the corpus.
 """
 
 from collections import Counter
@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from listingflow.session import materialize
 
-#: Character classes: the 62 commonest bytes, one for all others, and the end of a word.
-CLASSES, OTHER, END = 64, 62, 63
+#: Character classes: the 38 commonest bytes, one for all others, and the end of a word.
+CLASSES, OTHER, END = 40, 38, 39
 
 
 def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float,
@@ -89,7 +89,7 @@ class Spelling:
         chars[own], share[own] = self.classes[data], self.share[data]
         keys = chars.copy()
         for back in range(1, 4):
-            keys[back:] += chars[:-back] << np.uint32(6 * back)
+            keys[back:] += chars[:-back] * np.uint32(CLASSES ** back)
         return keys[inside], np.repeat(np.arange(len(words)), lengths + 1), share[inside]
 
     def log_chance(self, words: list[bytes]) -> np.ndarray:
@@ -101,7 +101,7 @@ class Spelling:
               strength: float = 1.0, sweeps: int = 5, burn_in: int = 3) -> None:
         """Samples the seating of characters and keeps the averaged predictions.
 
-        ``cells`` are context and next class as one number, six bits a class.
+        ``cells`` are context and next class as one number in base ``CLASSES``.
         """
         keys = {3: cells.astype(np.int64)}
         for n in (2, 1, 0):
@@ -187,7 +187,9 @@ def _sampled(spark: SparkSession, words: DataFrame, spelling: Spelling, state: d
             f["tables"] = seat(customers, tables, np.exp(spelled), np.full(len(f), room), state["discount"], rng)
             yield f
 
-    return materialize(spark, words.mapInPandas(sample, words.schema), "seating")
+    out = materialize(spark, words.mapInPandas(sample, words.schema), "seating")
+    known.destroy()
+    return out
 
 
 def _byte_counts(words: DataFrame) -> np.ndarray:
@@ -219,7 +221,8 @@ def _cells(spark: SparkSession, words: DataFrame, spelling: Spelling) -> tuple[n
         yield pd.DataFrame({"cell": at, "n": total[at]})
 
     rows = words.where("tables > 0").select("word", "tables").mapInPandas(count, "cell bigint, n double")
-    found = rows.groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")  # at most 64**4 cells
+    found = rows.groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")  # at most CLASSES**4 cells
+    known.destroy()
     return found["cell"].to_numpy(np.int64), found["n"].to_numpy(np.float64)
 
 
@@ -250,12 +253,27 @@ def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_i
     return words.select("word", "customers", score.alias("score")), state["tokens"], row["types"]
 
 
+def _commonest(values: DataFrame, limit: int) -> list[list]:
+    """Words, customers, scores and base scores of the most frequent words, at most ``limit``.
+
+    Words with the same number of customers are in together or not at all.
+    """
+    least, taken = None, 0
+    for customers, n in values.where("customers > 0").groupBy("customers").count().orderBy(F.desc("customers")).collect():
+        taken += n
+        if taken > limit:
+            break
+        least = customers
+    found = values.where(F.col("customers") >= least if least else F.lit(False)).toPandas()
+    return [found[c].tolist() for c in ("word", "customers", "score", "base")]
+
+
 _PARTS = pa.schema([("row", pa.int64()), ("word_key", pa.int64()), ("times", pa.int64()), ("id", pa.int64()), ("n_tokens", pa.int64()),
                     ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                common_words: int = 250_000, spell_unknown: bool = False) -> DataFrame:
+                common_words: int = 200_000, spell_unknown: bool = False) -> DataFrame:
     """Log10 probabilities of all texts, learned from the rows where ``training`` holds.
 
     Returns, for each row, id_col (an integer), n_tokens (words and one end),
@@ -271,11 +289,13 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     counts = materialize(spark, word_counts(docs, training, text_col), "words")
     words, n, types = learn_words(spark, counts, spell_unknown=spell_unknown)
     values = words.select("word", "customers", "score", F.log10((F.col("customers") + 1) / F.lit(float(n + types + 1))).alias("base"))
-    common = values.orderBy(F.desc("customers"), "word").limit(common_words).toPandas()
-    table = spark.sparkContext.broadcast({w: (c, s, b) for w, c, s, b in common.itertuples(index=False)})
+    table = spark.sparkContext.broadcast(_commonest(values, common_words))
+    tables: list[dict] = []
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = table.value.get
+        if not tables:
+            tables.append({w: v for w, *v in zip(*table.value)})
+        known = tables[0].get
         for batch in batches:
             whole, rows, missed, times = [], [], [], []
             for row, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
