@@ -301,8 +301,10 @@ def learn_tagger(docs: DataFrame, text_col: str = "text", max_texts: int = 1500,
     The sample only fits the tagger: texts over ``max_chars`` characters don't
     take part in it, and those with the smallest hash come first.
     """
-    sample = (docs.where(F.col(text_col).rlike("[0-9@]") & (F.length(text_col) <= max_chars))
-              .select(F.col(text_col).alias("text")).orderBy(F.xxhash64("text")).limit(max_texts).collect())
+    usable = (docs.where(F.col(text_col).rlike("[0-9@]") & (F.length(text_col) <= max_chars))
+              .select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key")))
+    chosen = usable.select("key").distinct().orderBy("key").limit(max_texts)  # at most max_texts numbers
+    sample = usable.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).orderBy("key").collect()
     tagger = Tagger.new()
     chars, tags = labelled_windows([r["text"] for r in sample])
     if len(chars):
