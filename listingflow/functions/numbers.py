@@ -4,7 +4,7 @@ from pyspark.sql import Column, functions as F
 
 # A decimal number as producers write it: optional sign, digits with an
 # optional fraction, optional exponent (Java prints 1.6777216E7).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c) -> Column:

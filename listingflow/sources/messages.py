@@ -40,7 +40,8 @@ def decode_messages(messages: DataFrame, keep=None) -> DataFrame:
     if keep is None:
         keep = [c for c in messages.columns if c not in ("value", "key")]
     body = F.from_json(F.col("value"), _BODY_SCHEMA, _JSON_OPTIONS)
-    df = messages.withColumn("_body", body)
+    # as a generated row, the body is parsed once however many expressions use it
+    df = messages.withColumn("_body", F.explode(F.array(body)))
     b = F.col("_body")
     text = {f: b[f] for f in LISTING_FIELDS}
     text["mileage"] = F.coalesce(b["mileage"], b[MILEAGE_ALIAS])

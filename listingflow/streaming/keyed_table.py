@@ -137,23 +137,27 @@ class KeyedTable:
 
         Only batches after the snapshot are read (the ``batch_id`` filter
         prunes partitions), and the winner per key is a map-side combined
-        ``max`` over (tier, ordering columns, fields).
+        ``max`` over (ordering columns, fields).
+        """
+        return self._latest(through_batch).select(*TABLE_COLUMNS)
+
+    def _latest(self, through_batch: int = None) -> DataFrame:
+        """The current rows with the ordering columns that made them win.
+
+        Snapshots keep these columns, so a late record never replaces a newer
+        one that was compacted; rows of an adopted table have none and lose to
+        any record.
         """
         batches = self._batches()
         snap = self.current_snapshot()
-        low = -1
-        if snap is not None:
-            low = snap[1]
-        batches = batches.where(F.col("batch_id") > F.lit(low))
+        batches = batches.where(F.col("batch_id") > F.lit(-1 if snap is None else snap[1]))
         if through_batch is not None:
             batches = batches.where(F.col("batch_id") <= F.lit(int(through_batch)))
-        rows = batches.select(F.lit(1).alias("_tier"), *self.order, *TABLE_COLUMNS)
+        columns = [f.name for f in self.batch_schema.fields]
+        rows = batches.select(*columns)
         if snap is not None:
-            base = self.spark.read.schema(TABLE_SCHEMA).parquet(snap[0])
-            nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in self.order_schema.fields]
-            rows = base.select(F.lit(0).alias("_tier"), *nulls, *TABLE_COLUMNS).unionByName(rows)
-        latest = latest_per_key(rows, "rowkey", ["_tier"] + self.order, LISTING_FIELDS)
-        return latest.select(*TABLE_COLUMNS)
+            rows = self.spark.read.schema(self.batch_schema).parquet(snap[0]).select(*columns).unionByName(rows)
+        return latest_per_key(rows, "rowkey", self.order, LISTING_FIELDS)
 
     # -- compaction ---------------------------------------------------------
 
@@ -166,7 +170,7 @@ class KeyedTable:
         """
         through = self.next_batch_id() - 1
         path = f"{self.root}/snapshots/{uuid.uuid4().hex[:12]}"
-        self.read(through_batch=through).write.parquet(path)
+        self._latest(through_batch=through).write.parquet(path)
         self._publish_snapshot(path, through)
         return path
 

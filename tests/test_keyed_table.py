@@ -85,3 +85,14 @@ def test_catalog_table_and_view(spark, small):
     spark.read.parquet(os.path.join(small, "car_listings.parquet")).limit(7).write.insertInto(name)
     n2 = sum(r.number for r in spark.table("carcountview_test").collect())
     assert (n1, n2) == (300, 307)
+
+
+def test_old_record_after_compaction_does_not_win(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages")
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    late = F.col("timestamp") >= F.lit("2026-02-15").cast("timestamp_ntz")
+    ingest_batch(msgs.where(late), 0, table, out)
+    table.compact()
+    ingest_batch(msgs.where(~late), 1, table, out)
+    assert rows(table.read()) == expected_table(spark, small)
