@@ -3,7 +3,8 @@
 Each rule looks at one measure of a text and votes good (1), bad (-1) or
 abstains (0).  No rule is trusted outright: expectation-maximisation over the
 votes of all documents estimates how often each rule is right on good documents
-and on each kind of junk, without labels, and a document's verdict is its posterior probability of being good.
+and on each kind of junk, without labels, and a document's verdict is its
+posterior probability of being good.
 
 Documents enter the estimation only through their vote pattern, of which there
 are at most 3 to the power of the number of rules, so the estimation works on a
