@@ -10,11 +10,13 @@ which training jobs can read as an array without parsing.
 """
 
 import json
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -27,9 +29,9 @@ def byte_characters() -> list[str]:
 
 
 class MergeCodec:
-    """Encoder and decoder of one tokenizer definition, with a cache of encoded words."""
+    """Encoder and decoder of one tokenizer definition; the ``cached_words`` words used last are kept encoded."""
 
-    def __init__(self, definition: str, limit: int = 400_000):
+    def __init__(self, definition: str, cached_words: int = 100_000):
         settings = json.loads(definition)
         vocab = settings["model"]["vocab"]
         self.suffix = settings["model"]["end_of_word_suffix"]
@@ -38,8 +40,7 @@ class MergeCodec:
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(settings["model"]["merges"])}
         self.added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self.names = {i: s for s, i in (vocab | self.added).items()}
-        self.words: dict[str, bytes] = {}
-        self.limit = limit
+        self.encode_word = lru_cache(cached_words)(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
         pattern = next(p["pattern"]["Regex"] for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split = regex.compile(pattern).findall
         self.parts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")").split
@@ -68,14 +69,6 @@ class MergeCodec:
                 heappush(queue, (merges[pair][0], h))
         return [s for s in symbols if s >= 0]
 
-    def encode_word(self, word: str) -> bytes:
-        packed = self.words.get(word)
-        if packed is None:
-            if len(self.words) >= self.limit:
-                self.words.clear()
-            packed = self.words[word] = np.array(self.merge(word.encode()), "<u4").tobytes()
-        return packed
-
     def encode(self, text: str | None) -> bytes:
         """Packed ids of a text; strings of added tokens become those tokens."""
         out = []
@@ -135,3 +128,23 @@ def decode_ids(spark: SparkSession, tokens: DataFrame, tokenizer_file: str, ids_
         return pd.Series([_codec(key, definition).decode(i or b"") for i in ids], dtype=object)
 
     return tokens.withColumn("decoded", decode(F.col(ids_col)))
+
+
+def with_round_trip(spark: SparkSession, docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``, as from `encode_texts` and then `decode_ids`.
+
+    Both come from one pass through Python: called one after the other, the
+    two functions end up in one plan step that encodes every text twice.
+    """
+    key, definition = _definition(spark, tokenizer_file)
+
+    @F.arrow_udf("struct<ids:binary,decoded:string>")
+    def round_trip(texts: pa.Array) -> pa.Array:
+        codec = _codec(key, definition)
+        # size lets Arrow take one text at a time, so a batch never stands in memory as Python objects
+        ids = pa.array((codec.encode(t.as_py()) for t in texts), pa.binary(), size=len(texts))
+        decoded = pa.array((codec.decode(i.as_py()) for i in ids), pa.string(), size=len(texts))
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    both = docs.drop("ids", "decoded").withColumn("_both", round_trip(F.col(text_col)))
+    return both.select("*", "_both.ids", "_both.decoded").drop("_both")

@@ -105,7 +105,6 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of each text and the text decoded from them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    tokenizer = _tokenizer("word_bpe_49k.json")
-    both = merge_encoding.decode_ids(spark, merge_encoding.encode_texts(spark, docs, tokenizer), tokenizer)
+    both = merge_encoding.with_round_trip(spark, docs, _tokenizer("word_bpe_49k.json"))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -150,6 +150,7 @@ def test_tokens_equal_the_tokenizer_library(spark):
     library = Tokenizer.from_file(f"{folder}/word_bpe_49k.json")
     encoded = merge_encoding.encode_texts(spark, docs, f"{folder}/word_bpe_49k.json")
     found = rows_of(merge_encoding.decode_ids(spark, encoded, f"{folder}/word_bpe_49k.json"), "ids", "decoded")
+    assert rows_of(merge_encoding.with_round_trip(spark, docs, f"{folder}/word_bpe_49k.json"), "ids", "decoded") == found
     for i, t in enumerate(texts):
         ids = library.encode(t or "", add_special_tokens=False).ids
         assert (bytes(found[i][0]), found[i][1]) == (b"".join(x.to_bytes(4, "little") for x in ids), library.decode(ids, skip_special_tokens=False)), t
