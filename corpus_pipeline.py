@@ -41,9 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packed token ids per document, and the text that they decode to."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    tokens = merge_encoding.encode_texts(spark, docs, tokenizer)
-    tokens = tokens.select("doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids")
-    return merge_encoding.decode_ids(spark, tokens, tokenizer)
+    return merge_encoding.with_round_trip(spark, docs, tokenizer).select(
+        "doc_id", "lang", "source", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
