@@ -87,9 +87,12 @@ def learn_filters(spark: SparkSession, docs: DataFrame, labelled: Column, id_col
 
     usable = docs.where(labelled & F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (usable.select("id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= texts_per_language).select("id", "lang").distinct())
+    # a language may hold most rows: the first of each of its 32 parts are found before the first of all
+    chosen = usable.select("id", "lang", F.pmod(F.hash("id"), F.lit(32)).alias("part"))
+    for parts in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*parts).orderBy(F.xxhash64("id"), "id")
+        chosen = chosen.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    chosen = chosen.select("id", "lang").distinct()
     grams = (usable.join(F.broadcast(chosen), ["id", "lang"], "left_semi")
              .select("lang", F.explode(distinct_grams("text")).alias("gram")).groupBy("lang", "gram").count())
     most = Window.partitionBy("lang").orderBy(F.desc("count"), "gram")
@@ -110,5 +113,6 @@ def with_language(spark: SparkSession, docs: DataFrame, filters: LanguageFilters
     def predict(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([known.value.predict(t) for t in texts], columns=["lang", "score"])
 
+    predict = predict.asNondeterministic()  # else a filter on the language makes Spark predict twice
     found = docs.drop("lang_pred", "lang_score").withColumn("_found", predict(F.col(text_col)))
     return found.withColumns({"lang_pred": F.col("_found.lang"), "lang_score": F.col("_found.score")}).drop("_found")
