@@ -39,7 +39,8 @@ def repeated_prefixes(spark: SparkSession, lines: DataFrame, min_lines: int) ->
     the suffix array.  Each depth is written once, which fixes its ranks.
     """
     lines = materialize(spark, lines, "lines")
-    again = lines.groupBy("rank").agg(F.count("*").alias("times")).where("times > 1")
+    # written first: Spark splits a very common line in a join of stored tables, but not right after a grouping
+    again = materialize(spark, lines.groupBy("rank").agg(F.count("*").alias("times")).where("times > 1").select("rank"), "again")
     ranked = materialize(spark, lines.join(again, "rank").select("doc", "key", "line", "rank"), "ranks")
     depth = 1
     while depth < min_lines:
@@ -55,11 +56,11 @@ def repeated_prefixes(spark: SparkSession, lines: DataFrame, min_lines: int) ->
     return ranked
 
 
-def later_copies(ranked: DataFrame, min_lines: int) -> DataFrame:
+def later_copies(spark: SparkSession, ranked: DataFrame, min_lines: int) -> DataFrame:
     """Lines to remove, as (doc, key, removed): line positions per document."""
     place = F.struct(F.col("doc").isNotNull().alias("named"), F.col("doc"), F.col("key"), F.col("line"))
     placed = ranked.withColumn("place", place)
-    first = placed.groupBy("rank").agg(F.min("place").alias("first"))
+    first = materialize(spark, placed.groupBy("rank").agg(F.min("place").alias("first")), "first")
     return (placed.join(first, "rank").where("place > first")
             .select("doc", "key", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line"))
             .groupBy("doc", "key").agg(F.collect_set("line").alias("removed")))
@@ -78,7 +79,7 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     ``n_removed_lines`` (lines with a word).  Empty tables give empty results.
     """
     lines = _line_table(docs, id_col, text_col)
-    removed = later_copies(repeated_prefixes(spark, lines, min_lines), min_lines)
+    removed = later_copies(spark, repeated_prefixes(spark, lines, min_lines), min_lines)
     removed = materialize(spark, removed, "removed").select(
         F.col("doc").alias("_doc"), F.col("key").alias("_key"), F.col("removed").alias("_removed")).hint("merge")  # can be of any size
     joined = docs.withColumn("_text_key", F.xxhash64(text_col)).join(
