@@ -38,3 +38,20 @@ def materialize(spark: SparkSession, df, label: str):
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list:
+    """Paths that match a glob pattern, on any store that Spark reads."""
+    store, where = _hadoop_path(spark, pattern)
+    return [found.getPath().toString() for found in store.globStatus(where) or []]
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Puts Spark's marker of a finished write into ``folder``."""
+    store, where = _hadoop_path(spark, f"{folder}/_SUCCESS")
+    store.create(where, True).close()

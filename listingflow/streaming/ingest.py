@@ -6,7 +6,7 @@ One streaming query, one ``foreachBatch`` step per micro-batch:
 2. decode and validate every record (``decode_messages``);
 3. write the rejected records with their reason to ``rejects/batch_id=N``;
 4. write the accepted ones, reduced to the latest row per key, to the keyed
-   table's ``batch_id=N``.
+   table's batch N.
 
 Every write replaces its own batch folder, so a batch retried after a failure
 (same batch id) leaves the outputs as they were, and the checkpoint makes a
@@ -16,6 +16,7 @@ restarted query resume after the last committed batch.
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listingflow.schema import LISTING_FIELDS, MESSAGE_ID
+from listingflow.session import matching_paths
 from listingflow.sources.messages import decode_messages
 from listingflow.streaming.keyed_table import KeyedTable, MESSAGE_ORDER_SCHEMA
 
@@ -35,27 +36,25 @@ class IngestOutputs:
 
 def ingest_batch(batch: DataFrame, batch_id: int, table: KeyedTable, out: IngestOutputs,
                  record_id=MESSAGE_ID, on_error: str = "reject") -> None:
-    """Apply one micro-batch: counts, rejects and the upsert, all idempotent."""
-    batch = batch.persist()
+    """Apply one micro-batch: counts, rejects and the upsert, all idempotent.
+
+    Decoding gives one row per record, so one persisted table serves all three.
+    """
+    keep = [c for c in batch.columns if c != "key"]
+    decoded = decode_messages(batch, keep=keep).persist()
     try:
-        (batch.agg(F.count(F.lit(1)).alias("records"))
+        (decoded.agg(F.count(F.lit(1)).alias("records"))
          .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "records")
          .write.mode("overwrite").parquet(f"{out.batch_counts}/batch_id={int(batch_id)}"))
-        keep = [c for c in batch.columns if c != "key"]
-        decoded = decode_messages(batch, keep=keep).persist()
-        try:
-            rejected = decoded.where(F.col("reason").isNotNull())
-            if on_error == "fail" and rejected.limit(1).count() > 0:
-                raise ValueError(f"batch {batch_id} holds records that cannot be stored")
-            (rejected.select(*keep, "reason").dropDuplicates(list(record_id))
-             .write.mode("overwrite").parquet(f"{out.rejects}/batch_id={int(batch_id)}"))
-            accepted = decoded.where(F.col("reason").isNull()) \
-                .select("rowkey", *LISTING_FIELDS, *table.order)
-            table.write_batch(accepted, batch_id)
-        finally:
-            decoded.unpersist()
+        rejected = decoded.where(F.col("reason").isNotNull())
+        if on_error == "fail" and rejected.limit(1).count() > 0:
+            raise ValueError(f"batch {batch_id} holds records that cannot be stored")
+        (rejected.select(*keep, "reason").dropDuplicates(list(record_id))
+         .write.mode("overwrite").parquet(f"{out.rejects}/batch_id={int(batch_id)}"))
+        table.write_batch(decoded.where(F.col("reason").isNull())
+                          .select("rowkey", *LISTING_FIELDS, *table.order), batch_id)
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def ingest_batches(records: DataFrame, batch_col: str, table: KeyedTable, out: IngestOutputs,
@@ -65,25 +64,41 @@ def ingest_batches(records: DataFrame, batch_col: str, table: KeyedTable, out: I
     Every output is written with dynamic partition overwrite, so each batch
     id present replaces its own folder and no other; writing the same
     batches again changes nothing.  This is how a backlog is replayed in one
-    job per output instead of one job per batch.
+    job per output instead of one job per batch.  The list of batch ids (not
+    of records) passes through the driver.
     """
-    records = records.persist()
+    recs = records.withColumn("batch_id", F.col(batch_col).cast("long")).drop(batch_col)
+    keep = [c for c in recs.columns if c != "key"]
+    decoded = decode_messages(recs, keep=keep).persist()
+
+    def write(df: DataFrame, path: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(path))
     try:
-        def write(df: DataFrame, path: str) -> None:
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(path))
-        recs = records.withColumn("batch_id", F.col(batch_col).cast("long")).drop(batch_col)
-        write(recs.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
-              .select(F.col("batch_id").alias("_b"), "records", F.col("batch_id")).drop("_b"),
-              out.batch_counts)
-        keep = [c for c in recs.columns if c not in ("key",)]
-        decoded = decode_messages(recs, keep=keep)
+        counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
+        batch_ids = [r["batch_id"] for r in counts.collect()]
+        write(counts, out.batch_counts)
+        # an empty row per batch, so that one without rejects is replaced too
+        empty = table.spark.createDataFrame([(n,) for n in batch_ids], "batch_id long")
         write(decoded.where(F.col("reason").isNotNull()).select(*keep, "reason")
-              .dropDuplicates(["batch_id"] + list(record_id)), out.rejects)
+              .dropDuplicates(["batch_id"] + list(record_id))
+              .unionByName(empty, allowMissingColumns=True), out.rejects)
         accepted = decoded.where(F.col("reason").isNull())
-        table.write_batches(accepted.select("batch_id", "rowkey", *LISTING_FIELDS, *table.order))
+        table.write_batches(accepted.select("batch_id", "rowkey", *LISTING_FIELDS, *table.order), batch_ids)
     finally:
-        records.unpersist()
+        decoded.unpersist()
+
+
+def _first_batch_id(spark: SparkSession, out: IngestOutputs, table: KeyedTable) -> int:
+    """The table's batch id for batch 0 of this checkpoint, fixed when the checkpoint is first used.
+
+    Every checkpoint counts its batches from 0.  A new one on a table that has
+    batches goes on after them instead of replacing them.
+    """
+    path = f"{out.checkpoint}_first_batch"
+    if not matching_paths(spark, f"{path}/_SUCCESS"):
+        spark.range(1).select(F.lit(table.next_batch_id()).cast("long").alias("first")).write.mode("overwrite").json(path)
+    return spark.read.schema("first long").json(path).first()["first"]
 
 
 def start_ingest(spark: SparkSession, source: DataFrame, root: str,
@@ -98,10 +113,11 @@ def start_ingest(spark: SparkSession, source: DataFrame, root: str,
     """
     out = IngestOutputs(root)
     table = KeyedTable(spark, out.table, order_schema).create_if_absent()
+    first = _first_batch_id(spark, out, table)
     observed = source.observe("batch_records", F.count(F.lit(1)).alias("records"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, table, out, record_id=record_id, on_error=on_error)
+        ingest_batch(batch, first + batch_id, table, out, record_id=record_id, on_error=on_error)
 
     writer = observed.writeStream.foreachBatch(apply).option("checkpointLocation", out.checkpoint)
     if query_name:
@@ -116,7 +132,8 @@ def start_ingest(spark: SparkSession, source: DataFrame, root: str,
 def read_rejects(spark: SparkSession, out: IngestOutputs, record_id=MESSAGE_ID) -> DataFrame:
     """Rejected records written so far, each record once (a replayed or
     redelivered record may have been rejected in more than one batch)."""
-    return spark.read.parquet(out.rejects).drop("batch_id").dropDuplicates(list(record_id))
+    rejects = spark.read.parquet(out.rejects).where(F.col("reason").isNotNull())
+    return rejects.drop("batch_id").dropDuplicates(list(record_id))
 
 
 def read_batch_counts(spark: SparkSession, out: IngestOutputs) -> DataFrame:

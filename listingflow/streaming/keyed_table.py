@@ -2,19 +2,25 @@
 
 Layout under the table root::
 
-    batches/batch_id=N/   the accepted records of micro-batch N, already
-                          reduced to one (latest) row per row key, with the
-                          columns that order writes
-    snapshots/<id>/       a compacted table: one row per row key
-    _snapshots/           one JSON row per compaction: snapshot path, the
-                          last batch id folded into it, and when it was published
-
-A micro-batch write replaces its own ``batch_id=N`` folder, so a retried
-batch changes nothing.  Readers take the latest snapshot, add the batches
-after it, and keep per row key the row with the greatest ordering tuple
-(snapshot rows rank below any batch row).  Compaction folds the batches into
-a new snapshot at a new location and publishes it only when it is complete,
-so reads stop growing with history and never see a half-written snapshot.
+    batches/span=K/batch_id=N/  the accepted records of micro-batch N, already
+                                reduced to one (latest) row per row key, with
+                                the columns that order writes; K is N / 1000
+    snapshots/<id>/             a compacted table: one row per row key, with
+                                the same columns
+    _snapshots/                 one JSON row per compaction: snapshot path, the
+                                last batch id folded into it, and when
+
+A micro-batch write replaces its own folder, so a retried batch changes
+nothing.  A batch counts once its folder holds the marker of a finished write;
+readers and compaction pass over others.  Readers take the latest snapshot,
+add the batches after it, and keep per row key the row with the greatest
+ordering tuple.  Compaction folds the finished batches into a new snapshot at
+a new location and publishes it when it is complete.  Spans wholly before the
+snapshot are never listed again, so reads don't grow with history; their
+folders can be removed at any time.
+
+One job at a time writes to a table.  A new checkpoint on a table with batches
+goes on after the last of them (see ``start_ingest``).
 """
 
 import uuid
@@ -24,6 +30,10 @@ from pyspark.errors import AnalysisException
 
 from listingflow.operators.latest import latest_per_key
 from listingflow.schema import LISTING_FIELDS, TABLE_COLUMNS, TABLE_SCHEMA
+from listingflow.session import mark_complete, matching_paths
+
+# Batches whose folders share a parent; readers list whole parents.
+BATCHES_PER_SPAN = 1000
 
 MESSAGE_ORDER_SCHEMA = T.StructType([
     T.StructField("timestamp", T.TimestampNTZType()),
@@ -38,6 +48,14 @@ LINE_ORDER_SCHEMA = T.StructType([
     T.StructField("line_no", T.IntegerType()),
 ])
 
+# Records published from files: the file's order first, then the topic's.
+FILE_MESSAGE_ORDER_SCHEMA = T.StructType([
+    T.StructField("file_mtime", T.TimestampNTZType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    *MESSAGE_ORDER_SCHEMA.fields,
+])
+
 _POINTER_SCHEMA = T.StructType([
     T.StructField("through_batch", T.LongType()),
     T.StructField("published", T.TimestampType()),
@@ -72,7 +90,7 @@ class KeyedTable:
         when that folder exists.  Safe to run again in any session.
         """
         empty = self.spark.createDataFrame([], self.batch_schema)
-        empty.write.mode("ignore").parquet(f"{self.batches}/batch_id=-1")
+        empty.write.mode("ignore").parquet(self._folder(-1))
         return self
 
     def adopt_snapshot(self, path: str, through_batch: int = -1) -> "KeyedTable":
@@ -85,6 +103,9 @@ class KeyedTable:
 
     # -- writes -------------------------------------------------------------
 
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.batches}/span={batch_id // BATCHES_PER_SPAN}/batch_id={batch_id}"
+
     def write_batch(self, accepted: DataFrame, batch_id: int) -> None:
         """Replace micro-batch ``batch_id`` with the latest accepted row per key.
 
@@ -93,33 +114,43 @@ class KeyedTable:
         key written many times in one batch is stored once.
         """
         reduced = latest_per_key(accepted, "rowkey", self.order, LISTING_FIELDS)
-        (reduced.select(*[f.name for f in self.batch_schema.fields])
-         .write.mode("overwrite").parquet(f"{self.batches}/batch_id={int(batch_id)}"))
+        (reduced.select(*self.batch_schema.names)
+         .write.mode("overwrite").parquet(self._folder(int(batch_id))))
 
-    def write_batches(self, accepted: DataFrame) -> None:
-        """Replace every micro-batch present in ``accepted`` (column ``batch_id``).
+    def write_batches(self, accepted: DataFrame, batch_ids: list) -> None:
+        """Replace the micro-batches ``batch_ids`` with the rows of ``accepted`` (column ``batch_id``).
 
-        Dynamic partition overwrite touches only the batch folders present.
+        One job writes them all.  Each gets an empty row (no row key), so a
+        batch that no longer has an accepted row is replaced too.
         """
         reduced = latest_per_key(accepted, ["batch_id", "rowkey"], self.order, LISTING_FIELDS)
-        (reduced.select(*[f.name for f in self.batch_schema.fields], "batch_id")
+        empty = self.spark.createDataFrame([(int(n),) for n in batch_ids], "batch_id long")
+        (reduced.select(*self.batch_schema.names, "batch_id")
+         .unionByName(empty, allowMissingColumns=True)
+         .withColumn("span", F.floor(F.col("batch_id") / BATCHES_PER_SPAN))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.batches))
+         .partitionBy("span", "batch_id").parquet(self.batches))
+        for n in batch_ids:
+            mark_complete(self.spark, self._folder(int(n)))
 
     def next_batch_id(self) -> int:
-        """One more than the greatest batch id written so far (0 for a new table)."""
-        row = self._batches().agg(F.max("batch_id").alias("m")).first()
-        return 0 if row is None or row["m"] is None else max(int(row["m"]) + 1, 0)
+        """One more than the greatest batch id used so far (0 for a new table)."""
+        snapshot = self.current_snapshot()
+        last = -1 if snapshot is None else snapshot[1]
+        return max([last, *self._batch_ids(last, finished=False)]) + 1
 
     # -- reads --------------------------------------------------------------
 
-    def _batches(self) -> DataFrame:
-        schema = T.StructType(list(self.batch_schema.fields)
-                              + [T.StructField("batch_id", T.LongType())])
-        try:
-            return self.spark.read.schema(schema).parquet(self.batches)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
+    def _batch_ids(self, after: int, finished: bool = True) -> list:
+        """Ids greater than ``after`` of the (finished) batches, listing only the spans that can hold them."""
+        spans = [int(path.rpartition("=")[2]) for path in matching_paths(self.spark, f"{self.batches}/span=*")]
+        found = []
+        for span in spans:
+            if span >= after // BATCHES_PER_SPAN:
+                marker = "/_SUCCESS" if finished else ""
+                paths = matching_paths(self.spark, f"{self.batches}/span={span}/batch_id=*{marker}")
+                found += [int(path.removesuffix(marker).rpartition("=")[2]) for path in paths]
+        return sorted(n for n in found if n > after)
 
     def current_snapshot(self):
         """(path, through_batch) of the latest published snapshot, or None."""
@@ -132,46 +163,46 @@ class KeyedTable:
             return None
         return row["p"]["path"], int(row["p"]["through_batch"])
 
-    def read(self, through_batch: int = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current table: one row per row key, the ten reader columns.
 
-        Only batches after the snapshot are read (the ``batch_id`` filter
-        prunes partitions), and the winner per key is a map-side combined
-        ``max`` over (ordering columns, fields).
+        The winner per key is a map-side combined ``max`` over (ordering
+        columns, fields).
         """
-        return self._latest(through_batch).select(*TABLE_COLUMNS)
+        snapshot = self.current_snapshot()
+        ids = self._batch_ids(-1 if snapshot is None else snapshot[1])
+        return self._latest(snapshot, ids).select(*TABLE_COLUMNS)
 
-    def _latest(self, through_batch: int = None) -> DataFrame:
+    def _latest(self, snapshot, batch_ids: list) -> DataFrame:
         """The current rows with the ordering columns that made them win.
 
         Snapshots keep these columns, so a late record never replaces a newer
         one that was compacted; rows of an adopted table have none and lose to
         any record.
         """
-        batches = self._batches()
-        snap = self.current_snapshot()
-        batches = batches.where(F.col("batch_id") > F.lit(-1 if snap is None else snap[1]))
-        if through_batch is not None:
-            batches = batches.where(F.col("batch_id") <= F.lit(int(through_batch)))
-        columns = [f.name for f in self.batch_schema.fields]
-        rows = batches.select(*columns)
-        if snap is not None:
-            rows = self.spark.read.schema(self.batch_schema).parquet(snap[0]).select(*columns).unionByName(rows)
-        return latest_per_key(rows, "rowkey", self.order, LISTING_FIELDS)
+        paths = [self._folder(n) for n in batch_ids] + ([] if snapshot is None else [snapshot[0]])
+        if not paths:
+            return self.spark.createDataFrame([], self.batch_schema)
+        # each folder is named, so the ids in the paths don't become columns
+        rows = self.spark.read.schema(self.batch_schema).option("recursiveFileLookup", "true").parquet(*paths)
+        return latest_per_key(rows.where(F.col("rowkey").isNotNull()), "rowkey", self.order, LISTING_FIELDS)
 
     # -- compaction ---------------------------------------------------------
 
     def compact(self) -> str:
-        """Fold every batch written so far into a new snapshot; return its path.
+        """Fold the finished batches into a new snapshot; return its path.
 
-        The snapshot is written in full to a new folder first and published
-        afterwards, so readers switch to it only once it is complete; batches
-        written later are read on top of it.
+        Only batches before the first unfinished one are folded: a batch that
+        is being written stays to be read on top of the snapshot.
         """
-        through = self.next_batch_id() - 1
+        snapshot = self.current_snapshot()
+        last = -1 if snapshot is None else snapshot[1]
+        finished = self._batch_ids(last)
+        open_ids = set(self._batch_ids(last, finished=False)) - set(finished)
+        folded = [n for n in finished if not open_ids or n < min(open_ids)]
         path = f"{self.root}/snapshots/{uuid.uuid4().hex[:12]}"
-        self._latest(through_batch=through).write.parquet(path)
-        self._publish_snapshot(path, through)
+        self._latest(snapshot, folded).write.parquet(path)
+        self._publish_snapshot(path, max([last, *folded]))
         return path
 
     def _publish_snapshot(self, path: str, through_batch: int) -> None:

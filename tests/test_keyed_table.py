@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from listingflow.plans.message_queries import current_table
 from listingflow.schema import TABLE_SCHEMA
 from listingflow.sources import decode_messages, read_table
-from listingflow.streaming.ingest import IngestOutputs, ingest_batch, ingest_batches, read_rejects
+from listingflow.streaming.ingest import IngestOutputs, ingest_batch, ingest_batches, read_rejects, start_ingest
 from listingflow.streaming.keyed_table import KeyedTable
+from listingflow.streaming.sources import message_stream, run_to_end
 from helpers import rows
 
 
@@ -96,3 +97,45 @@ def test_old_record_after_compaction_does_not_win(spark, small, scratch):
     table.compact()
     ingest_batch(msgs.where(~late), 1, table, out)
     assert rows(table.read()) == expected_table(spark, small)
+
+
+def test_new_checkpoint_goes_on_after_stored_batches(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages")
+    landing = scratch + "-topic"
+    early = F.col("timestamp") < F.lit("2026-02-15").cast("timestamp_ntz")
+    msgs.where(~early).write.parquet(landing)
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    ingest_batch(msgs.where(early), 0, table, out)
+    table.compact()
+    run_to_end(start_ingest(spark, message_stream(spark, landing), scratch)[0])
+    assert rows(table.read()) == expected_table(spark, small)
+
+
+def test_replay_without_accepted_rows_empties_the_batch(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages").withColumn("b", F.lit(3))
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    ingest_batches(msgs, "b", table, out)
+    assert table.read().count() > 0
+    ingest_batches(msgs.limit(5).withColumn("value", F.lit("no object")), "b", table, out)
+    assert table.read().count() == 0
+    assert read_rejects(spark, out).count() == 5
+    ingest_batches(msgs.where("value like '{%}'").limit(5), "b", table, out)
+    assert read_rejects(spark, out).where("reason = 'bad_json'").count() == 0
+
+
+def test_an_unfinished_batch_is_neither_read_nor_folded(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages")
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    ingest_batch(msgs.where("offset % 2 = 0"), 0, table, out)
+    first = rows(table.read())
+    ingest_batch(msgs.where("offset % 2 = 1"), 1, table, out)
+    marker = os.path.join(table._folder(1), "_SUCCESS")
+    os.remove(marker)
+    assert rows(table.read()) == first
+    table.compact()
+    assert table.current_snapshot()[1] == 0
+    open(marker, "w").close()
+    assert rows(table.read()) == expected_table(spark, small)
