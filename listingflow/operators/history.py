@@ -1,24 +1,22 @@
-"""Per-key history of accepted records: versions, collisions, change log.
+"""Per-key history of accepted records: versions, collisions, change log."""
 
-Ordered per-key work (comparing a record with the previous one of its key)
-needs the key's records together and in order.  A key can hold a large share
-of all records, so ``split_hot_keys`` first cuts every heavy key into
-consecutive time ranges of bounded size; the per-range results are then
-stitched at the range borders.
-"""
-
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
+from listingflow.operators.ranges import with_previous
 from listingflow.schema import MESSAGE_ID, MESSAGE_ORDER
 
-# Default largest number of records a key may put into one ordered task.
-MAX_ORDERED_GROUP_ROWS = 1_000_000
-
 
 def key_collisions(accepted: DataFrame) -> DataFrame:
-    """Row keys whose distinct accepted records disagree on year, gearbox or fuel."""
-    out = accepted.groupBy("rowkey").agg(
-        F.count_distinct(*MESSAGE_ID).alias("versions"),
+    """Row keys whose distinct accepted records disagree on year, gearbox or fuel.
+
+    Records are first counted per combination of the three, so the distinct
+    counts run over a few rows per key.
+    """
+    attributes = ["year", "transmission", "fuelType"]
+    combinations = (accepted.select("rowkey", *MESSAGE_ID, *attributes).dropDuplicates(MESSAGE_ID)
+                    .groupBy("rowkey", *attributes).agg(F.count(F.lit(1)).alias("_records")))
+    out = combinations.groupBy("rowkey").agg(
+        F.sum("_records").alias("versions"),
         F.count_distinct("year").alias("years"),
         F.count_distinct("transmission").alias("transmissions"),
         F.count_distinct("fuelType").alias("fuel_types"))
@@ -28,80 +26,25 @@ def key_collisions(accepted: DataFrame) -> DataFrame:
 
 def key_versions(accepted: DataFrame) -> DataFrame:
     """Distinct accepted records per row key."""
-    return accepted.groupBy("rowkey").agg(F.count_distinct(*MESSAGE_ID).alias("versions"))
-
-
-def split_hot_keys(df: DataFrame, key: str, time_col: str,
-                   max_rows: int = MAX_ORDERED_GROUP_ROWS) -> DataFrame:
-    """Add ``_part``: consecutive time ranges of a key, each of about ``max_rows``.
-
-    Keys with at most ``max_rows`` records keep one part (0).  Only keys over
-    the limit are listed and broadcast; there are at most
-    ``total_rows / max_rows`` of them, so the broadcast is bounded by the
-    limit, whatever the data size.  Records of one timestamp stay in one part.
-    """
-    t = F.unix_micros(F.col(time_col).cast("timestamp"))
-    stats = (df.groupBy(key)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_t0"), F.max(t).alias("_t1"))
-             .where(F.col("_n") > F.lit(max_rows))
-             .select(key, F.ceil(F.col("_n") / F.lit(max_rows)).alias("_parts"), "_t0", "_t1"))
-    joined = df.join(F.broadcast(stats), key, "left")
-    span = (F.col("_t1") - F.col("_t0") + F.lit(1)).cast("double")
-    part = F.floor((t - F.col("_t0")).cast("double") / span * F.col("_parts"))
-    return (joined.withColumn("_part", F.coalesce(part, F.lit(0)).cast("long"))
-            .drop("_parts", "_t0", "_t1"))
-
-
-def with_previous(df: DataFrame, key: str, order, carried,
-                  max_rows: int = MAX_ORDERED_GROUP_ROWS) -> DataFrame:
-    """Add ``prev_<c>`` for every ``carried`` column: its value in the previous
-    record of the same key in ``order``, and ``has_prev``, false for a key's
-    first record.
-
-    Within a part the previous record comes from ``lag``; the first record of
-    a part takes the last record of the nearest earlier non-empty part, found
-    on a table with one row per (key, part).
-    """
-    parts = split_hot_keys(df, key, order[0], max_rows)
-    w = Window.partitionBy(key, "_part").orderBy(*order)
-    out = parts
-    for c in carried:
-        out = out.withColumn("prev_" + c, F.lag(c).over(w))
-    out = out.withColumn("_first", F.row_number().over(w) == 1)
-
-    last = (parts.groupBy(key, "_part")
-            .agg(F.max(F.struct(*order, *carried)).alias("_last")))
-    wk = Window.partitionBy(key).orderBy("_part")
-    border = (last.withColumn("_before", F.lag("_last").over(wk))
-              .where(F.col("_before").isNotNull())
-              .select(key, "_part", "_before"))
-    out = out.join(border, [key, "_part"], "left")
-    out = out.withColumn("has_prev", ~F.col("_first") | F.col("_before").isNotNull())
-    for c in carried:
-        out = out.withColumn("prev_" + c, F.when(F.col("_first"), F.col("_before")[c])
-                             .otherwise(F.col("prev_" + c)))
-    return out.drop("_first", "_before", "_part")
+    return (accepted.select("rowkey", *MESSAGE_ID).dropDuplicates(MESSAGE_ID)
+            .groupBy("rowkey").agg(F.count(F.lit(1)).alias("versions")))
 
 
 CHANGE_FIELDS = ["year", "transmission", "fuelType", "tax", "mpg", "engineSize"]
 
 
-def change_log(accepted: DataFrame, fields=CHANGE_FIELDS, order=MESSAGE_ORDER,
-               max_rows: int = MAX_ORDERED_GROUP_ROWS) -> DataFrame:
+def change_log(accepted: DataFrame, fields=CHANGE_FIELDS, order=MESSAGE_ORDER) -> DataFrame:
     """One row per record and field whose value differs from the key's previous record.
 
     Values are compared and reported as text (numbers in Java text), so a
     change to or from null counts as a change.
     """
     texts = [F.col(f).cast("string").alias(f) for f in fields]
-    base = accepted.select("rowkey", *order, *texts)
-    prev = with_previous(base, "rowkey", order, fields, max_rows)
+    rows = with_previous(accepted.select("rowkey", *order, *texts), "rowkey", list(order), list(fields))
+    old = F.col("_previous")
     changes = F.array(*[
-        F.when(~F.col("prev_" + f).eqNullSafe(F.col(f)),
-               F.struct(F.lit(f).alias("field"), F.col("prev_" + f).alias("old_value"),
-                        F.col(f).alias("new_value")))
+        F.when(~old[f].eqNullSafe(F.col(f)),
+               F.struct(F.lit(f).alias("field"), old[f].alias("old_value"), F.col(f).alias("new_value")))
         for f in fields])
-    out = prev.where(F.col("has_prev")).withColumn("_c", F.explode(F.filter(changes, lambda x: x.isNotNull())))
-    return out.select("rowkey", "topic", "partition", "offset", "timestamp",
-                      F.col("_c.field").alias("field"), F.col("_c.old_value").alias("old_value"),
-                      F.col("_c.new_value").alias("new_value"))
+    out = rows.where(old.isNotNull()).withColumn("_c", F.explode(F.filter(changes, lambda x: x.isNotNull())))
+    return out.select("rowkey", *MESSAGE_ID, "timestamp", "_c.field", "_c.old_value", "_c.new_value")

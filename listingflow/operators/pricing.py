@@ -2,42 +2,43 @@
 
 Features come only from model, year, gearbox, mileage, fuel, tax, mpg and
 engine size, never from the price or the row key (which holds the price).
-The model text is normalised to its family ("C Class, Coupe" and " c class"
-are both "c class") so dirty spellings share what was learnt.  Missing
-numbers become -1, which trees separate from real values, so no row is
-dropped.  The label is the log of the price, so errors are relative.
+Texts are hashed word by word, so there is no limit on how many models there
+are, and dirty spellings ("C Class, Coupe" and " c class") share what was
+learnt.  A missing number is a word of its own, so no row is dropped.  The
+label is the log of the price, so errors are relative, and the loss grows
+only linearly with an outlier.
 """
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, functions as F
 
 # Accented letters folded to plain ones when normalising model names.
 ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüçñ"
 PLAIN = "aaaaaaeeeeiiiiooooouuuucn"
 
-NUMERIC = ["year_num", "mileage", "tax", "mpg", "engineSize"]
-CATEGORICAL = ["model_family", "transmission", "fuelType"]
+NUMERIC = ["mileage", "tax", "mpg", "engineSize"]
+HASHED_WORDS = 1 << 14
 
 
-def model_family(model="model") -> Column:
-    """Lower-case model family: no-break spaces, accents and suffixes removed."""
-    m = F.col(model) if isinstance(model, str) else model
-    t = F.translate(F.lower(F.regexp_replace(m, " ", " ")), ACCENTED, PLAIN)
-    t = F.trim(F.regexp_replace(t, r"\s+", " "))
-    return F.regexp_extract(t, r"^([a-z0-9-]+( class)?)", 1)
+def plain_text(text: str) -> Column:
+    """Lower-case text without accents, every run of other characters one space."""
+    folded = F.translate(F.lower(F.col(text)), ACCENTED, PLAIN)
+    return F.coalesce(F.trim(F.regexp_replace(folded, r"[^\p{L}\p{N}]+", " ")), F.lit(""))
 
 
 def price_features(df: DataFrame) -> DataFrame:
-    """Add the feature columns used by the price model."""
-    out = df.withColumn("model_family", model_family()) \
-        .withColumn("year_num", F.col("year").try_cast("double"))
-    for c in NUMERIC:
-        out = out.withColumn(c, F.coalesce(F.col(c).cast("double"), F.lit(-1.0)))
-    for c in ["transmission", "fuelType"]:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("")))
-    return out
+    """Add the feature columns used by the price model: ``words`` and one column per number."""
+    model = plain_text("model")
+    words = [F.transform(F.split(model, " "), lambda w: F.concat(F.lit("word "), w)),
+             F.array(F.concat(F.lit("model "), model))]
+    words += [F.array(F.concat(F.lit(f"{c} "), plain_text(c))) for c in ("year", "transmission", "fuelType")]
+    words += [F.when(F.col(c).isNull(), F.array(F.lit(f"no {c}"))).otherwise(F.array().cast("array<string>")) for c in NUMERIC]
+    # the logarithm keeps a mistyped number from ruling the prediction
+    numbers = [F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))).alias(f"log_{c}") for c in NUMERIC]
+    roots = [F.sqrt(F.greatest(F.coalesce(F.col("mileage"), F.lit(0.0)), F.lit(0.0))).alias("root_mileage")]
+    return df.select("*", F.concat(*words).alias("words"), *numbers, *roots)
 
 
 def evaluation_rows(rowkey="rowkey") -> Column:
@@ -45,25 +46,21 @@ def evaluation_rows(rowkey="rowkey") -> Column:
     return (F.crc32(F.encode(F.col(rowkey), "UTF-8")) % 5) == 0
 
 
-def price_pipeline(trees: int = 60, depth: int = 12, seed: int = 7) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_idx", handleInvalid="keep")
-                for c in CATEGORICAL]
-    assembler = VectorAssembler(inputCols=NUMERIC + [c + "_idx" for c in CATEGORICAL],
-                                outputCol="features")
-    forest = RandomForestRegressor(featuresCol="features", labelCol="log_price", numTrees=trees,
-                                   maxDepth=depth, maxBins=256, seed=seed, subsamplingRate=0.8)
-    return Pipeline(stages=indexers + [assembler, forest])
+def price_pipeline() -> Pipeline:
+    hashed = HashingTF(inputCol="words", outputCol="hashed", numFeatures=HASHED_WORDS, binary=True)
+    assembler = VectorAssembler(inputCols=["hashed", "root_mileage"] + [f"log_{c}" for c in NUMERIC], outputCol="features")
+    line = LinearRegression(featuresCol="features", labelCol="log_price", loss="huber", regParam=0.001, maxIter=60)
+    return Pipeline(stages=[hashed, assembler, line])
 
 
-def predict_prices(listings: DataFrame, trees: int = 60, depth: int = 12) -> DataFrame:
+def predict_prices(listings: DataFrame) -> DataFrame:
     """rowkey and predicted_price for every listing.
 
     Trains on rows with a positive price that are not evaluation rows, then
     scores every row.
     """
     feats = price_features(listings)
-    train = (feats.where(F.col("price").isNotNull() & (F.col("price") > 0) & ~evaluation_rows())
+    train = (feats.where((F.col("price") > 0) & (F.col("price") < float("inf")) & ~evaluation_rows())
              .withColumn("log_price", F.log(F.col("price").cast("double"))))
-    model = price_pipeline(trees, depth).fit(train)
-    scored = model.transform(feats)
+    scored = price_pipeline().fit(train).transform(feats)
     return scored.select("rowkey", F.exp(F.col("prediction")).alias("predicted_price"))

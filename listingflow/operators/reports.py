@@ -8,6 +8,7 @@ folding), as they are stored.
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from listingflow.operators.ranges import numbered
 from listingflow.schema import TABLE_COLUMNS
 
 
@@ -70,13 +71,8 @@ def price_summary_by_model(df: DataFrame) -> DataFrame:
 
 
 def rank_groups(agg: DataFrame, value: str, key: str, rank_name: str = "rank") -> DataFrame:
-    """Rank aggregated groups by ``value`` descending (nulls last), then ``key``.
-
-    Runs over the already-aggregated rows, one per group, so the single
-    ordered window sees only as many rows as there are groups.
-    """
-    w = Window.orderBy(F.col(value).desc_nulls_last(), F.col(key).asc())
-    return agg.withColumn(rank_name, F.row_number().over(w))
+    """Rank aggregated groups by ``value`` descending (nulls last), then ``key``."""
+    return numbered(agg, rank_name, F.col(value).desc_nulls_last(), F.col(key).asc())
 
 
 def total_by(df: DataFrame, group: str, measure: str, name: str = "total",

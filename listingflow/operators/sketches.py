@@ -4,12 +4,16 @@ All three are single aggregations whose buffers are small and mergeable, so
 they are combined map-side and need no sort of the data.
 """
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error about 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10000
+# Keys that the frequent-items sketch keeps apart.
+TRACKED_KEYS = 10000
 
 
 def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -18,14 +22,18 @@ def approx_distinct(df: DataFrame, col: str, name: str, rsd: float = DISTINCT_RS
 
 
 def heavy_keys(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
-    """Keys holding more than ``share`` of all rows, with their counts.
+    """Keys that hold more than ``share`` of all rows, with estimated counts.
 
-    Counts per key are one partial-aggregated shuffle.  The total is a single
-    number fetched once, so the threshold is a literal in the filter.
+    One pass with a frequent-items sketch of fixed size; tasks merge their
+    sketches.  Estimates are off by at most 0.03% of the rows.  Keys above
+    three quarters of ``share`` are reported, so none above it is missed and
+    none below half of it appears.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("estimate"))
-    total = df.count()
-    return counts.where(F.col("estimate") > F.lit(share * total))
+    reported = 0.75 * share
+    top = F.expr(f"approx_top_k(`{key}`, {math.ceil(1 / reported)}, {TRACKED_KEYS})")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), top.alias("top")).select("rows", F.explode("top").alias("t"))
+    return (found.where(F.col("t.count") > reported * F.col("rows"))
+            .select(F.col("t.item").alias(key), F.col("t.count").alias("estimate")))
 
 
 def quantiles_by(df: DataFrame, group: str, col: str, probs, names, dtype: str,

@@ -1,7 +1,5 @@
 """Reports over the keyed listing table (``car_listings``)."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from listingflow.functions import composite_row_key
@@ -9,8 +7,6 @@ from listingflow.operators import reports as R
 from listingflow.schema import TABLE_COLUMNS
 from listingflow.sources import read_table, with_number_defaults
 
-log = logging.getLogger(__name__)
-
 PREMIUM_PRICE = 50000.0
 HIGH_MILEAGE_MODEL = "G Class"
 HIGH_MILEAGE = 100000.0
@@ -128,14 +124,12 @@ def report_on_table(spark: SparkSession, data_dir: str, view: str = "listings")
     """Row count, a five-row preview, and models ranked by total asking price.
 
     Scans the table, names it as a session view and runs the report as SQL.
-    The count and preview are logged; the ranking is returned.
+    The count and preview are printed; the ranking is returned.
     """
     listings(spark, data_dir).createOrReplaceTempView(view)
     number = spark.sql(f"SELECT count(*) AS number FROM {view}").first()["number"]
-    preview = spark.sql(f"SELECT * FROM {view} ORDER BY rowkey LIMIT 5").collect()
-    log.info("listings stored: %d", number)
-    for row in preview:
-        log.info("preview: %s", row)
+    print(f"Listings stored: {number}")
+    spark.sql(f"SELECT * FROM {view} ORDER BY rowkey LIMIT 5").show(truncate=False)
     totals = spark.sql(f"SELECT model, sum(CAST(price AS DOUBLE)) AS total_price "
                        f"FROM {view} GROUP BY model")
     return R.rank_groups(totals, "total_price", "model")

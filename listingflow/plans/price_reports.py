@@ -1,11 +1,12 @@
-"""Reports on asking prices over the current listings.
+"""Reports on asking prices and the model names that they are grouped by.
 
 Rows whose price isn't finite and above 0 are left out: 0 stands for a missing
 price.  Prices are stored as float32 and calculated with as doubles.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from listingflow.sources.messages import decode_messages
 from listingflow.sources.tables import read_table
 
 
@@ -34,3 +35,29 @@ def depreciation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = rows.groupBy("model").agg(F.count("*").alias("listings"), F.min("year").alias("first"), F.max("year").alias("last"),
                                      F.regr_slope("log_price", "year").alias("slope"))
     return fits.where("first < last").select("model", "listings", F.exp(-F.col("slope")).alias("kept_per_year"))
+
+
+def price_history_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean asking price per model, registration year and week, and its trend since their first week.
+
+    A listing counts once a week, however often it was sent.
+    """
+    accepted = decode_messages(read_table(spark, data_dir, "listing_messages")).where("reason is null")
+    price = F.col("price").cast("double")
+    week = F.date_trunc("week", "timestamp").cast("date")
+    listings = (accepted.where((price > 0) & (price < float("inf")))
+                .groupBy("model", "year", week.alias("week_start"), "rowkey").agg(F.max(price).alias("price")))
+    weeks = listings.groupBy("model", "year", "week_start").agg(F.count("*").alias("listings"), F.avg("price").alias("avg_price"))
+    first = F.first("avg_price").over(Window.partitionBy("model", "year").orderBy("week_start"))
+    return weeks.withColumn("trend", F.col("avg_price") / first)
+
+
+def standard_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent spelling for every spelling of a model name.
+
+    Spellings that differ only in case or white space name the same model.
+    """
+    counts = read_table(spark, data_dir, "car_listings").groupBy("model").agg(F.count("*").alias("listings"))
+    spaced = F.regexp_replace(F.lower("model"), r"\p{IsWhite_Space}+", " ")
+    best = F.min(F.struct(-F.col("listings"), "model")).over(Window.partitionBy(F.trim(spaced)))
+    return counts.select("model", best["model"].alias("standard"), "listings")

@@ -24,6 +24,7 @@ PUBLISHED_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("line_no", T.IntegerType()),
     T.StructField("file_mtime", T.TimestampNTZType()),
+    T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
 ])
 
@@ -80,27 +81,31 @@ def stream_premium_count_by_model(spark: SparkSession, data_dir: str,
     return M.read_model_counts(spark, root)
 
 
-def rebuild_table_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drop the keyed table and its checkpoint, recreate it empty, replay from the start.
+def rebuild_table_from_topic(spark: SparkSession, data_dir: str, name: str = "listings_from_topic") -> DataFrame:
+    """Drop the keyed table ``name`` and its checkpoint, recreate it empty, replay from the start.
 
-    The table in use is registered in the catalog.  Rebuilding unregisters
-    it, starts a new table folder with a new checkpoint (nothing of the old
-    one is read again), replays the topics from the earliest offsets, and
-    registers the new table under the same name.
+    The catalog names the folder in use.  A rebuild takes that name away,
+    starts an empty table with a new checkpoint in a new folder, replays the
+    topics from the earliest offsets, and registers the result.  Nothing of
+    the old folder is read again; it stays on disk until its owner removes it.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} holds its own data, so dropping it would delete files of another job")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
     root = new_run_dir(spark, "rebuild")
-    name = f"listings_{root.rsplit('-', 1)[-1]}"
-    first, _ = ingest_messages(spark, _messages_source(spark, data_dir), f"{root}/generation-1")
-    first.read().write.parquet(f"{root}/generation-1/current")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{root}/generation-1/current'")
+    table, _ = ingest_messages(spark, _messages_source(spark, data_dir), root)
+    current = table.compact()
+    spark.catalog.createTable(name, current, "parquet", TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(current)
 
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    fresh = f"{root}/generation-2"
-    KeyedTable(spark, f"{fresh}/table").create_if_absent()
-    table, _ = ingest_messages(spark, _messages_source(spark, data_dir), fresh)
-    table.read().write.parquet(f"{fresh}/current")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{fresh}/current'")
-    return spark.table(name)
+
+def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct record that cannot become a listing, with its body and reason.
+
+    The ingest stream writes them to its rejects output and goes on.
+    """
+    _, out = ingest_messages(spark, _messages_source(spark, data_dir), new_run_dir(spark, "quarantine"))
+    return read_rejects(spark, out).select("topic", "partition", "offset", "timestamp", "value", "reason")
 
 
 def replay_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,9 +94,15 @@ STOCK_SCHEMA = T.StructType([
     T.StructField("closeUSD", T.DoubleType()),
 ])
 
+# A record published from a landed file: its origin stands in the headers.
+FILE_MESSAGE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [
+    T.StructField("headers", T.ArrayType(T.StructType([
+        T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])))])
+
 # Input tables by name, with the schema each is read under.
 TABLES = {
     "listing_messages": MESSAGE_SCHEMA,
+    "listing_file_messages": FILE_MESSAGE_SCHEMA,
     "listing_lines": LINE_SCHEMA,
     "car_listings": TABLE_SCHEMA,
     "listing_cells": CELL_SCHEMA,

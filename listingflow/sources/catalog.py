@@ -69,7 +69,7 @@ def cell_mapping_sql(store: str) -> str:
         elif f in DOUBLE_FIELDS:
             decoded.append(f"{_double_sql(b)} AS {f}")
         else:
-            decoded.append(f"decode({b}, 'UTF-8') AS {f}")
+            decoded.append(f"make_valid_utf8(CAST({b} AS STRING)) AS {f}")
     cols = ",\n  ".join(decoded)
     return (
         f"SELECT rowkey,\n  {cols}\nFROM (\n  SELECT rowkey,\n    {picks}\n  FROM (\n"

@@ -1,6 +1,6 @@
 """The keyed table in cell form: one stored version of (rowkey, family, qualifier).
 
-Text cells hold UTF-8; price, mpg and engineSize hold 4-byte big-endian IEEE
+Text cells hold UTF-8 (invalid bytes read as U+FFFD); price, mpg and engineSize hold 4-byte big-endian IEEE
 754 floats, and mileage and tax 8-byte doubles.  A scan returns the latest
 version of every cell; a row is the set of current cells of one row key.
 """
@@ -12,14 +12,13 @@ from listingflow.functions import (
 )
 from listingflow.schema import (
     CELL_FAMILY, DOUBLE_FIELDS, FLOAT_FIELDS, LISTING_FIELDS, MILEAGE_ALIAS,
-    TABLE_COLUMNS,
 )
 
 
 def latest_cell_versions(cells: DataFrame) -> DataFrame:
     """Current version of every (rowkey, family, qualifier), with its version count.
 
-    One hash aggregation: the latest (version, value) pair is a ``max`` over
+    One aggregation: the latest (version, value) pair is a ``max`` over
     a struct, which Spark combines map-side before the shuffle.
     """
     return (cells
@@ -37,7 +36,7 @@ def _decode(field: str, value):
         return float_from_bytes(value)
     if field in DOUBLE_FIELDS:
         return double_from_bytes(value)
-    return F.decode(value, "UTF-8")
+    return F.make_valid_utf8(value.cast("string"))
 
 
 def cells_to_rows(cells: DataFrame) -> DataFrame:
@@ -79,8 +78,3 @@ def rows_to_cells(rows: DataFrame) -> DataFrame:
     long = wide.unpivot("rowkey", LISTING_FIELDS, "qualifier", "value")
     return (long.where(F.col("value").isNotNull())
             .select("rowkey", F.lit(CELL_FAMILY).alias("family"), "qualifier", "value"))
-
-
-def table_columns(df: DataFrame) -> DataFrame:
-    """The ten reader columns in table order."""
-    return df.select(*TABLE_COLUMNS)

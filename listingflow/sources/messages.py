@@ -7,7 +7,7 @@ absent.  Every field is read as text first and typed afterwards, so that a
 quoted number is still a number and a non-number is caught, not nulled.
 """
 
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from listingflow.functions import composite_row_key, decimal_text_ok, number_from_text
 from listingflow.schema import (
@@ -15,20 +15,35 @@ from listingflow.schema import (
     MILEAGE_ALIAS, NULL_MODEL, NULL_STRING, NUMBER_FIELDS, REQUIRED_TEXT_FIELDS,
 )
 
-_CORRUPT = "_corrupt_record"
+# Closes the array that a body is parsed in; holds the body's length.
+_END = "_end_of_body"
 
 _BODY_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in LISTING_FIELDS]
     + [T.StructField(MILEAGE_ALIAS, T.StringType()),
-       T.StructField(_CORRUPT, T.StringType())])
+       T.StructField(_END, T.StringType())])
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "allowUnquotedFieldNames": "true",
-    "columnNameOfCorruptRecord": _CORRUPT,
 }
 
 
+def _parsed_body(value: Column) -> Column:
+    """The body's fields as text; null unless ``value`` is one JSON object and nothing else.
+
+    The parser stops after the first whole value and passes over what follows.
+    So the body is parsed as the first item of an array whose second item
+    closes it: text after the object breaks the array or moves its end.
+    """
+    length = F.octet_length(value).cast("string")
+    items = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{_END}":"'), length, F.lit('"}]')),
+                        T.ArrayType(_BODY_SCHEMA), _JSON_OPTIONS)
+    whole = F.transform(F.array(items), lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))[_END] == length), F.get(a, F.lit(0))))
+    # as a generated row, the body is parsed once however many expressions use it
+    return F.explode(whole)
+
+
 def decode_messages(messages: DataFrame, keep=None) -> DataFrame:
     """Decode ``value`` into the nine typed fields, ``reason`` and ``rowkey``.
 
@@ -39,14 +54,12 @@ def decode_messages(messages: DataFrame, keep=None) -> DataFrame:
     """
     if keep is None:
         keep = [c for c in messages.columns if c not in ("value", "key")]
-    body = F.from_json(F.col("value"), _BODY_SCHEMA, _JSON_OPTIONS)
-    # as a generated row, the body is parsed once however many expressions use it
-    df = messages.withColumn("_body", F.explode(F.array(body)))
+    df = messages.withColumn("_body", _parsed_body(F.col("value")))
     b = F.col("_body")
     text = {f: b[f] for f in LISTING_FIELDS}
     text["mileage"] = F.coalesce(b["mileage"], b[MILEAGE_ALIAS])
 
-    bad_json = b.isNull() | b[_CORRUPT].isNotNull()
+    bad_json = b.isNull()
     bad_number = F.lit(False)
     for f in NUMBER_FIELDS:
         bad_number = bad_number | ~decimal_text_ok(text[f])

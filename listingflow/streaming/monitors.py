@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from listingflow.schema import MESSAGE_ID
 from listingflow.sources.messages import decode_messages
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _foreach_batch_partials(source: DataFrame, partial_fn, root: str, trigger: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +76,7 @@ def start_model_counts(stream: DataFrame, root: str, trigger: str = "1 second",
     Model and price are part of the row key, so a key never changes model or
     crosses the price threshold: each model counts the distinct accepted row
     keys seen so far.  Spark's streaming deduplication keeps the seen keys in
-    the checkpointed state store, partitioned by key; the per-model counts are
+    a state store on disk (RocksDB), partitioned by key; the per-model counts are
     a streaming aggregation in update mode, and every micro-batch writes the
     models it changed under ``updates/batch_id=N``.
     """
@@ -91,7 +94,16 @@ def start_model_counts(stream: DataFrame, root: str, trigger: str = "1 second",
     w = (counts.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint"))
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
-    return w.start()
+    conf = stream.sparkSession.conf
+    usual = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return w.start()
+    finally:
+        if usual is None:
+            conf.unset(STATE_STORE)
+        else:
+            conf.set(STATE_STORE, usual)
 
 
 def read_model_counts(spark: SparkSession, root: str) -> DataFrame:

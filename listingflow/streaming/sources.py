@@ -10,28 +10,36 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listingflow.schema import LINE_SCHEMA, MESSAGE_SCHEMA
+from listingflow.schema import FILE_MESSAGE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
+
+# Most records (from a broker) or files that one micro-batch takes by default.
+RECORDS_PER_BATCH = 20_000_000
+FILES_PER_BATCH = 1000
 
 
 def message_stream(spark: SparkSession, path: str = None, kafka_options: dict = None,
                    topics: str = "car-listings,car-listings-replay",
-                   max_files_per_trigger: int = None) -> DataFrame:
+                   max_files_per_trigger: int = FILES_PER_BATCH, headers: bool = False) -> DataFrame:
     """A stream of consumed records: key, value, topic, partition, offset, timestamp.
 
     From Kafka it subscribes to the comma-separated ``topics`` from the
-    earliest offsets and decodes key and value as UTF-8 text.
+    earliest offsets and decodes key and value as UTF-8 text.  A micro-batch
+    takes a limited number of records; the rest waits for the next one.
+    With ``headers`` the records keep their headers.
     """
     if kafka_options is not None:
-        raw = (spark.readStream.format("kafka").options(**kafka_options)
+        raw = (spark.readStream.format("kafka").option("maxOffsetsPerTrigger", str(RECORDS_PER_BATCH))
+               .options(**kafka_options).option("includeHeaders", str(headers).lower())
                .option("subscribe", topics).option("startingOffsets", "earliest").load())
         return raw.select(
+            *(["headers"] if headers else []),
             F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
             "topic", "partition", "offset",
             F.col("timestamp").cast("timestamp_ntz").alias("timestamp"), "timestampType")
-    return _file_stream(spark, MESSAGE_SCHEMA, path, max_files_per_trigger)
+    return _file_stream(spark, FILE_MESSAGE_SCHEMA if headers else MESSAGE_SCHEMA, path, max_files_per_trigger)
 
 
-def landed_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = None) -> DataFrame:
+def landed_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of landed CSV line records, files taken in modification order."""
     return _file_stream(spark, LINE_SCHEMA, path, max_files_per_trigger)
 
@@ -61,7 +69,7 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
-def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = None) -> DataFrame:
+def csv_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of raw lines from CSV files landing in ``folder``.
 
     Files may sit in dated sub-folders.  Each row is one line (the text

@@ -3,10 +3,13 @@
 import datetime
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from listingflow.operators.history import change_log, key_collisions, split_hot_keys
+from listingflow.operators.history import change_log, key_collisions
 from listingflow.operators.latest import distinct_records
+from listingflow.operators.ranges import in_ranges, with_previous
+from listingflow.operators.reports import rank_groups
 from listingflow.operators.sketches import approx_distinct, heavy_keys, quantiles_by
 from listingflow.plans import message_queries as MQ
 from listingflow.schema import MESSAGE_ID
@@ -28,28 +31,44 @@ def brute_change_log(pdf, fields):
     return out
 
 
-def test_change_log_with_hot_keys_split(spark, small):
+def test_change_log_with_hot_keys_split(spark, small, small_ranges):
     acc = distinct_records(MQ.accepted(spark, small), MESSAGE_ID)
     fields = ["year", "transmission", "fuelType", "tax", "mpg", "engineSize"]
     texts = acc.select("rowkey", "topic", "partition", "offset", "timestamp",
                        *[F.col(f).cast("string").alias(f) for f in fields]).toPandas()
     texts = texts.astype(object).where(pd.notna(texts), None)
     want = rows(brute_change_log(texts, fields))
-    # a tiny group limit forces every busy key to be cut into several time ranges
-    assert rows(change_log(acc, max_rows=5)) == want
     assert rows(change_log(acc)) == want
 
 
-def test_split_hot_keys_bounds_parts(spark):
-    # made-up records: one key with 100 records, others with one each
+@pytest.fixture()
+def small_ranges(spark):
+    """Keeps Spark from merging ranges that are small, as all are in a test."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_hot_keys_span_ranges(spark, small_ranges):
+    # made-up records: one key with 600 records of a single moment, others with one or two each
     t0 = datetime.datetime(2026, 1, 1)
-    data = [("hot", t0 + datetime.timedelta(minutes=i)) for i in range(100)]
-    data += [(f"k{i}", t0) for i in range(20)]
-    df = spark.createDataFrame(data, "rowkey string, timestamp timestamp_ntz")
-    parts = split_hot_keys(df, "rowkey", "timestamp", max_rows=10)
-    sizes = parts.groupBy("rowkey", "_part").count().collect()
-    assert max(r["count"] for r in sizes) <= 20
-    assert {r["_part"] for r in sizes if r.rowkey != "hot"} == {0}
+    data = [("hot", t0, i, f"v{i // 7}") for i in range(600)]
+    data += [(f"k{i}", t0, n, f"v{n}") for i in range(20) for n in range(1 + i % 2)]
+    df = spark.createDataFrame(data, "rowkey string, timestamp timestamp_ntz, offset long, v string").repartition(5)
+    held = in_ranges(df, "rowkey", "timestamp", "offset").groupBy("_range").agg(
+        F.count("*").alias("n"), F.count_if(F.col("rowkey") == "hot").alias("hot")).collect()
+    assert max(r.n for r in held) < 300 and sum(r.hot > 0 for r in held) > 2
+    got = {(r.rowkey, r.offset): r._previous and r._previous.v
+           for r in with_previous(df, "rowkey", ["timestamp", "offset"], ["v"]).collect()}
+    assert got == {(k, n): f"v{(n - 1) // 7 if k == 'hot' else n - 1}" if n else None for k, _, n, _ in data}
+
+
+def test_positions_over_all_ranges(spark, small_ranges):
+    df = spark.createDataFrame([(i % 50 or None, f"k{i:03}") for i in range(300)], "value long, name string").repartition(4)
+    got = rank_groups(df, "value", "name").orderBy("rank").collect()
+    want = sorted(((i % 50 or None, f"k{i:03}") for i in range(300)), key=lambda r: (-(r[0] or -1), r[1]))
+    assert [(r.value, r.name, r["rank"]) for r in got] == [(*r, n) for n, r in enumerate(want, 1)]
+    assert rank_groups(df.limit(0), "value", "name").count() == 0
 
 
 def test_key_collisions_and_versions(spark, small):

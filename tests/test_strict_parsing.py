@@ -9,6 +9,7 @@ from listingflow.functions.numbers import number_from_text
 from listingflow.functions.text import strip_final_cr
 from listingflow.operators.quality import late_files
 from listingflow.sources import decode_messages, read_table
+from listingflow.sources.cells import cells_to_rows
 from listingflow.sources.lines import parse_lines
 
 
@@ -36,3 +37,19 @@ def test_each_record_is_parsed_once(spark, small):
         with redirect_stdout(out):
             df.where("reason is null").explain("simple")
         assert out.getvalue().replace("jsontostructs(", "from_json(").replace("csvtostructs(", "from_csv(").count(call) == 1
+
+
+def test_text_after_the_json_object_is_rejected(spark):
+    # made-up bodies: one object, then objects followed by something else
+    body = '{"model":"A","year":"2020","price":1,"transmission":"M","milleage":2,"fuelType":"P"}'
+    bodies = [body, f" {body}\n", body + " junk", body + body, body + "]", body + "}", f"{body},{body}", f"{body},{{}}",
+              body + ",", f"[{body}]", body[:-1], "", " ", "null", "7", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "n int, value string")
+    assert {r.n for r in decode_messages(df).where("reason is null").collect()} == {0, 1}
+    assert {r.reason for r in decode_messages(df).where("n > 1").collect()} == {"bad_json"}
+
+
+def test_text_cells_that_are_not_utf8_are_read(spark):
+    df = spark.createDataFrame([("k", "cf", "model", b"A\xff")], "rowkey string, family string, qualifier string, value binary")
+    row = cells_to_rows(df.withColumn("version", F.lit("2026-01-01").cast("timestamp_ntz"))).first()
+    assert row.model == "A\ufffd" and row.price is None
