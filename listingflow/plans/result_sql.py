@@ -3,6 +3,7 @@ registered as views under their names; each statement sits beside its query
 and is collected here by query name."""
 
 from listingflow.plans import cell_queries as C
+from listingflow.plans import file_topic_queries as T
 from listingflow.plans import line_queries as L
 from listingflow.plans import listing_reports as R
 from listingflow.plans import message_queries as M
@@ -38,6 +39,7 @@ ORACLE_SQL = {
     "redelivered_messages": M.REDELIVERED_MESSAGES_SQL,
     "batch_row_counts": J.BATCH_ROW_COUNTS_SQL,
     "messages_per_minute_by_topic": J.MESSAGES_PER_MINUTE_BY_TOPIC_SQL,
+    "ingest_lag_per_file": T.INGEST_LAG_PER_FILE_SQL,
     "late_files": L.LATE_FILES_SQL,
     "latest_cell_versions": C.LATEST_CELL_VERSIONS_SQL,
 }

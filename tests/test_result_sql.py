@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from listingflow.plans import (
-    catalog_queries, cell_queries, line_queries, listing_reports, message_queries,
+    catalog_queries, cell_queries, file_topic_queries, line_queries, listing_reports, message_queries,
     stock_reports, stream_jobs,
 )
 from listingflow.plans.result_sql import ORACLE_SQL
@@ -41,11 +41,12 @@ QUERIES = {
     "redelivered_messages": message_queries.redelivered_messages,
     "batch_row_counts": stream_jobs.batch_row_counts,
     "messages_per_minute_by_topic": stream_jobs.messages_per_minute_by_topic,
+    "ingest_lag_per_file": file_topic_queries.ingest_lag_per_file,
     "late_files": line_queries.late_files,
     "latest_cell_versions": cell_queries.latest_cell_versions,
 }
 
-TABLES = ["car_listings", "stocktrades", "listing_messages", "listing_lines", "listing_cells"]
+TABLES = ["car_listings", "stocktrades", "listing_messages", "listing_lines", "listing_cells", "listing_file_messages"]
 
 
 def duck(folder):
