@@ -1,18 +1,20 @@
 """Scores texts with a hierarchical Pitman-Yor language model.
 
-Words are the dishes of one restaurant.  Its customers are the training tokens;
-whoever opens a new table draws the word from the parent, a spelling model,
-which itself is a hierarchy of restaurants: one for each context of up to three
+Words are the dishes of the restaurants.  Each previous word has one, whose
+customers are the training tokens after it; whoever opens a new table there
+is a customer of the parent, one restaurant without context.  Whoever opens a
+table in that one draws the word from its own parent, a spelling model, which
+itself is a hierarchy of restaurants: one for each context of up to three
 characters, whose parent is the context without its oldest character.  So a
 word never seen before still has the probability of its spelling, and a rare
 word profits from common syllables.
 
 Seating is sampled by Gibbs: given the rest, each word's customers are seated
 anew (in the tasks, word by word), and the tables they open become the words
-the spelling restaurants seat in turn.  Word probabilities are averaged over
+the parent restaurants seat in turn.  Word probabilities are averaged over
 the samples.
 
-Counts per word live in tables, dealt over the cluster.  Only the spelling
+Counts per word and pair of words live in tables, dealt over the cluster.  Only the spelling
 model is sent to all tasks; with 40 character classes and three characters of
 context it has a fixed size of 10 MB, whatever the corpus.
 """
@@ -20,6 +22,7 @@ context it has a fixed size of 10 MB, whatever the corpus.
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -167,6 +170,53 @@ def word_counts(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
     return rows.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("customers"))
 
 
+class _Keys(dict):
+    """Hashes of words, equal to Spark's ``xxhash64``, computed once for each word."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = key = xxhash.xxh64_intdigest(word, 42)
+        return key
+
+    def of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """For all tokens, the keys of the word before and of their own; a text's first word follows an end."""
+        if len(self) > 1_000_000:
+            self.clear()
+        own = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, sum(map(len, texts)))
+        return np.roll(own, 1), own  # each text closes with an end, also the last
+
+
+def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One key for two words in their order."""
+    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
+
+
+def pair_counts(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
+    """(pair_key, context, word_key, customers): how often training has a word after another."""
+    names = ["pair_key", "context", "word_key", "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send():
+            context, word = (np.concatenate(x) for x in zip(*waiting))
+            pairs, at, n = np.unique(_pair_key(context, word), return_index=True, return_counts=True)
+            for a in range(0, len(pairs), 100_000):
+                b = slice(a, a + 100_000)
+                columns = [pairs[b].view(np.int64), context[at[b]].view(np.int64), word[at[b]].view(np.int64), n[b]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+            waiting.clear()
+        keys, waiting = _Keys(), []
+        for batch in batches:
+            if batch.num_rows:
+                waiting.append(keys.of([tokens(t) for t in batch.column(0).to_pylist()]))
+            if sum(len(w) for _, w in waiting) > 4_000_000:
+                yield from send()
+        if waiting:
+            yield from send()
+
+    rows = docs.where(F.coalesce(training, F.lit(False))).select(text_col)
+    counted = rows.mapInArrow(count, "pair_key bigint, context bigint, word_key bigint, n bigint")
+    return counted.groupBy("context", "word_key").agg(F.first("pair_key").alias("pair_key"), F.sum("n").alias("customers"))
+
+
 def _sampled(spark: SparkSession, words: DataFrame, spelling: Spelling, state: dict, seed: int) -> DataFrame:
     """Adds each word's probability in the present state, then seats its customers anew."""
     known = spark.sparkContext.broadcast(spelling)
@@ -228,7 +278,7 @@ def _cells(spark: SparkSession, words: DataFrame, spelling: Spelling) -> tuple[n
 
 def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_in: int = 1,
                 strength: float = 1.0, spell_unknown: bool = False) -> tuple[DataFrame, int, int]:
-    """(word, customers, score) with log10 probabilities, and the numbers of training tokens and words.
+    """``counts`` (word, customers and any others) with log10 probabilities as score, and the numbers of customers and words.
 
     The discount follows from how many words occur once and twice.  Words
     without customers share what the others leave, as one class, unless
@@ -250,7 +300,51 @@ def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_i
     if not spell_unknown:
         seen = words.where("customers > 0").agg(F.sum(F.pow(F.lit(10.0), score))).first()[0] or 0.0
         score = F.when(F.col("customers") > 0, score).otherwise(float(np.log10(max(1 - seen, 1e-12))))
-    return words.select("word", "customers", score.alias("score")), state["tokens"], row["types"]
+    return words.select(*counts.columns, score.alias("score")), state["tokens"], row["types"]
+
+
+def learn_pairs(spark: SparkSession, counts: DataFrame, pairs: DataFrame, samples: int = 1, strength: float = 1.0,
+                spell_unknown: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Log10 probabilities of words after others, in parts that add up.
+
+    ``counts`` are training tokens per word, ``pairs`` those per previous word.
+    The first result has each word's customers, its score without context, and
+    ``left``, the share that its own restaurant leaves to the parent.  A word's
+    score after another is the other's ``left`` plus the word's score, plus the
+    gain that the second result has for each known pair.
+
+    The seating after previous words starts with a table for each pair and is
+    drawn anew ``samples`` times, given the probabilities without context.
+    """
+    once, twice = pairs.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
+    discount = min(0.9, max(0.1, (once + 1) / (once + 2 * twice + 2)))
+    keyed = counts.select("word", F.xxhash64("word").alias("key"), F.col("customers").alias("seen"))
+    pairs = pairs.withColumn("tables", F.lit(1.0))
+
+    def seat_pairs(seed: int):
+        def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for f in frames:
+                if len(f):
+                    rng = np.random.default_rng([seed, int(f["pair_key"].iloc[0]) % 2 ** 63])
+                    f["tables"] = seat(f["customers"].to_numpy(), f["tables"].to_numpy(), 10 ** f["score"].to_numpy(), f["room"].to_numpy(), discount, rng)
+                    yield f[["context", "word_key", "pair_key", "customers", "tables"]]
+        return sample
+
+    for s in range(samples + 1):
+        opened = pairs.groupBy(F.col("word_key").alias("key")).agg(F.sum("tables").cast("bigint").alias("customers"))
+        room = pairs.groupBy(F.col("context").alias("key")).agg((strength + discount * F.sum("tables")).alias("room"))
+        invited = keyed.join(opened, "key", "left").join(room, "key", "left").fillna({"customers": 0, "room": strength})
+        words = learn_words(spark, materialize(spark, invited, "invited"), strength=strength, spell_unknown=spell_unknown)[0]
+        chosen = pairs.where("customers > 1") if s < samples else pairs  # a single customer has one table
+        known = (chosen.join(words.select(F.col("key").alias("word_key"), "score"), "word_key")
+                 .join(words.select(F.col("key").alias("context"), "room"), "context"))
+        if s < samples:
+            seated = known.mapInPandas(seat_pairs(s), pairs.select("context", "word_key", "pair_key", "customers", "tables").schema)
+            pairs = materialize(spark, pairs.where("customers = 1").unionByName(seated), "pair_seating")
+    gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (F.col("room") * F.pow(F.lit(10.0), "score")))
+    left = F.log10(F.col("room") / (strength + F.col("seen")))
+    return (words.select("word", F.col("seen").alias("customers"), "score", left.alias("left")),
+            known.select("pair_key", gain.alias("gain")))
 
 
 def _commonest(values: DataFrame, limit: int) -> list[list]:
@@ -278,28 +372,35 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
 
     Returns, for each row, id_col (an integer), n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (a unigram
-    model with one added to each count) and score (this model's).  Null texts
-    count as empty, a null ``training`` as false.  Both models see words that
+    model with one added to each count) and score (this model's, which looks at
+    the word before).  Null texts count as empty, a null ``training`` as false.  Both models see words that
     training doesn't have as one class; with ``spell_unknown``, score takes the
     probability of their spelling instead.  Other columns are not used.
 
     Probabilities of the ``common_words`` most frequent words are sent to all
-    tasks; the counts of other words meet theirs in a join.
+    tasks; other words and all pairs of words meet theirs in a join.
     """
     counts = materialize(spark, word_counts(docs, training, text_col), "words")
-    words, n, types = learn_words(spark, counts, spell_unknown=spell_unknown)
-    values = words.select("word", "customers", "score", F.log10((F.col("customers") + 1) / F.lit(float(n + types + 1))).alias("base"))
+    n, types = counts.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") > 0)).first()
+    pairs = materialize(spark, pair_counts(docs, training, text_col), "pairs")
+    words, gains = learn_pairs(spark, counts, pairs, spell_unknown=spell_unknown)
+    # each token is once a word and once the one before, as an end stands before the first
+    values = words.select("word", "customers", (F.col("score") + F.col("left")).alias("score"),
+                          F.log10((F.col("customers") + 1) / F.lit(float(n + types + 1))).alias("base"))
     table = spark.sparkContext.broadcast(_commonest(values, common_words))
     tables: list[dict] = []
 
+    def asked(*columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(columns[0]), t) for t in _PARTS.types[3:])], schema=_PARTS)
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not tables:
             tables.append({w: v for w, *v in zip(*table.value)})
-        known = tables[0].get
+        known, hashes = tables[0].get, _Keys()
         for batch in batches:
             whole, rows, missed, times = [], [], [], []
-            for row, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found = tokens(text)
+            row_ids, texts = batch.column(0).to_pylist(), [tokens(t) for t in batch.column(2).to_pylist()]
+            for row, doc, found in zip(row_ids, batch.column(1).to_pylist(), texts):
                 n_known, base, score = 0, 0.0, 0.0
                 for word, n in Counter(found).items():
                     if v := known(word):
@@ -308,20 +409,26 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
                         base += n * v[2]
                     else:
                         rows.append(row)
-                        missed.append(xxhash.xxh64_intdigest(word, 42))
+                        missed.append(hashes[word])
                         times.append(n)
                 whole.append((row, row, None, doc, len(found), n_known, base, score))
             if whole:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*whole), _PARTS.types)], schema=_PARTS)
             if rows:
                 keys = pa.array(np.array(missed, np.uint64).view(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(rows, pa.int64()), keys, pa.array(times, pa.int64()),
-                                                  *(pa.nulls(len(rows), t) for t in _PARTS.types[3:])], schema=_PARTS)
-
-    # a row per document, keyed by itself so that these rows spread evenly, and one per word to be joined
+                yield asked(pa.array(rows, pa.int64()), keys, pa.array(times, pa.int64()))
+            if texts:
+                found = np.repeat(np.array(row_ids, np.int64), [len(t) for t in texts])
+                pairs = _pair_key(*hashes.of(texts)).view(np.int64)
+                for a in range(0, len(pairs), 100_000):
+                    b = slice(a, a + 100_000)
+                    yield asked(pa.array(found[b]), pa.array(pairs[b]), pa.array(np.ones(len(pairs[b]), np.int64)))
+
+    # a row per document, keyed by itself so that these rows spread evenly, and one per word or pair to be joined
     parts = docs.select(F.xxhash64(id_col, text_col), F.col(id_col).cast("bigint"), text_col).mapInArrow(
         look_up, "row bigint, word_key bigint, times bigint, id bigint, n_tokens bigint, n_known bigint, base double, score double")
-    rare = values.select(F.xxhash64("word").alias("word_key"), "customers", F.col("score").alias("word_score"), F.col("base").alias("word_base"))
+    rare = values.select(F.xxhash64("word").alias("word_key"), "customers", F.col("score").alias("word_score"), F.col("base").alias("word_base")).unionByName(
+        gains.select(F.col("pair_key").alias("word_key"), F.lit(0).cast("bigint").alias("customers"), F.col("gain").alias("word_score"), F.lit(0.0).alias("word_base")))
     here = F.col("times").isNull()
     scored = parts.join(rare, "word_key", "left").groupBy("row").agg(
         F.max("id").alias(id_col), F.count_if(here).alias("copies"), F.sum("n_tokens").alias("n_tokens"),

@@ -57,7 +57,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of all texts; one seventh of the documents is held out of training."""
     docs = read_table(spark, data_dir, "documents")
-    scored = pitman_yor.score_texts(spark, docs, _part(7) != 2)
+    scored = pitman_yor.score_texts(spark, docs, _part(7) != 2, spell_unknown=True)
     return scored.withColumn("held_out", _part(7) == 2)
 
 

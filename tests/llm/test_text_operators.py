@@ -177,6 +177,27 @@ def test_language_model_counts_and_held_out_text(spark, docs):
     assert abs(sum(10 ** r.score for r in chances.collect()) - 1) < 1e-6  # known words and the unknown class
 
 
+def test_language_model_looks_at_the_word_before(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choice(["red apple", "green pear", "blue plum"]) for _ in range(10)) for _ in range(80)]
+    texts += ["red apple green pear blue plum", "apple red pear green plum blue", "red apple aplep", "red apple zzqxzzqxzz"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = rows_of(pitman_yor.score_texts(spark, docs, F.col("doc_id") < 80, spell_unknown=True), "score")
+    assert scores[80][0] > scores[81][0] + 2  # the same words in another order
+    assert scores[82][0] > scores[83][0]  # unseen words by their spelling
+
+
+def test_chances_after_each_word_sum_to_one(spark):
+    docs = spark.createDataFrame([(t,) for t in ["a b a c", "a b b", "c a b", "b", "a b a b", "new"]], "text string")
+    training = F.col("text") != "new"
+    counts, pairs = (f(docs, training, "text").cache() for f in (pitman_yor.word_counts, pitman_yor.pair_counts))
+    words, gains = pitman_yor.learn_pairs(spark, counts, pairs)
+    found, gain = words.withColumn("key", F.xxhash64("word")).collect(), {r.pair_key: r.gain for r in gains.collect()}
+    after = {(r.context, r.word_key): gain[r.pair_key] for r in pairs.collect()}
+    for u in found:
+        assert abs(sum(10 ** (u.left + w.score + after.get((u.key, w.key), 0)) for w in found) - 1) < 1e-6
+
+
 #: Invented personal data.
 PERSONAL = ["mail ann.b@mail.example.org now", "call +1 (555) 010-9999 or 10.0.0.1 and 1.2.3.400", "card 4111 1111 1111 1111, not 4111111111111112", "a@b 1.2.3 +12", None, ""]
 
