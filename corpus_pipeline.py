@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cuts later copies of runs of two or more lines; all documents stay, some with an empty text."""
-    cut = line_runs.drop_repeated_runs(spark, docs, min_lines=2)
+    """Cuts later copies of runs of two or more lines and of long lines; all documents stay, some with an empty text."""
+    cut = line_runs.drop_repeated_runs(spark, docs, min_lines=2, long_words=50)
     return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

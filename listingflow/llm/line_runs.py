@@ -10,6 +10,9 @@ Neighbours in the sorted order with the same rank share a prefix of at least
 occurrence stays and the others go; as every position of a longer repeated run
 starts such a prefix, the overlapping removals add up to the maximal run.
 
+A long line is a passage of its own, so its later copies go whatever stands
+around them.  Short lines also recur in unrelated texts; they go in runs only.
+
 Only DataFrame and SQL functions are used.
 """
 
@@ -26,22 +29,30 @@ def lines_of(text_col: str) -> Column:
     return F.expr(_LINES.format(text=f"`{text_col}`"))
 
 
-def _line_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(
-        F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("key"),
-        F.posexplode(F.transform(lines_of(text_col), lambda l: F.xxhash64(l))).alias("line", "rank"))
+def _line_table(docs: DataFrame, id_col: str, text_col: str, long_words: int) -> DataFrame:
+    def is_long(line: Column) -> Column:  # words are counted only where they can be enough
+        return (F.length(line) >= 2 * long_words - 1) & (F.regexp_count(line, F.lit(r"[^ \t-\r]+")) >= long_words)
 
+    lines = F.transform(lines_of(text_col), lambda l: F.struct(F.xxhash64(l).alias("rank"), is_long(l).alias("long")))
+    return docs.select(F.col(id_col).alias("doc"), F.xxhash64(text_col).alias("key"), F.posexplode(lines).alias("line", "of")).select(
+        "doc", "key", "line", "of.rank", "of.long")
 
-def repeated_prefixes(spark: SparkSession, lines: DataFrame, min_lines: int) -> DataFrame:
-    """Positions (doc, key, line) whose next ``min_lines`` lines occur again, with their rank.
 
-    Ranks follow the order of the suffixes, so equal ranks are neighbours in
-    the suffix array.  Each depth is written once, which fixes its ranks.
-    """
+def repeated_lines(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The rows of ``lines`` whose line occurs again."""
     lines = materialize(spark, lines, "lines")
     # written first: Spark splits a very common line in a join of stored tables, but not right after a grouping
     again = materialize(spark, lines.groupBy("rank").agg(F.count("*").alias("times")).where("times > 1").select("rank"), "again")
-    ranked = materialize(spark, lines.join(again, "rank").select("doc", "key", "line", "rank"), "ranks")
+    return materialize(spark, lines.join(again, "rank").select(*lines.columns), "ranks")
+
+
+def repeated_prefixes(spark: SparkSession, ranked: DataFrame, min_lines: int) -> DataFrame:
+    """Positions (doc, key, line) whose next ``min_lines`` lines occur again, with their rank.
+
+    ``ranked`` are the repeated lines.  Ranks follow the order of the suffixes,
+    so equal ranks are neighbours in the suffix array.  Each depth is written
+    once, which fixes its ranks.
+    """
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
@@ -57,18 +68,17 @@ def repeated_prefixes(spark: SparkSession, lines: DataFrame, min_lines: int) ->
 
 
 def later_copies(spark: SparkSession, ranked: DataFrame, min_lines: int) -> DataFrame:
-    """Lines to remove, as (doc, key, removed): line positions per document."""
+    """Lines to remove, as (doc, key, line); a line can come more than once."""
     place = F.struct(F.col("doc").isNotNull().alias("named"), F.col("doc"), F.col("key"), F.col("line"))
     placed = ranked.withColumn("place", place)
     first = materialize(spark, placed.groupBy("rank").agg(F.min("place").alias("first")), "first")
     return (placed.join(first, "rank").where("place > first")
-            .select("doc", "key", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line"))
-            .groupBy("doc", "key").agg(F.collect_set("line").alias("removed")))
+            .select("doc", "key", F.explode(F.sequence("line", F.col("line") + (min_lines - 1))).alias("line")))
 
 
 def drop_repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       min_lines: int = 2) -> DataFrame:
-    """``docs`` without later copies of runs of ``min_lines`` or more lines.
+                       min_lines: int = 2, long_words: int = 50) -> DataFrame:
+    """``docs`` without later copies of runs of ``min_lines`` or more lines, and of lines of ``long_words`` or more words.
 
     The first copy, by id and then line, stays, whether the others are in the
     same document or not; null ids come first.  Lines without a word take no
@@ -78,9 +88,9 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     equal in id and text count as one document.  Adds ``n_lines`` and
     ``n_removed_lines`` (lines with a word).  Empty tables give empty results.
     """
-    lines = _line_table(docs, id_col, text_col)
-    removed = later_copies(spark, repeated_prefixes(spark, lines, min_lines), min_lines)
-    removed = materialize(spark, removed, "removed").select(
+    again = repeated_lines(spark, _line_table(docs, id_col, text_col, long_words))
+    removed = later_copies(spark, repeated_prefixes(spark, again, min_lines), min_lines).union(later_copies(spark, again.where("long"), 1))
+    removed = materialize(spark, removed.groupBy("doc", "key").agg(F.collect_set("line").alias("removed")), "removed").select(
         F.col("doc").alias("_doc"), F.col("key").alias("_key"), F.col("removed").alias("_removed")).hint("merge")  # can be of any size
     joined = docs.withColumn("_text_key", F.xxhash64(text_col)).join(
         removed, F.col("_text_key").eqNullSafe(F.col("_key")) & F.col(id_col).eqNullSafe(F.col("_doc")), "left")

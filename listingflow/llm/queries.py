@@ -33,9 +33,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without later copies of runs of two or more lines."""
+    """Documents without later copies of runs of two or more lines, and of single lines of 50 or more words."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return line_runs.drop_repeated_runs(spark, docs, min_lines=2)
+    return line_runs.drop_repeated_runs(spark, docs, min_lines=2, long_words=50)
 
 
 def quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,14 @@ def test_later_copies_of_line_runs_go(spark, docs, empty, min_lines):
     assert line_runs.drop_repeated_runs(spark, empty, min_lines=min_lines).count() == 0
 
 
+def test_later_copies_of_a_long_line_go(spark):
+    long, short = (" ".join(f"w{i}" for i in range(n)) for n in (50, 49))
+    texts = [f"a\n{long}\nb", f"c\n \t{short}  \nd", f"e\n{long}\nf", f"g\n \t{short}  \nh", long, short, f"i\n{long}\n{long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = rows_of(line_runs.drop_repeated_runs(spark, docs, min_lines=2, long_words=50), "text", "n_removed_lines")
+    assert found == {i: (t, 0) for i, t in enumerate(texts)} | {2: ("e\nf", 1), 4: ("", 1), 6: ("i", 2)}
+
+
 def test_quality_measures_and_verdict(spark, docs, empty):
     found = {r.doc_id: r for r in quality_votes.judge_quality(spark, docs, keep=["doc_id"]).collect()}
     for i, text, _ in corpus():
