@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from listingflow.llm import (
-    benchmark_overlap, language_filters, line_runs, merge_encoding, personal_data, pitman_yor, quality_votes,
-    repeated_windows, simhash_groups, token_counts,
+    benchmark_overlap, language_filters, line_runs, merge_encoding, metric_tree, personal_data, pitman_yor, quality_votes,
+    repeated_windows, simhash_groups, spelling_variants, token_alignment, token_counts,
 )
 from listingflow.sources.tables import read_table
 
@@ -108,3 +108,37 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     both = merge_encoding.with_round_trip(spark, docs, _tokenizer("word_bpe_49k.json"))
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match on each text, with counts of linked token ids over all texts."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(spark, docs, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def counted_words(docs: DataFrame, lost_every: int = 199, least_length: int = 6, least_count: int = 5) -> DataFrame:
+    """Words of Latin letters in all texts, with their number of occurrences ``n``.
+
+    Texts from scans and quick typing lose letters.  To have such misspellings
+    at a known rate, one in ``lost_every`` pairs of document and word, chosen by
+    hash, is counted without one of its letters.
+    """
+    letters = "[A-Za-z\u00C0-\u00FF]+"
+    runs = docs.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(letters), F.lit(0))).alias("run")).where(F.length("run") >= least_length)
+    lowered = runs.select("doc_id", F.translate("run", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz").alias("run"))
+    drawn = lowered.select("run", F.crc32(F.concat(F.col("doc_id").cast("string"), F.lit(":"), "run")).alias("h"))
+    lost = (F.col("h") % F.length("run")).cast("int")
+    shorter = F.concat(F.substring("run", F.lit(1), lost), F.substring("run", lost + 2, F.length("run")))
+    words = drawn.select(F.when(F.col("h") % lost_every == 0, shorter).otherwise(F.col("run")).alias("word"))
+    return words.where(F.length("word") >= least_length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near words, usual form and root form of every common word of the documents."""
+    return spelling_variants.variant_groups(spark, counted_words(read_table(spark, data_dir, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others, in steps of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings").withColumn("embedding", metric_tree.whole_numbers(F.col("embedding")))
+    return metric_tree.top_k(spark, vectors, F.col("vec_id") % 100 == 0, k=10)
