@@ -13,8 +13,9 @@ from listingflow.schema import LINE_ID, LISTING_FIELDS, MESSAGE_ID, NULL_STRING
 from listingflow.session import materialize, new_run_dir
 from listingflow.sources import decode_messages, parse_lines, read_table
 from listingflow.sources.tables import table_path
+from listingflow.streaming.daily_intake import DailyIntake
 from listingflow.streaming.keyed_table import FILE_MESSAGE_ORDER_SCHEMA
-from listingflow.streaming.sources import landed_line_stream, message_stream
+from listingflow.streaming.sources import landed_line_stream, message_stream, run_to_end
 
 
 def header_text(name: str) -> Column:
@@ -73,6 +74,14 @@ def reconcile_files_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(*LINE_ID, "records", problem.alias("problem")).where("problem is not null")
 
 
+def close_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per landing day and the day on which they were booked; late ones are corrections."""
+    source = with_file_order(message_stream(spark, table_path(data_dir, "listing_file_messages"), headers=True))
+    intake = DailyIntake(spark, new_run_dir(spark, "daily_intake"))
+    run_to_end(intake.start(source))
+    return intake.read()
+
+
 # A car keeps these when its price or tax changes.
 CAR_FIELDS = ["model", "year", "transmission", "mileage", "fuelType", "mpg", "engineSize"]
 
@@ -98,3 +107,10 @@ SELECT f.file_path, f.file_mtime, first_message,
        date_diff('microsecond', f.file_mtime, first_message) / 1e6 AS lag_seconds
 FROM (SELECT file_path, max(file_mtime) AS file_mtime FROM listing_lines GROUP BY file_path) f
 LEFT JOIN firsts USING (file_path)"""
+CLOSE_DAILY_INTAKE_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp",
+         CAST(coalesce(TRY_CAST(decode(list_filter(headers, lambda h: h.key = 'file_mtime')[-1].value) AS TIMESTAMP), "timestamp") AS DATE) AS day
+  FROM listing_file_messages)
+SELECT day, greatest(day + 1, CAST("timestamp" AS DATE)) AS booked_on, count(*) AS records
+FROM records GROUP BY 1, 2"""

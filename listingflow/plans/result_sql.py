@@ -40,6 +40,7 @@ ORACLE_SQL = {
     "batch_row_counts": J.BATCH_ROW_COUNTS_SQL,
     "messages_per_minute_by_topic": J.MESSAGES_PER_MINUTE_BY_TOPIC_SQL,
     "ingest_lag_per_file": T.INGEST_LAG_PER_FILE_SQL,
+    "close_daily_intake": T.CLOSE_DAILY_INTAKE_SQL,
     "late_files": L.LATE_FILES_SQL,
     "latest_cell_versions": C.LATEST_CELL_VERSIONS_SQL,
 }

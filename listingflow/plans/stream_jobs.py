@@ -18,6 +18,7 @@ from listingflow.streaming.ingest import (
 )
 from listingflow.streaming.keyed_table import KeyedTable, LINE_ORDER_SCHEMA
 from listingflow.streaming.publish import start_publish
+from listingflow.streaming.running_groups import RunningGroups
 from listingflow.streaming.sources import landed_line_stream, message_stream, run_to_end
 
 PUBLISHED_SCHEMA = T.StructType([
@@ -81,6 +82,20 @@ def stream_premium_count_by_model(spark: SparkSession, data_dir: str,
     return M.read_model_counts(spark, root)
 
 
+def stream_stock_by_fuel_and_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number, total and highest price of the current listings per fuel type and year, updated with every micro-batch."""
+    stock = RunningGroups(spark, new_run_dir(spark, "stock"), ["fuelType", "year"])
+    run_to_end(stock.start(_messages_source(spark, data_dir)))
+    return stock.read()
+
+
+def stream_top_model_years(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """The ``n`` groups of model and year with the highest total asking price, ranked again after every micro-batch."""
+    totals = RunningGroups(spark, new_run_dir(spark, "model_years"), ["model", "year"], ranked=n)
+    run_to_end(totals.start(_messages_source(spark, data_dir)))
+    return totals.ranking()
+
+
 def rebuild_table_from_topic(spark: SparkSession, data_dir: str, name: str = "listings_from_topic") -> DataFrame:
     """Drop the keyed table ``name`` and its checkpoint, recreate it empty, replay from the start.
 
@@ -94,9 +109,8 @@ def rebuild_table_from_topic(spark: SparkSession, data_dir: str, name: str = "li
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     root = new_run_dir(spark, "rebuild")
     table, _ = ingest_messages(spark, _messages_source(spark, data_dir), root)
-    current = table.compact()
-    spark.catalog.createTable(name, current, "parquet", TABLE_SCHEMA)
-    return spark.read.schema(TABLE_SCHEMA).parquet(current)
+    spark.catalog.createTable(name, table.compact(), "parquet", TABLE_SCHEMA, recursiveFileLookup="true")
+    return spark.table(name)
 
 
 def quarantine_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,8 +149,8 @@ def upsert_messages_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = KeyedTable(spark, out.table).adopt_snapshot(table_path(data_dir, "car_listings"))
     table.create_if_absent()
     ingest_batch(read_table(spark, data_dir, "listing_messages"), table.next_batch_id(), table, out)
-    merged = table.compact()
-    return spark.read.schema(TABLE_SCHEMA).parquet(merged)
+    table.compact()
+    return table.read()
 
 
 def compact_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,8 +158,8 @@ def compact_table_history(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_dir(spark, "compact")
     KeyedTable(spark, f"{root}/table").adopt_snapshot(table_path(data_dir, "car_listings"))
     table, _ = ingest_messages(spark, _messages_source(spark, data_dir), root)
-    snapshot = table.compact()
-    return spark.read.schema(TABLE_SCHEMA).parquet(snapshot)
+    table.compact()
+    return table.read()
 
 
 def publish_files(spark: SparkSession, lines: DataFrame, root: str):

@@ -55,3 +55,23 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     """Puts Spark's marker of a finished write into ``folder``."""
     store, where = _hadoop_path(spark, f"{folder}/_SUCCESS")
     store.create(where, True).close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small text file, replacing one of that name."""
+    store, where = _hadoop_path(spark, path)
+    stream = store.create(where, True)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any store that Spark reads."""
+    store, where = _hadoop_path(spark, path)
+    return store.exists(where) and store.getFileStatus(where).isFile()
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder; callers pass only folders that they made themselves in this run."""
+    store, where = _hadoop_path(spark, path)
+    store.delete(where, True)

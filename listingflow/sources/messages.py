@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, functions as F, types as T
 from listingflow.functions import composite_row_key, decimal_text_ok, number_from_text
 from listingflow.schema import (
     BAD_JSON, BAD_NUMBER, FIELD_TYPES, FLOAT_FIELDS, LISTING_FIELDS,
-    MILEAGE_ALIAS, NULL_MODEL, NULL_STRING, NUMBER_FIELDS, REQUIRED_TEXT_FIELDS,
+    MILEAGE_ALIAS, NULL_MODEL, NULL_STRING, NUMBER_FIELDS, REQUIRED_TEXT_FIELDS, TEXT_FIELDS,
 )
 
 # Closes the array that a body is parsed in; holds the body's length.
@@ -84,3 +84,23 @@ def decode_messages(messages: DataFrame, keep=None) -> DataFrame:
     df = df.select(*[F.col(c) for c in keep], "reason",
                    *[typed[f].alias(f) for f in LISTING_FIELDS])
     return df.withColumn("rowkey", composite_row_key())
+
+
+def unexpected_fields(messages: DataFrame) -> DataFrame:
+    """The fields of each record that depart from the listing format: ``timestamp``, ``field`` and ``type``.
+
+    A field departs if its name is unknown, or if its type is neither the
+    expected one nor null.  Bodies that aren't one JSON object give no rows; of
+    a name repeated in a body, the last counts.
+    """
+    objects = messages.withColumn("_body", _parsed_body(F.col("value"))).where(F.col("_body").isNotNull())
+    entries = F.map_entries(F.from_json("value", T.MapType(T.StringType(), T.VariantType()), _JSON_OPTIONS))
+    objects = objects.select("timestamp", F.explode(F.array(entries)).alias("entries"))
+    last = F.filter("entries", lambda e, i: F.forall(F.slice("entries", i + 2, F.size("entries")), lambda later: later["key"] != e["key"]))
+    found = objects.select("timestamp", F.inline(last).alias("field", "content")).withColumn("found", F.schema_of_variant("content"))
+    kind = (F.when(F.col("found").isNull() | (F.col("found") == "VOID"), "null").when(F.col("found") == "STRING", "string")
+            .when(F.col("found") == "BOOLEAN", "boolean").when(F.col("found").startswith("OBJECT"), "object")
+            .when(F.col("found").startswith("ARRAY"), "array").otherwise("number"))
+    expected = F.when(F.col("field").isin(TEXT_FIELDS), "string").when(F.col("field").isin([*NUMBER_FIELDS, MILEAGE_ALIAS]), "number")
+    return (found.select("timestamp", "field", kind.alias("type"), expected.alias("expected"))
+            .where("expected is null or type not in (expected, 'null')").drop("expected"))

@@ -13,7 +13,7 @@ Every write replaces its own batch folder, so a batch retried after a failure
 restarted query resume after the last committed batch.
 """
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from listingflow.schema import LISTING_FIELDS, MESSAGE_ID
 from listingflow.session import matching_paths
@@ -49,8 +49,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: KeyedTable, out: Ingest
         rejected = decoded.where(F.col("reason").isNotNull())
         if on_error == "fail" and rejected.limit(1).count() > 0:
             raise ValueError(f"batch {batch_id} holds records that cannot be stored")
-        (rejected.select(*keep, "reason").dropDuplicates(list(record_id))
-         .write.mode("overwrite").parquet(f"{out.rejects}/batch_id={int(batch_id)}"))
+        rejected = rejected.select(*keep, "reason").dropDuplicates(list(record_id))
+        if matching_paths(table.spark, f"{out.rejects}/batch_id=*"):  # a record sent again was rejected before
+            earlier = table.spark.read.schema(T.StructType([*rejected.schema, T.StructField("batch_id", T.LongType())])).parquet(out.rejects)
+            rejected = rejected.join(earlier.where(F.col("batch_id") < int(batch_id)), list(record_id), "left_anti").select(*rejected.columns)
+        rejected.write.mode("overwrite").parquet(f"{out.rejects}/batch_id={int(batch_id)}")
         table.write_batch(decoded.where(F.col("reason").isNull())
                           .select("rowkey", *LISTING_FIELDS, *table.order), batch_id)
     finally:
@@ -78,11 +81,13 @@ def ingest_batches(records: DataFrame, batch_col: str, table: KeyedTable, out: I
         counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
         batch_ids = [r["batch_id"] for r in counts.collect()]
         write(counts, out.batch_counts)
-        # an empty row per batch, so that one without rejects is replaced too
-        empty = table.spark.createDataFrame([(n,) for n in batch_ids], "batch_id long")
-        write(decoded.where(F.col("reason").isNotNull()).select(*keep, "reason")
-              .dropDuplicates(["batch_id"] + list(record_id))
-              .unionByName(empty, allowMissingColumns=True), out.rejects)
+        rejected = decoded.where(F.col("reason").isNotNull()).select(*keep, "reason").dropDuplicates(["batch_id"] + list(record_id))
+        write(rejected, out.rejects)
+        # a batch that had rejects before and has none now is emptied; one file stands for no rejects at all
+        with_rejects = {r["batch_id"] for r in rejected.select("batch_id").distinct().collect()}
+        stored = {int(p.rpartition("=")[2]) for p in matching_paths(table.spark, f"{out.rejects}/batch_id=*")}
+        for n in (stored & set(batch_ids)) - with_rejects if stored else batch_ids[:1]:
+            rejected.drop("batch_id").limit(0).write.mode("overwrite").parquet(f"{out.rejects}/batch_id={n}")
         accepted = decoded.where(F.col("reason").isNull())
         table.write_batches(accepted.select("batch_id", "rowkey", *LISTING_FIELDS, *table.order), batch_ids)
     finally:
@@ -103,13 +108,14 @@ def _first_batch_id(spark: SparkSession, out: IngestOutputs, table: KeyedTable)
 
 def start_ingest(spark: SparkSession, source: DataFrame, root: str,
                  trigger: str = ONE_SECOND, order_schema=MESSAGE_ORDER_SCHEMA,
-                 record_id=MESSAGE_ID, query_name: str = None, on_error: str = "reject"):
+                 record_id=MESSAGE_ID, query_name: str = None, on_error: str = "reject", after_batch=None):
     """Start the ingest query from ``source`` into the table under ``root``.
 
     Creates the table if absent (keeping stored rows), checkpoints under
     ``root``, and observes the record count of every micro-batch in the
     query's progress.  ``trigger`` is a processing-time interval, or
-    ``"available_now"`` to process what is there and stop.
+    ``"available_now"`` to process what is there and stop.  ``after_batch`` is
+    called with the batch id once a batch is written.
     """
     out = IngestOutputs(root)
     table = KeyedTable(spark, out.table, order_schema).create_if_absent()
@@ -118,6 +124,8 @@ def start_ingest(spark: SparkSession, source: DataFrame, root: str,
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, first + batch_id, table, out, record_id=record_id, on_error=on_error)
+        if after_batch is not None:
+            after_batch(first + batch_id)
 
     writer = observed.writeStream.foreachBatch(apply).option("checkpointLocation", out.checkpoint)
     if query_name:
@@ -132,7 +140,7 @@ def start_ingest(spark: SparkSession, source: DataFrame, root: str,
 def read_rejects(spark: SparkSession, out: IngestOutputs, record_id=MESSAGE_ID) -> DataFrame:
     """Rejected records written so far, each record once (a replayed or
     redelivered record may have been rejected in more than one batch)."""
-    rejects = spark.read.parquet(out.rejects).where(F.col("reason").isNotNull())
+    rejects = spark.read.parquet(out.rejects)
     return rejects.drop("batch_id").dropDuplicates(list(record_id))
 
 

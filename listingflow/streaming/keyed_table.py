@@ -5,17 +5,21 @@ Layout under the table root::
     batches/span=K/batch_id=N/  the accepted records of micro-batch N, already
                                 reduced to one (latest) row per row key, with
                                 the columns that order writes; K is N / 1000
-    snapshots/<id>/             a compacted table: one row per row key, with
-                                the same columns
+    snapshots/<id>/bucket=B/    a compacted table: one row per row key, with
+                                the same columns; a row key's hash gives its
+                                bucket, and files are sorted by row key
     _snapshots/                 one JSON row per compaction: snapshot path, the
-                                last batch id folded into it, and when
+                                folders of its buckets, the last batch id folded
+                                into it, and when
 
 A micro-batch write replaces its own folder, so a retried batch changes
 nothing.  A batch counts once its folder holds the marker of a finished write;
 readers and compaction pass over others.  Readers take the latest snapshot,
 add the batches after it, and keep per row key the row with the greatest
-ordering tuple.  Compaction folds the finished batches into a new snapshot at
-a new location and publishes it when it is complete.  Spans wholly before the
+ordering tuple.  Rows that no later batch writes are read as they lie, without
+a shuffle, and filters on them reach the scan.  Compaction folds the finished
+batches into a new snapshot, which it publishes when it is complete; buckets
+without new rows keep their files.  Spans wholly before the
 snapshot are never listed again, so reads don't grow with history; their
 folders can be removed at any time.
 
@@ -24,6 +28,7 @@ goes on after the last of them (see ``start_ingest``).
 """
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from pyspark.errors import AnalysisException
@@ -60,6 +65,7 @@ _POINTER_SCHEMA = T.StructType([
     T.StructField("through_batch", T.LongType()),
     T.StructField("published", T.TimestampType()),
     T.StructField("path", T.StringType()),
+    T.StructField("buckets", T.ArrayType(T.StringType())),
 ])
 
 
@@ -67,15 +73,18 @@ class KeyedTable:
     """A last-write-wins table of listings rooted at ``root``.
 
     ``order_schema`` names and types the columns that decide which write is
-    last (broker time and topic position by default).
+    last (broker time and topic position by default).  ``buckets`` is the
+    number of parts that compaction writes; it can't change once there is a
+    snapshot.
     """
 
     def __init__(self, spark: SparkSession, root: str,
-                 order_schema: T.StructType = MESSAGE_ORDER_SCHEMA):
+                 order_schema: T.StructType = MESSAGE_ORDER_SCHEMA, buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
         self.order_schema = order_schema
         self.order = [f.name for f in order_schema.fields]
+        self.bucket = F.pmod(F.hash("rowkey"), F.lit(buckets))
         self.batches = f"{self.root}/batches"
         self.pointers = f"{self.root}/_snapshots"
         self.batch_schema = T.StructType(
@@ -152,61 +161,126 @@ class KeyedTable:
                 found += [int(path.removesuffix(marker).rpartition("=")[2]) for path in paths]
         return sorted(n for n in found if n > after)
 
-    def current_snapshot(self):
-        """(path, through_batch) of the latest published snapshot, or None."""
+    def _pointer(self):
+        """The pointer to the latest published snapshot, or None."""
         try:
             ptr = self.spark.read.schema(_POINTER_SCHEMA).json(self.pointers)
         except AnalysisException:
             return None
-        row = ptr.agg(F.max(F.struct("through_batch", "published", "path")).alias("p")).first()
-        if row is None or row["p"] is None:
-            return None
-        return row["p"]["path"], int(row["p"]["through_batch"])
+        return ptr.agg(F.max(F.struct("through_batch", "published", "path", "buckets")).alias("p")).first()["p"]
 
-    def read(self) -> DataFrame:
+    def current_snapshot(self):
+        """(path, through_batch) of the latest published snapshot, or None."""
+        pointer = self._pointer()
+        return None if pointer is None else (pointer["path"], int(pointer["through_batch"]))
+
+    def read(self, with_order: bool = False) -> DataFrame:
         """The current table: one row per row key, the ten reader columns.
 
-        The winner per key is a map-side combined ``max`` over (ordering
-        columns, fields).
+        ``with_order`` adds the ordering columns of the record that supplied the row.
         """
-        snapshot = self.current_snapshot()
-        ids = self._batch_ids(-1 if snapshot is None else snapshot[1])
-        return self._latest(snapshot, ids).select(*TABLE_COLUMNS)
+        pointer = self._pointer()
+        ids = self._batch_ids(-1 if pointer is None else pointer["through_batch"])
+        return self._current(pointer, ids).select(*(self.batch_schema.names if with_order else TABLE_COLUMNS))
+
+    def read_keys(self, keys: list) -> DataFrame:
+        """The current rows of a few row keys, read from their buckets and sorted files only."""
+        pointer = self._pointer()
+        ids = self._batch_ids(-1 if pointer is None else pointer["through_batch"])
+        asked = self.spark.createDataFrame([(k,) for k in set(keys)], "rowkey string")
+        by_bucket = {row["b"]: row["keys"] for row in asked.groupBy(self.bucket.alias("b")).agg(F.collect_list("rowkey").alias("keys")).collect()}
+        parts = [self._files([self._folder(n) for n in ids]).where(F.col("rowkey").isin(list(keys)))]
+        if pointer is not None and pointer["buckets"] is None:
+            parts.append(self._files([pointer["path"]]).where(F.col("rowkey").isin(list(keys))))
+        elif pointer is not None:
+            parts += [self._files([folder]).where(F.col("rowkey").isin(by_bucket[number]))
+                      for number, folder in _numbered(pointer["buckets"]) if number in by_bucket]
+        return latest_per_key(reduce(DataFrame.unionByName, parts), "rowkey", self.order, LISTING_FIELDS).select(*TABLE_COLUMNS)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """What micro-batch ``batch_id`` changed in the table of the batches before it.
+
+        One row with ``sign`` 1 for each listing that it wrote, and one with
+        ``sign`` -1 for each that a write replaced.  A record that came too
+        late to change anything gives no row.
+        """
+        written = self._files([self._folder(batch_id)]).where(F.col("rowkey").isNotNull())
+        pointer = self._pointer()
+        through = -1 if pointer is None else pointer["through_batch"]
+        if through >= batch_id:
+            raise ValueError(f"batch {batch_id} is compacted, so what it changed is no longer known")
+        keys = written.select("rowkey")
+        earlier = self._files([self._folder(n) for n in self._batch_ids(through) if n < batch_id]
+                              + ([] if pointer is None else pointer["buckets"] or [pointer["path"]]))
+        before = latest_per_key(earlier.join(keys, "rowkey", "left_semi"), "rowkey", self.order, LISTING_FIELDS)
+        old, new = (F.struct(*self.order, *LISTING_FIELDS) for _ in range(2))
+        both = written.select("rowkey", new.alias("new")).join(before.select("rowkey", old.alias("old")), "rowkey", "left")
+        won = both.where(F.col("old").isNull() | (F.col("new") > F.col("old")))
+        signed = F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("row")), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("row")))
+        return won.select("rowkey", F.inline(signed)).where("row is not null").select("sign", "rowkey", *[f"row.{f}" for f in LISTING_FIELDS])
+
+    def _files(self, folders: list) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], self.batch_schema)
+        # each folder is named, so the numbers in the paths don't become columns
+        return self.spark.read.schema(self.batch_schema).option("recursiveFileLookup", "true").parquet(*folders)
 
-    def _latest(self, snapshot, batch_ids: list) -> DataFrame:
+    def _current(self, pointer, batch_ids: list) -> DataFrame:
         """The current rows with the ordering columns that made them win.
 
         Snapshots keep these columns, so a late record never replaces a newer
         one that was compacted; rows of an adopted table have none and lose to
         any record.
         """
-        paths = [self._folder(n) for n in batch_ids] + ([] if snapshot is None else [snapshot[0]])
-        if not paths:
-            return self.spark.createDataFrame([], self.batch_schema)
-        # each folder is named, so the ids in the paths don't become columns
-        rows = self.spark.read.schema(self.batch_schema).option("recursiveFileLookup", "true").parquet(*paths)
-        return latest_per_key(rows.where(F.col("rowkey").isNotNull()), "rowkey", self.order, LISTING_FIELDS)
+        recent = self._files([self._folder(n) for n in batch_ids]).where(F.col("rowkey").isNotNull())
+        if pointer is None or pointer["buckets"] is None:  # an adopted table may repeat a row key
+            rows = recent if pointer is None else recent.unionByName(self._files([pointer["path"]]))
+            return latest_per_key(rows.where(F.col("rowkey").isNotNull()), "rowkey", self.order, LISTING_FIELDS)
+        stored = self._files(pointer["buckets"])
+        if not batch_ids:
+            return stored
+        keys = recent.select("rowkey").distinct()
+        touched = stored.join(keys, "rowkey", "left_semi").unionByName(recent)
+        untouched = stored.join(keys, "rowkey", "left_anti")
+        return untouched.unionByName(latest_per_key(touched, "rowkey", self.order, LISTING_FIELDS).select(*stored.columns))
 
     # -- compaction ---------------------------------------------------------
 
     def compact(self) -> str:
-        """Fold the finished batches into a new snapshot; return its path.
+        """Fold the finished batches into a new snapshot; return the folder of what it wrote.
 
         Only batches before the first unfinished one are folded: a batch that
-        is being written stays to be read on top of the snapshot.
+        is being written stays to be read on top of the snapshot.  Only buckets
+        with rows of these batches are written again, at first all of them.
         """
-        snapshot = self.current_snapshot()
-        last = -1 if snapshot is None else snapshot[1]
+        pointer = self._pointer()
+        last = -1 if pointer is None else pointer["through_batch"]
         finished = self._batch_ids(last)
         open_ids = set(self._batch_ids(last, finished=False)) - set(finished)
         folded = [n for n in finished if not open_ids or n < min(open_ids)]
+        rows = self._files([self._folder(n) for n in folded]).where(F.col("rowkey").isNotNull())
+        kept = {}
+        if pointer is not None and pointer["buckets"] is None:
+            rows = rows.unionByName(self._files([pointer["path"]]))
+        elif pointer is not None:
+            kept = dict(_numbered(pointer["buckets"]))
+            new = [row["b"] for row in rows.select(self.bucket.alias("b")).distinct().collect()]  # at most one for each bucket
+            rows = rows.unionByName(self._files([kept.pop(b) for b in new if b in kept]))
         path = f"{self.root}/snapshots/{uuid.uuid4().hex[:12]}"
-        self._latest(snapshot, folded).write.parquet(path)
-        self._publish_snapshot(path, max([last, *folded]))
+        # grouped by bucket and key, so one shuffle serves both the last write and the files
+        dealt = rows.where(F.col("rowkey").isNotNull()).withColumn("bucket", self.bucket).repartition("bucket")
+        (latest_per_key(dealt, ["bucket", "rowkey"], self.order, LISTING_FIELDS)
+         .select(*self.batch_schema.names, "bucket").sortWithinPartitions("bucket", "rowkey")
+         .write.partitionBy("bucket").parquet(path))
+        kept |= dict(_numbered(matching_paths(self.spark, f"{path}/bucket=*")))
+        self._publish_snapshot(path, max([last, *folded]), [kept[b] for b in sorted(kept)])
         return path
 
-    def _publish_snapshot(self, path: str, through_batch: int) -> None:
-        row = self.spark.range(1).select(
-            F.lit(int(through_batch)).cast("long").alias("through_batch"),
-            F.current_timestamp().alias("published"), F.lit(path).alias("path"))
-        row.coalesce(1).write.mode("append").json(self.pointers)
+    def _publish_snapshot(self, path: str, through_batch: int, buckets: list = None) -> None:
+        row = self.spark.createDataFrame([(int(through_batch), path, buckets)], "through_batch long, path string, buckets array<string>")
+        row.withColumn("published", F.current_timestamp()).coalesce(1).write.mode("append").json(self.pointers)
+
+
+def _numbered(folders: list) -> list:
+    """(bucket, folder) of each bucket's folder."""
+    return [(int(folder.rstrip("/").rpartition("=")[2]), folder) for folder in folders]

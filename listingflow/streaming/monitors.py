@@ -27,6 +27,19 @@ def _foreach_batch_partials(source: DataFrame, partial_fn, root: str, trigger: s
     return w.start()
 
 
+def start_on_disk(spark: SparkSession, writer):
+    """Starts a query whose state lies in a store on disk (RocksDB)."""
+    usual = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if usual is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, usual)
+
+
 def second_counts_partial(batch: DataFrame) -> DataFrame:
     """Delivered records per whole second of broker time in one batch."""
     second = F.window("timestamp", "1 second").start
@@ -94,16 +107,7 @@ def start_model_counts(stream: DataFrame, root: str, trigger: str = "1 second",
     w = (counts.writeStream.outputMode("update").foreachBatch(apply)
          .option("checkpointLocation", f"{root}/checkpoint"))
     w = w.trigger(availableNow=True) if trigger == "available_now" else w.trigger(processingTime=trigger)
-    conf = stream.sparkSession.conf
-    usual = conf.get(STATE_STORE, None)
-    conf.set(STATE_STORE, ROCKSDB)
-    try:
-        return w.start()
-    finally:
-        if usual is None:
-            conf.unset(STATE_STORE)
-        else:
-            conf.set(STATE_STORE, usual)
+    return start_on_disk(stream.sparkSession, w)
 
 
 def read_model_counts(spark: SparkSession, root: str) -> DataFrame:

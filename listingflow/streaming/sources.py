@@ -6,10 +6,12 @@ dump or archive would.  Landed CSV files arrive as line records (file path,
 modification time, line number and text), one file of records per drop.
 """
 
-import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from listingflow.session import is_file
+
 from listingflow.schema import FILE_MESSAGE_SCHEMA, LINE_SCHEMA, MESSAGE_SCHEMA
 
 # Most records (from a broker) or files that one micro-batch takes by default.
@@ -45,20 +47,33 @@ def landed_line_stream(spark: SparkSession, path: str, max_files_per_trigger: in
 
 
 def _file_stream(spark: SparkSession, schema, path: str, max_files_per_trigger=None) -> DataFrame:
-    """A Parquet file stream over a folder, or over a single local file.
+    """A Parquet file stream over a folder, or over a single file.
 
-    A file stream watches a folder.  A table stored as one local file is
-    watched through its folder with a file-name filter.
+    A file stream watches a folder.  A table stored as one file is watched
+    through its folder with a file-name filter.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
-        folder, name = os.path.split(path)
+    if is_file(spark, path):
+        folder, _, name = path.rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
+def land_in_drops(records: DataFrame, folder: str, column: str, cuts: list) -> Iterator[str]:
+    """Writes ``records`` to ``folder`` in drops, as they would land over time; yields after each.
+
+    Each value in ``cuts`` ends a drop: it holds the records whose ``column`` is
+    smaller.  The last drop holds the rest.
+    """
+    bounds = [None, *[F.lit(cut).cast(records.schema[column].dataType) for cut in cuts], None]
+    for low, high in zip(bounds, bounds[1:]):
+        inside = F.lit(True) if low is None else F.col(column) >= low
+        records.where(inside if high is None else inside & (F.col(column) < high)).write.mode("append").parquet(folder)
+        yield folder
+
+
 def run_to_end(query) -> None:
     """Process everything the source holds now, then stop the query."""
     try:

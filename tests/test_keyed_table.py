@@ -52,7 +52,7 @@ def test_compaction_keeps_reads_equal(spark, small, scratch):
     before = rows(table.read())
     path = table.compact()
     assert table.current_snapshot()[0] == path
-    assert rows(spark.read.schema(TABLE_SCHEMA).parquet(path)) == before == rows(table.read())
+    assert rows(spark.read.schema(TABLE_SCHEMA).option("recursiveFileLookup", "true").parquet(path)) == before == rows(table.read())
     ingest_batch(msgs.where(F.col("timestamp") >= F.lit("2026-02-01").cast("timestamp_ntz")), 1, table, out)
     after = table.read()
     # existing snapshot rows without messages keep their row; message keys take the latest record
@@ -139,3 +139,52 @@ def test_an_unfinished_batch_is_neither_read_nor_folded(spark, small, scratch):
     assert table.current_snapshot()[1] == 0
     open(marker, "w").close()
     assert rows(table.read()) == expected_table(spark, small)
+
+
+def test_compaction_rewrites_only_buckets_with_new_keys(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages")
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    is_late = F.hash("topic", "partition", "offset") % 500 == 0
+    few = msgs.where(is_late)
+    assert 0 < (n := few.count()) < 8
+    ingest_batch(msgs.where(~is_late), 0, table, out)
+    table.compact()
+    first = set(table._pointer()["buckets"])
+    assert "Exchange" not in table.read()._jdf.queryExecution().toString()
+    assert "PushedFilters: [IsNotNull(price), GreaterThan(price,50000.0)]" in table.read().where("price > 50000f")._jdf.queryExecution().toString()
+    ingest_batch(few, 1, table, out)
+    table.compact()
+    second = set(table._pointer()["buckets"])
+    assert 1 <= len(second - first) <= n and len(first & second) >= len(first) - n
+    assert rows(table.read()) == expected_table(spark, small)
+
+
+def test_a_few_keys_are_read_from_their_buckets(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages")
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table, buckets=50).create_if_absent()
+    ingest_batch(msgs.where("offset % 2 = 0"), 0, table, out)
+    table.compact()
+    ingest_batch(msgs.where("offset % 2 = 1"), 1, table, out)
+    every = rows(table.read())
+    keys = [row[0] for row in every[::max(1, len(every) // 5)]]
+    found = table.read_keys(keys + ["no such key"])
+    assert rows(found) == [row for row in every if row[0] in keys]
+    assert len([f for f in found.inputFiles() if "bucket=" in f]) <= len(keys) + 1
+
+
+def test_signed_changes_add_up_to_the_table(spark, small, scratch):
+    msgs = read_table(spark, small, "listing_messages")
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    total = {}
+    for n in (2, 0, 1):  # not in the order of time
+        batch_id = table.next_batch_id()
+        ingest_batch(msgs.where(F.dayofyear("timestamp") % 3 == n), batch_id, table, out)
+        for row in rows(table.changes(batch_id)):
+            total[row[1:]] = total.get(row[1:], 0) + row[0]
+        assert sorted(k for k, v in total.items() if v) == rows(table.read())
+        assert set(total.values()) <= {0, 1}
+        if n == 0:
+            table.compact()

@@ -42,6 +42,7 @@ QUERIES = {
     "batch_row_counts": stream_jobs.batch_row_counts,
     "messages_per_minute_by_topic": stream_jobs.messages_per_minute_by_topic,
     "ingest_lag_per_file": file_topic_queries.ingest_lag_per_file,
+    "close_daily_intake": file_topic_queries.close_daily_intake,
     "late_files": line_queries.late_files,
     "latest_cell_versions": cell_queries.latest_cell_versions,
 }
