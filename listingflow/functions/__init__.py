@@ -5,14 +5,14 @@ inside the JVM and whole-stage code generation; no Python runs per row.
 """
 
 from listingflow.functions.numbers import (
-    decimal_text_ok, java_text, number_from_text, float_to_bytes,
+    decimal_text_ok, java_text, number_from_text, repaired_number, float_to_bytes,
     double_to_bytes, float_from_bytes, double_from_bytes,
 )
 from listingflow.functions.keys import composite_row_key
 from listingflow.functions.text import strip_final_cr, split_listing_line
 
 __all__ = [
-    "decimal_text_ok", "java_text", "number_from_text", "float_to_bytes",
+    "decimal_text_ok", "java_text", "number_from_text", "repaired_number", "float_to_bytes",
     "double_to_bytes", "float_from_bytes", "double_from_bytes",
     "composite_row_key", "strip_final_cr", "split_listing_line",
 ]

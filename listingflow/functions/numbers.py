@@ -28,6 +28,18 @@ def number_from_text(text, dtype: str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(dtype))
 
 
+def repaired_number(text) -> Column:
+    """Number text without white space and currency signs at its ends and without commas between groups of three digits.
+
+    Texts that are decimal numbers, and those that don't become one, stay as they are.
+    """
+    t = _col(text)
+    bare = F.regexp_replace(t, r"(?U)^[\s\p{Sc}]+|[\s\p{Sc}]+\z", "")
+    grouped = bare.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z")
+    fixed = F.when(grouped, F.replace(bare, F.lit(","), F.lit(""))).otherwise(bare)
+    return F.when(~t.rlike(DECIMAL_PATTERN) & fixed.rlike(DECIMAL_PATTERN), fixed).otherwise(t)
+
+
 def java_text(number) -> Column:
     """Java's text for a float or double: ``18500.0``, ``53.3``, ``1.6777216E7``."""
     return _col(number).cast("string")

@@ -1,10 +1,12 @@
 """Import and export of the keyed table in cell form (``listing_cells``)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from listingflow.session import new_run_dir
+from listingflow.operators.latest import latest_per_key
+from listingflow.schema import LISTING_FIELDS, MESSAGE_ORDER
+from listingflow.session import materialize, new_run_dir
 from listingflow.sources import (
-    cells_to_rows as _cells_to_rows, latest_cell_versions as _latest_versions,
+    cells_to_rows as _cells_to_rows, decode_messages, latest_cell_versions as _latest_versions,
     read_table, rows_to_cells as _rows_to_cells,
 )
 
@@ -26,6 +28,25 @@ def rows_to_cells(spark: SparkSession, data_dir: str, out: str = None) -> DataFr
     return spark.read.parquet(out)
 
 
+def migrate_store_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing table merged from the exported cells and the messages, the later write of each field winning.
+
+    A message writes all fields at its broker time and beats a cell of the same
+    time.  Messages that can't become a listing go to an output of their own.
+    """
+    decoded = materialize(spark, decode_messages(read_table(spark, data_dir, "listing_messages")), "decoded")
+    materialize(spark, decoded.where("reason is not null").select(*MESSAGE_ORDER, "reason"), "rejected_messages")
+    written = latest_per_key(decoded.where("reason is null"), "rowkey", MESSAGE_ORDER, LISTING_FIELDS).alias("m")
+    stored = _cells_to_rows(read_table(spark, data_dir, "listing_cells"), with_versions=True).alias("c")
+
+    def later(field: str):
+        from_cell = F.col("m.timestamp").isNull() | (F.col(f"c.{field}_version") > F.col("m.timestamp"))
+        return F.when(from_cell, F.col(f"c.{field}")).otherwise(F.col(f"m.{field}")).alias(field)
+
+    merged = written.join(stored, F.col("m.rowkey") == F.col("c.rowkey"), "full")
+    return materialize(spark, merged.select(F.coalesce("m.rowkey", "c.rowkey").alias("rowkey"), *map(later, LISTING_FIELDS)), "merged_table")
+
+
 # Plain SQL of what ``latest_cell_versions`` returns, over ``listing_cells``.
 LATEST_CELL_VERSIONS_SQL = """
 SELECT rowkey, family, qualifier, arg_max(value, version) AS value, max(version) AS version,

@@ -24,6 +24,31 @@ def price_against_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
         "rowkey", "comparables", "median_price", (F.col("price") / F.col("median_price")).alias("ratio"))
 
 
+def unbeaten_listings(spark: SparkSession, data_dir: str, parts: int = 64) -> DataFrame:
+    """Listings that no other of the same model beats on price, mileage and year together.
+
+    A listing is beaten if a different offer comes before it by price, mileage
+    and later year and has no more miles.  This is first settled among
+    listings of one model and year, in ``parts`` parts so that a common model
+    is spread, then among those left; few remain for each model.
+    """
+    rows = read_table(spark, data_dir, "car_listings").select("rowkey", "model", "year", "price", "mileage")
+    rows = rows.where("price > 0 and mileage > 0 and price < float('inf') and mileage < double('inf')").where(F.col("year").rlike(r"^[0-9]{4}\z"))
+    offer = ["model", "year", "price", "mileage"]
+
+    def unbeaten(offers: DataFrame, *group) -> DataFrame:
+        before = Window.partitionBy("model", *group).orderBy("price", "mileage", F.desc("year")).rowsBetween(Window.unboundedPreceding, -1)
+        least = offers.withColumn("least", F.min("mileage").over(before))
+        return least.where("least is null or mileage < least").drop("least")
+
+    left = unbeaten(unbeaten(rows.select(*offer).distinct(), "year", F.pmod(F.hash("price", "mileage"), F.lit(parts))), "year")
+    # an offer competes in its own year and in all earlier ones that its model has
+    years = left.groupBy("model").agg(F.collect_set("year").alias("years"))
+    rivals = left.join(years, "model").withColumn("against", F.explode(F.filter("years", lambda y: y <= F.col("year")))).drop("years")
+    best = unbeaten(rivals, "against").where("against = year").select(*offer)
+    return rows.join(best, offer, "left_semi").select("rowkey", *offer)
+
+
 def depreciation_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of its price that each model keeps per year of age.
 
@@ -61,3 +86,11 @@ def standard_model_names(spark: SparkSession, data_dir: str) -> DataFrame:
     spaced = F.regexp_replace(F.lower("model"), r"\p{IsWhite_Space}+", " ")
     best = F.min(F.struct(-F.col("listings"), "model")).over(Window.partitionBy(F.trim(spaced)))
     return counts.select("model", best["model"].alias("standard"), "listings")
+
+UNBEATEN_LISTINGS_SQL = """
+WITH offers AS (
+  SELECT rowkey, model, year, price, mileage FROM car_listings
+  WHERE price > 0 AND mileage > 0 AND isfinite(price) AND isfinite(mileage) AND regexp_full_match(year, '[0-9]{4}'))
+SELECT * FROM offers o WHERE NOT EXISTS (
+  SELECT 1 FROM offers b WHERE b.model = o.model AND b.price <= o.price AND b.mileage <= o.mileage AND b.year >= o.year
+    AND (b.price < o.price OR b.mileage < o.mileage OR b.year > o.year))"""

@@ -7,6 +7,7 @@ from listingflow.plans import file_topic_queries as T
 from listingflow.plans import line_queries as L
 from listingflow.plans import listing_reports as R
 from listingflow.plans import message_queries as M
+from listingflow.plans import price_reports as P
 from listingflow.plans import stock_reports as S
 from listingflow.plans import stream_jobs as J
 
@@ -42,5 +43,6 @@ ORACLE_SQL = {
     "ingest_lag_per_file": T.INGEST_LAG_PER_FILE_SQL,
     "close_daily_intake": T.CLOSE_DAILY_INTAKE_SQL,
     "late_files": L.LATE_FILES_SQL,
+    "unbeaten_listings": P.UNBEATEN_LISTINGS_SQL,
     "latest_cell_versions": C.LATEST_CELL_VERSIONS_SQL,
 }

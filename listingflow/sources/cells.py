@@ -39,13 +39,14 @@ def _decode(field: str, value):
     return F.make_valid_utf8(value.cast("string"))
 
 
-def cells_to_rows(cells: DataFrame) -> DataFrame:
+def cells_to_rows(cells: DataFrame, with_versions: bool = False) -> DataFrame:
     """Typed ten-column rows from listing cells.
 
     Only family ``cf`` and the nine field qualifiers count (``milleage`` is
     ``mileage``); names are case-sensitive.  Per row key and field the cell
     with the latest version is current.  This is one aggregation grouped by
     row key, with one conditional ``max`` per field, instead of a pivot.
+    ``with_versions`` adds the version of each field's cell, as ``<field>_version``.
     """
     field = F.when(F.col("qualifier") == MILEAGE_ALIAS, F.lit("mileage")) \
         .otherwise(F.col("qualifier"))
@@ -56,8 +57,9 @@ def cells_to_rows(cells: DataFrame) -> DataFrame:
     latest = [F.max(F.when(F.col("field") == f, F.struct("version", "value"))).alias(f)
               for f in LISTING_FIELDS]
     rows = counted.groupBy("rowkey").agg(*latest)
+    versions = [F.col(f)["version"].alias(f"{f}_version") for f in LISTING_FIELDS if with_versions]
     return rows.select("rowkey", *[_decode(f, F.col(f)["value"]).alias(f)
-                                   for f in LISTING_FIELDS])
+                                   for f in LISTING_FIELDS], *versions)
 
 
 def rows_to_cells(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from listingflow.plans import (
     catalog_queries, cell_queries, file_topic_queries, line_queries, listing_reports, message_queries,
-    stock_reports, stream_jobs,
+    price_reports, stock_reports, stream_jobs,
 )
 from listingflow.plans.result_sql import ORACLE_SQL
 from helpers import duck_rows, rows
@@ -44,6 +44,7 @@ QUERIES = {
     "ingest_lag_per_file": file_topic_queries.ingest_lag_per_file,
     "close_daily_intake": file_topic_queries.close_daily_intake,
     "late_files": line_queries.late_files,
+    "unbeaten_listings": price_reports.unbeaten_listings,
     "latest_cell_versions": cell_queries.latest_cell_versions,
 }
 
