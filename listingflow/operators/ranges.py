@@ -31,10 +31,9 @@ def numbered(df: DataFrame, name: str, *order) -> DataFrame:
     placed = in_ranges(df, *order)
     sizes = sorted((r["_range"], r["count"]) for r in placed.groupBy("_range").count().collect())
     before = accumulate((n for _, n in sizes), initial=0)
-    starts = df.sparkSession.createDataFrame([(r, b) for (r, _), b in zip(sizes, before)], "_range int, _before long")
+    starts = F.create_map(*[F.lit(x) for (r, _), b in zip(sizes, before) for x in (r, b)])
     position = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
-    return (placed.join(F.broadcast(starts), "_range")
-            .select(*df.columns, (F.col("_before") + position).cast("int").alias(name)))
+    return placed.select(*df.columns, (F.element_at(starts, F.col("_range")) + position).cast("int").alias(name))
 
 
 def with_previous(df: DataFrame, key: str, order: list, carried: list) -> DataFrame:
