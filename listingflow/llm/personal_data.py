@@ -14,6 +14,7 @@ text is decoded once as a whole.
 """
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -268,16 +269,20 @@ def find_spans(tagger: Tagger, texts: list[str | None]) -> list[tuple[list[Span]
     return out
 
 
-def labelled_windows(texts: list[str], window: int = 64, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
+def labelled_windows(texts: list[str], window: int = 64, seed: int = 7, max_places: int = 8) -> tuple[np.ndarray, np.ndarray]:
     """Training windows around digits and at signs, tagged with the patterns' spans.
 
+    A text gives ``max_places`` windows at most, those whose characters have the
+    smallest hashes, wherever they stand.
+
     Half of the phone numbers lose their plus sign, so that the tagger learns
     their shape and not the sign.
     """
     rng, parts, tags = np.random.default_rng(seed), [], []
     for text in texts:
         spans = pattern_spans(text)
-        for a, b in stretches(text, 24)[:8]:
+        places = sorted(stretches(text, 24), key=lambda place: zlib.crc32(text[slice(*place)].encode()))
+        for a, b in sorted(places[:max_places]):
             start = max(0, a - int(rng.integers(0, 8)))
             part, tag = text[start:start + window], np.zeros(window, np.int64)
             for kind, s, e in spans:
@@ -295,18 +300,20 @@ def labelled_windows(texts: list[str], window: int = 64, seed: int = 7) -> tuple
     return Tagger.read(parts, window), np.array(tags).reshape(-1, window)
 
 
-def learn_tagger(docs: DataFrame, text_col: str = "text", max_texts: int = 1500, max_chars: int = 5000) -> Tagger:
+def learn_tagger(docs: DataFrame, text_col: str = "text", max_texts: int = 1500, max_chars: int = 5000,
+                  max_places: int = 8) -> Tagger:
     """Trains a tagger on a fixed sample of ``max_texts`` texts that hold a digit or at sign.
 
     The sample only fits the tagger: texts over ``max_chars`` characters don't
-    take part in it, and those with the smallest hash come first.
+    take part in it, those with the smallest hash come first, and each gives
+    ``max_places`` places at most, chosen by hash, too.
     """
     usable = (docs.where(F.col(text_col).rlike("[0-9@]") & (F.length(text_col) <= max_chars))
               .select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key")))
     chosen = usable.select("key").distinct().orderBy("key").limit(max_texts)  # at most max_texts numbers
     sample = usable.join(F.broadcast(chosen), "key", "left_semi").dropDuplicates(["key"]).orderBy("key").collect()
     tagger = Tagger.new()
-    chars, tags = labelled_windows([r["text"] for r in sample])
+    chars, tags = labelled_windows([r["text"] for r in sample], max_places=max_places)
     if len(chars):
         tagger.train(chars, tags)
     return tagger
