@@ -14,20 +14,24 @@ anew (in the tasks, word by word), and the tables they open become the words
 the parent restaurants seat in turn.  Word probabilities are averaged over
 the samples.
 
-Counts per word and pair of words live in tables, dealt over the cluster.  Only the spelling
-model is sent to all tasks; with 40 character classes and three characters of
-context it has a fixed size of 10 MB, whatever the corpus.
+The corpus is held as pieces of about a million tokens, in which each token is the number
+of a word.  A piece asks once for the counts of its pairs of words, as sorted
+hashes, and gets them back in the same order, so a pair takes about six bytes
+on its way.  The seating of a pair after that is drawn from the hash of the
+pair: all pieces that hold it find the same tables without asking again.
+
+Only the spelling model is sent to all tasks; with 40 character classes and
+three characters of context it has a fixed size of 10 MB, whatever the corpus.
 """
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from listingflow.session import materialize
@@ -36,8 +40,11 @@ from listingflow.session import materialize
 CLASSES, OTHER, END = 40, 38, 39
 
 
-def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float,
-         rng: np.random.Generator) -> np.ndarray:
+#: (places of the dishes, customers seated before, customers in the group, chance of a new table) -> new tables.
+Draw = Callable[[np.ndarray, int, np.ndarray, np.ndarray], np.ndarray]
+
+
+def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float, draw: Draw) -> np.ndarray:
     """Seats the customers of each dish anew and returns its number of tables.
 
     ``parent`` is the dish's probability in the parent restaurant and ``room``
@@ -53,12 +60,29 @@ def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np
     while len(active):
         group = np.minimum(max(1, seated // 50), customers[active] - seated)
         opened, w = out[active], weight[active] + discount * out[active] * parent[active]
-        out[active] += rng.binomial(group.astype(np.int64), w / (w + seated - discount * opened))
+        out[active] += draw(active, seated, group.astype(np.int64), w / (w + seated - discount * opened))
         seated += max(1, seated // 50)
         active = active[customers[active] > seated]
     return out
 
 
+def random_draw(rng: np.random.Generator) -> Draw:
+    return lambda at, seated, n, chance: rng.binomial(n, chance)
+
+
+def keyed_draw(keys: np.ndarray, sample: int) -> Draw:
+    """Draws that depend only on each dish's key and the sample, so that every task draws the same.
+
+    A group of several customers opens as many tables as expected, rounded up or down by chance.
+    """
+    def draw(at: np.ndarray, seated: int, n: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        x = keys[at] + np.uint64((seated * 0x9E3779B97F4A7C15 + sample * 0xD1B54A32D192ED03) % 2 ** 64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # the mixing steps of SplitMix64
+            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+        return np.floor(n * chance + ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53)
+    return draw
+
+
 @dataclass
 class Spelling:
     """Probabilities of the next character class after three others."""
@@ -141,7 +165,7 @@ class Spelling:
                 if n < 3:
                     pass_up(n)
                 parent = parents[n][keys[n] % len(parents[n])]
-                tables[n] = seat(customers[n], np.minimum(tables[n], customers[n]), parent, rooms[n][keys[n] // CLASSES], discount, rng)
+                tables[n] = seat(customers[n], np.minimum(tables[n], customers[n]), parent, rooms[n][keys[n] // CLASSES], discount, random_draw(rng))
         self.next = total / (sweeps - burn_in)
 
 
@@ -150,71 +174,123 @@ def tokens(text: str | None) -> list[bytes]:
     return (text.encode().lower().split() if text else []) + [b""]
 
 
-def word_counts(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
-    """(word, customers): training tokens per word; words of other documents have 0 customers."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send():
-            words = list(seen)
-            return pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), pa.array([seen[w] for w in words], pa.int64())], ["word", "n"])
-        seen: Counter = Counter()
-        for batch in batches:
-            for text, learn in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = tokens(text.as_py())
-                seen.update(words if learn else dict.fromkeys(words, 0))
-                if len(seen) > 1_000_000:
-                    yield send()
-                    seen.clear()
-        yield send()
+def _pack(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second ones and so on: equal bytes stand together and compress."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
 
-    rows = docs.select(F.col(text_col), F.coalesce(training, F.lit(False)).alias("learn"))
-    return rows.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("customers"))
 
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
-class _Keys(dict):
-    """Hashes of words, equal to Spark's ``xxhash64``, computed once for each word."""
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = key = xxhash.xxh64_intdigest(word, 42)
-        return key
+class _Numbers(dict):
+    """Numbers words in the order in which they are asked for."""
 
-    def of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
-        """For all tokens, the keys of the word before and of their own; a text's first word follows an end."""
-        if len(self) > 1_000_000:
-            self.clear()
-        own = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, sum(map(len, texts)))
-        return np.roll(own, 1), own  # each text closes with an end, also the last
+    def __missing__(self, word: bytes) -> int:
+        self[word] = n = len(self)
+        return n
 
 
-def _pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One key for two words in their order."""
-    return (context << np.uint64(1) | context >> np.uint64(63)) ^ word
+_PIECE = pa.schema([("piece", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())),
+                    ("words", pa.list_(pa.binary())), ("customers", pa.list_(pa.int64())), ("keys", pa.binary()), ("tokens", pa.binary())])
 
 
-def pair_counts(docs: DataFrame, training: Column, text_col: str) -> DataFrame:
-    """(pair_key, context, word_key, customers): how often training has a word after another."""
-    names = ["pair_key", "context", "word_key", "n"]
+def number_words(docs: DataFrame, training: Column, id_col: str, text_col: str, piece_tokens: int = 1_000_000) -> DataFrame:
+    """The corpus in pieces, one a row, which end with the text that reaches ``piece_tokens``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def send():
-            context, word = (np.concatenate(x) for x in zip(*waiting))
-            pairs, at, n = np.unique(_pair_key(context, word), return_index=True, return_counts=True)
-            for a in range(0, len(pairs), 100_000):
-                b = slice(a, a + 100_000)
-                columns = [pairs[b].view(np.int64), context[at[b]].view(np.int64), word[at[b]].view(np.int64), n[b]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
-            waiting.clear()
-        keys, waiting = _Keys(), []
+    Of each text: its id, number of tokens and whether training has it.  Of each
+    word in the piece: the word, its training tokens and its hash (``keys``,
+    packed).  ``tokens`` are packed numbers of words.  Write the result before
+    use, as pieces are numbered by task.
+    """
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def piece() -> pa.RecordBatch:
+            found, words = np.concatenate(tokens_of), list(numbers)
+            customers = np.bincount(found[np.repeat(learn, lengths)], minlength=len(words))
+            keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
+            row = [(TaskContext.get().partitionId() << 32) + sent, ids, lengths, learn, words, customers, _pack(keys), _pack(found)]
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _PIECE.types)], schema=_PIECE)
+
+        sent, size = 0, 0
+        numbers, ids, lengths, learn, tokens_of = _Numbers(), [], [], [], []
         for batch in batches:
-            if batch.num_rows:
-                waiting.append(keys.of([tokens(t) for t in batch.column(0).to_pylist()]))
-            if sum(len(w) for _, w in waiting) > 4_000_000:
-                yield from send()
-        if waiting:
-            yield from send()
+            for doc, text, learned in zip(*(batch.column(c) for c in range(3))):
+                words = tokens(text.as_py())
+                tokens_of.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+                ids.append(doc.as_py()), lengths.append(len(words)), learn.append(learned.as_py())
+                size += len(words)
+                if size >= piece_tokens:
+                    yield piece()
+                    sent, size = sent + 1, 0
+                    numbers, ids, lengths, learn, tokens_of = _Numbers(), [], [], [], []
+        if ids:
+            yield piece()
+
+    rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col), F.coalesce(training, F.lit(False)))
+    return rows.mapInArrow(number, "piece bigint, ids array<bigint>, lengths array<bigint>, learn array<boolean>, "
+                                   "words array<binary>, customers array<bigint>, keys binary, tokens binary")
 
-    rows = docs.where(F.coalesce(training, F.lit(False))).select(text_col)
-    counted = rows.mapInArrow(count, "pair_key bigint, context bigint, word_key bigint, n bigint")
-    return counted.groupBy("context", "word_key").agg(F.first("pair_key").alias("pair_key"), F.sum("n").alias("customers"))
+
+class _Piece:
+    """One row of the table of pieces, as arrays over its tokens."""
+
+    def __init__(self, row: dict):
+        self.keys, self.word = _unpack(row["keys"], np.uint64), _unpack(row["tokens"], np.int32)
+        self.before = np.roll(self.word, 1)  # each text closes with an end, also the last
+        self.learn = np.repeat(np.array(row["learn"], bool), row["lengths"])
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted keys of the pairs of words that occur, and each token's place among them."""
+        before = self.keys[self.before]
+        return np.unique((before << np.uint64(1) | before >> np.uint64(63)) ^ self.keys[self.word], return_inverse=True)
+
+
+def count_pairs(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """For each piece, how often training has each of its pairs of words, in parts by range of their keys.
+
+    ``once`` and ``twice`` add up to the numbers of pairs that occur once and twice.
+    """
+    total = pieces.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
+    parts = total // 1_000_000 + 8
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            piece = _Piece(row)
+            pairs, at = piece.pairs()
+            n = np.bincount(at[piece.learn], minlength=len(pairs)).astype(np.int32)
+            part = ((pairs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+            starts = np.flatnonzero(np.diff(part, prepend=-1))
+            cuts = list(zip(starts, [*starts[1:], len(pairs)]))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(part[starts]), pa.array([row["piece"]] * len(cuts), pa.int64()),
+                pa.array([_pack(np.diff(pairs[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
+                pa.array([_pack(n[a:b]) for a, b in cuts], pa.binary())], ["part", "piece", "steps", "n"])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked["steps"].to_pylist()]
+        pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
+        n = np.bincount(at, np.concatenate([_unpack(x, np.int32) for x in asked["n"].to_pylist()]), len(pairs)).astype(np.int64)
+        found = np.split(n[at], np.cumsum([len(k) for k in keys])[:-1])
+        once, twice = ([int((n == times).sum())] + [0] * (len(keys) - 1) for times in (1, 2))
+        return pa.table({"piece": asked["piece"], "part": asked["part"], "found": pa.array(map(_pack, found), pa.binary()),
+                         "once": pa.array(once, pa.int64()), "twice": pa.array(twice, pa.int64())})
+
+    asked = pieces.select("piece", "lengths", "learn", "keys", "tokens").mapInArrow(ask, "part bigint, piece bigint, steps binary, n binary")
+    return materialize(spark, asked.groupBy("part").applyInArrow(answer, "piece bigint, part bigint, found binary, once bigint, twice bigint"), "pair_counts")
+
+
+def with_pair_counts(spark: SparkSession, pieces: DataFrame, counts: DataFrame) -> DataFrame:
+    """``pieces`` without words, but with ``after``: for each token, how often training has it after the word before."""
+    columns = ["piece", "ids", "lengths", "learn", "keys", "tokens"]
+
+    def place(piece: pa.Table, parts: pa.Table) -> pa.Table:
+        found = np.concatenate([_unpack(x, np.int64) for x in parts.sort_by("part")["found"].to_pylist()])
+        after = found[_Piece(piece.to_pylist()[0]).pairs()[1]]
+        return piece.append_column("after", pa.array([_pack(after)], pa.binary()))
+
+    left, right = pieces.select(*columns).groupBy("piece"), counts.select("piece", "part", "found").groupBy("piece")
+    return materialize(spark, left.cogroup(right).applyInArrow(
+        place, "piece bigint, ids array<bigint>, lengths array<bigint>, learn array<boolean>, keys binary, tokens binary, after binary"), "counted")
 
 
 def _sampled(spark: SparkSession, words: DataFrame, spelling: Spelling, state: dict, seed: int) -> DataFrame:
@@ -234,7 +310,7 @@ def _sampled(spark: SparkSession, words: DataFrame, spelling: Spelling, state: d
             chance = np.logaddexp(seated, np.log(room) + spelled) - np.log(state["strength"] + state["tokens"])
             if state["counts"]:
                 f["log_chance"] = np.logaddexp(f["log_chance"].to_numpy(), chance)
-            f["tables"] = seat(customers, tables, np.exp(spelled), np.full(len(f), room), state["discount"], rng)
+            f["tables"] = seat(customers, tables, np.exp(spelled), np.full(len(f), room), state["discount"], random_draw(rng))
             yield f
 
     out = materialize(spark, words.mapInPandas(sample, words.schema), "seating")
@@ -303,140 +379,106 @@ def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_i
     return words.select(*counts.columns, score.alias("score")), state["tokens"], row["types"]
 
 
-def learn_pairs(spark: SparkSession, counts: DataFrame, pairs: DataFrame, samples: int = 1, strength: float = 1.0,
-                spell_unknown: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Log10 probabilities of words after others, in parts that add up.
+def _pair_tables(piece: _Piece, after: np.ndarray, score: np.ndarray, room: np.ndarray, discount: float, samples: int) -> list[np.ndarray]:
+    """For each sample, the tables of each token's pair; ``score`` and ``room`` are those of the piece's words."""
+    pairs, at = piece.pairs()
+    first = np.zeros(len(pairs), np.int64)
+    first[at] = np.arange(len(at))
+    customers = after[first]
+    parent, rooms = 10 ** score[piece.word[first]], room[piece.before[first]]
+    return [seat(customers, np.minimum(customers, 1), parent, rooms, discount, keyed_draw(pairs, s))[at] for s in range(samples)]
 
-    ``counts`` are training tokens per word, ``pairs`` those per previous word.
-    The first result has each word's customers, its score without context, and
-    ``left``, the share that its own restaurant leaves to the parent.  A word's
-    score after another is the other's ``left`` plus the word's score, plus the
-    gain that the second result has for each known pair.
 
-    The seating after previous words starts with a table for each pair and is
-    drawn anew ``samples`` times, given the probabilities without context.
-    """
-    once, twice = pairs.agg(F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
-    discount = min(0.9, max(0.1, (once + 1) / (once + 2 * twice + 2)))
-    keyed = counts.select("word", F.xxhash64("word").alias("key"), F.col("customers").alias("seen"))
-    pairs = pairs.withColumn("tables", F.lit(1.0))
-
-    def seat_pairs(seed: int):
-        def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for f in frames:
-                if len(f):
-                    rng = np.random.default_rng([seed, int(f["pair_key"].iloc[0]) % 2 ** 63])
-                    f["tables"] = seat(f["customers"].to_numpy(), f["tables"].to_numpy(), 10 ** f["score"].to_numpy(), f["room"].to_numpy(), discount, rng)
-                    yield f[["context", "word_key", "pair_key", "customers", "tables"]]
-        return sample
-
-    for s in range(samples + 1):
-        opened = pairs.groupBy(F.col("word_key").alias("key")).agg(F.sum("tables").cast("bigint").alias("customers"))
-        room = pairs.groupBy(F.col("context").alias("key")).agg((strength + discount * F.sum("tables")).alias("room"))
-        invited = keyed.join(opened, "key", "left").join(room, "key", "left").fillna({"customers": 0, "room": strength})
-        words = learn_words(spark, materialize(spark, invited, "invited"), strength=strength, spell_unknown=spell_unknown)[0]
-        chosen = pairs.where("customers > 1") if s < samples else pairs  # a single customer has one table
-        known = (chosen.join(words.select(F.col("key").alias("word_key"), "score"), "word_key")
-                 .join(words.select(F.col("key").alias("context"), "room"), "context"))
-        if s < samples:
-            seated = known.mapInPandas(seat_pairs(s), pairs.select("context", "word_key", "pair_key", "customers", "tables").schema)
-            pairs = materialize(spark, pairs.where("customers = 1").unionByName(seated), "pair_seating")
-    gain = F.log10(1 + (F.col("customers") - discount * F.col("tables")) / (F.col("room") * F.pow(F.lit(10.0), "score")))
-    left = F.log10(F.col("room") / (strength + F.col("seen")))
-    return (words.select("word", F.col("seen").alias("customers"), "score", left.alias("left")),
-            known.select("pair_key", gain.alias("gain")))
-
-
-def _commonest(values: DataFrame, limit: int) -> list[list]:
-    """Words, customers, scores and base scores of the most frequent words, at most ``limit``.
-
-    Words with the same number of customers are in together or not at all.
-    """
-    least, taken = None, 0
-    for customers, n in values.where("customers > 0").groupBy("customers").count().orderBy(F.desc("customers")).collect():
-        taken += n
-        if taken > limit:
-            break
-        least = customers
-    found = values.where(F.col("customers") >= least if least else F.lit(False)).toPandas()
-    return [found[c].tolist() for c in ("word", "customers", "score", "base")]
+def _of_words(found: pa.Table, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
+    """Columns of ``found``, which has a row for each word, in the order of ``keys``."""
+    order = np.empty(len(keys), np.int64)
+    order[np.argsort(keys.view(np.int64))] = np.argsort(found["key"].to_numpy())
+    return [found[c].to_numpy()[order] for c in columns]
+
+
+def _ask_words(pieces: DataFrame, words: DataFrame):
+    """The rows of ``words`` (by key) that each piece needs, grouped by piece."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece, packed in ((p, k) for b in batches for p, k in zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
+            keys = _unpack(packed, np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), piece)), pa.array(keys)], ["piece", "key"])
+
+    return pieces.select("piece", "keys").mapInArrow(ask, "piece bigint, key bigint").join(words, "key").groupBy("piece")
 
 
-_PARTS = pa.schema([("row", pa.int64()), ("word_key", pa.int64()), ("times", pa.int64()), ("id", pa.int64()), ("n_tokens", pa.int64()),
-                    ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())])
+def _table_sums(piece: _Piece, after: np.ndarray, tables: list[np.ndarray]) -> list[np.ndarray]:
+    """Tables at which each word is served (first sample), and those in its own restaurant (all samples).
+
+    Each of a pair's training tokens brings its part, so that all pieces together count every table once.
+    """
+    share = [t[piece.learn] / after[piece.learn] for t in tables]
+    of = [(piece.word, share[0]), *((piece.before, s) for s in share)]
+    return [np.bincount(word[piece.learn], s, len(piece.keys)).astype(np.float64) for word, s in of]
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                common_words: int = 200_000, spell_unknown: bool = False) -> DataFrame:
+                samples: int = 2, strength: float = 1.0, spell_unknown: bool = False, piece_tokens: int = 1_000_000) -> DataFrame:
     """Log10 probabilities of all texts, learned from the rows where ``training`` holds.
 
     Returns, for each row, id_col (an integer), n_tokens (words and one end),
     n_known (tokens seen in training), train_tokens, base_score (a unigram
     model with one added to each count) and score (this model's, which looks at
-    the word before).  Null texts count as empty, a null ``training`` as false.  Both models see words that
+    the word before).  Null texts count as empty, a null ``training`` as false;
+    an empty table gives an empty result.  Both models see words that
     training doesn't have as one class; with ``spell_unknown``, score takes the
     probability of their spelling instead.  Other columns are not used.
 
-    Probabilities of the ``common_words`` most frequent words are sent to all
-    tasks; other words and all pairs of words meet theirs in a join.
+    The seating after previous words starts with a table for each pair, and is
+    drawn ``samples`` times given the probabilities without context; texts get
+    the average of the probabilities under these seatings.
     """
-    counts = materialize(spark, word_counts(docs, training, text_col), "words")
-    n, types = counts.agg(F.coalesce(F.sum("customers"), F.lit(0)), F.count_if(F.col("customers") > 0)).first()
-    pairs = materialize(spark, pair_counts(docs, training, text_col), "pairs")
-    words, gains = learn_pairs(spark, counts, pairs, spell_unknown=spell_unknown)
-    # each token is once a word and once the one before, as an end stands before the first
-    values = words.select("word", "customers", (F.col("score") + F.col("left")).alias("score"),
-                          F.log10((F.col("customers") + 1) / F.lit(float(n + types + 1))).alias("base"))
-    table = spark.sparkContext.broadcast(_commonest(values, common_words))
-    tables: list[dict] = []
-
-    def asked(*columns: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([*columns, *(pa.nulls(len(columns[0]), t) for t in _PARTS.types[3:])], schema=_PARTS)
-
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not tables:
-            tables.append({w: v for w, *v in zip(*table.value)})
-        known, hashes = tables[0].get, _Keys()
-        for batch in batches:
-            whole, rows, missed, times = [], [], [], []
-            row_ids, texts = batch.column(0).to_pylist(), [tokens(t) for t in batch.column(2).to_pylist()]
-            for row, doc, found in zip(row_ids, batch.column(1).to_pylist(), texts):
-                n_known, base, score = 0, 0.0, 0.0
-                for word, n in Counter(found).items():
-                    if v := known(word):
-                        n_known += n if v[0] else 0
-                        score += n * v[1]
-                        base += n * v[2]
-                    else:
-                        rows.append(row)
-                        missed.append(hashes[word])
-                        times.append(n)
-                whole.append((row, row, None, doc, len(found), n_known, base, score))
-            if whole:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*whole), _PARTS.types)], schema=_PARTS)
-            if rows:
-                keys = pa.array(np.array(missed, np.uint64).view(np.int64))
-                yield asked(pa.array(rows, pa.int64()), keys, pa.array(times, pa.int64()))
-            if texts:
-                found = np.repeat(np.array(row_ids, np.int64), [len(t) for t in texts])
-                pairs = _pair_key(*hashes.of(texts)).view(np.int64)
-                for a in range(0, len(pairs), 100_000):
-                    b = slice(a, a + 100_000)
-                    yield asked(pa.array(found[b]), pa.array(pairs[b]), pa.array(np.ones(len(pairs[b]), np.int64)))
-
-    # a row per document, keyed by itself so that these rows spread evenly, and one per word or pair to be joined
-    parts = docs.select(F.xxhash64(id_col, text_col), F.col(id_col).cast("bigint"), text_col).mapInArrow(
-        look_up, "row bigint, word_key bigint, times bigint, id bigint, n_tokens bigint, n_known bigint, base double, score double")
-    rare = values.select(F.xxhash64("word").alias("word_key"), "customers", F.col("score").alias("word_score"), F.col("base").alias("word_base")).unionByName(
-        gains.select(F.col("pair_key").alias("word_key"), F.lit(0).cast("bigint").alias("customers"), F.col("gain").alias("word_score"), F.lit(0.0).alias("word_base")))
-    here = F.col("times").isNull()
-    scored = parts.join(rare, "word_key", "left").groupBy("row").agg(
-        F.max("id").alias(id_col), F.count_if(here).alias("copies"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.when(here, F.col("n_known")).when(F.col("customers") > 0, F.col("times")).otherwise(0)).alias("n_known"),
-        F.sum(F.when(here, F.col("base")).otherwise(F.col("times") * F.col("word_base"))).alias("base_score"),
-        F.sum(F.when(here, F.col("score")).otherwise(F.col("times") * F.col("word_score"))).alias("score"))
-    # equal rows were summed together; each gets its part back
-    return scored.select(
-        id_col, *[(F.col(c) / F.col("copies")).cast("bigint").alias(c) for c in ("n_tokens", "n_known")],
-        F.lit(n).cast("bigint").alias("train_tokens"), *[(F.col(c) / F.col("copies")).alias(c) for c in ("base_score", "score")],
-        F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")).drop("_copy")
+    pieces = materialize(spark, number_words(docs, training, id_col, text_col, piece_tokens), "pieces")
+    counts = pieces.select(F.inline(F.arrays_zip("words", "customers"))).groupBy(F.xxhash64("words").alias("key"))
+    counts = materialize(spark, counts.agg(F.min("words").alias("word"), F.sum("customers").alias("seen")), "words")
+    n, types = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
+    answers = count_pairs(spark, pieces)
+    once, twice = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice"))).first()
+    discount = min(0.9, max(0.1, (once + 1) / (once + 2 * twice + 2)))
+    pieces = with_pair_counts(spark, pieces, answers)
+    rooms = [f"room{s}" for s in range(samples)]
+
+    def sums(row: dict, tables: Callable[[_Piece, np.ndarray], list[np.ndarray]], names: list[str]) -> pa.Table:
+        piece, after = _Piece(row), _unpack(row["after"], np.int64)
+        return pa.table([pa.array(piece.keys.view(np.int64)), *map(pa.array, _table_sums(piece, after, tables(piece, after)))], ["key", "served", *names])
+
+    def first_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for batch in batches for r in batch.to_pylist()):
+            yield from sums(row, lambda piece, after: [np.ones(len(after))], ["room"]).to_batches()
+
+    def new_tables(row: pa.Table, words: pa.Table) -> pa.Table:
+        def tables(piece: _Piece, after: np.ndarray) -> list[np.ndarray]:
+            return _pair_tables(piece, after, *_of_words(words, piece.keys, "score", "room"), discount, samples)
+        return sums(row.to_pylist()[0], tables, rooms)
+
+    def learned(served: DataFrame, names: list[str]) -> DataFrame:
+        """Words with their scores without context, and the room that their restaurants leave to the parent."""
+        whole = served.groupBy("key").agg(F.round(F.sum("served")).cast("bigint").alias("customers"),
+                                          *((strength + discount * F.sum(c)).alias(c) for c in names))
+        return learn_words(spark, materialize(spark, counts.join(whole, "key"), "served"), strength=strength, spell_unknown=spell_unknown)[0]
+
+    def score(row: pa.Table, words: pa.Table) -> pa.Table:
+        found = row.to_pylist()[0]
+        piece, after = _Piece(found), _unpack(found["after"], np.int64)
+        seen, old_score, old_room, new_score, *new_rooms = _of_words(words, piece.keys, "seen", "score", "room", "new_score", *rooms)
+        parent, chance = 10 ** new_score[piece.word], np.zeros(len(after))
+        for tables, room in zip(_pair_tables(piece, after, old_score, old_room, discount, samples), new_rooms):
+            chance += np.where(after > 0, after - discount * tables, 0) + room[piece.before] * parent
+        chance /= samples * (strength + seen[piece.before])
+        starts = np.cumsum([0, *found["lengths"][:-1]])
+        by_text = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64)[piece.word], np.log10((seen + 1) / (n + types + 1))[piece.word], np.log10(chance))]
+        return pa.table([pa.array(found["ids"], pa.int64()), pa.array(found["lengths"], pa.int64()), *map(pa.array, by_text)],
+                        ["id", "n_tokens", "n_known", "base_score", "score"])
+
+    words = learned(pieces.select("lengths", "learn", "keys", "tokens", "after").mapInArrow(first_tables, "key bigint, served double, room double"), ["room"])
+    words = materialize(spark, words.select("key", "seen", "score", "room"), "first_scores")
+    by_piece = pieces.groupBy("piece")
+    seated = by_piece.cogroup(_ask_words(pieces, words.select("key", "score", "room"))).applyInArrow(
+        new_tables, ", ".join(["key bigint, served double", *(f"{c} double" for c in rooms)]))
+    words = words.join(learned(seated, rooms).select("key", F.col("score").alias("new_score"), *rooms), "key")
+    scored = by_piece.cogroup(_ask_words(pieces, words)).applyInArrow(score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,7 +176,7 @@ def test_language_filters(spark):
 
 
 def test_language_model_counts_and_held_out_text(spark, docs):
-    scored = {r.doc_id: r for r in pitman_yor.score_texts(spark, docs.union(docs.where("doc_id = 2")), F.col("doc_id") % 5 != 2, common_words=20).collect()}
+    scored = {r.doc_id: r for r in pitman_yor.score_texts(spark, docs.union(docs.where("doc_id = 2")), F.col("doc_id") % 5 != 2, piece_tokens=500).collect()}
     counts = Counter(w for i, t, _ in corpus() for w in [*words_of((t or "").lower()), ""] for _ in range(0 if i % 5 == 2 else 1))
     for i, text, _ in corpus()[:60]:
         words = [*words_of(text), ""]
@@ -195,15 +196,23 @@ def test_language_model_looks_at_the_word_before(spark):
     assert scores[82][0] > scores[83][0]  # unseen words by their spelling
 
 
-def test_chances_after_each_word_sum_to_one(spark):
-    docs = spark.createDataFrame([(t,) for t in ["a b a c", "a b b", "c a b", "b", "a b a b", "new"]], "text string")
-    training = F.col("text") != "new"
-    counts, pairs = (f(docs, training, "text").cache() for f in (pitman_yor.word_counts, pitman_yor.pair_counts))
-    words, gains = pitman_yor.learn_pairs(spark, counts, pairs)
-    found, gain = words.withColumn("key", F.xxhash64("word")).collect(), {r.pair_key: r.gain for r in gains.collect()}
-    after = {(r.context, r.word_key): gain[r.pair_key] for r in pairs.collect()}
-    for u in found:
-        assert abs(sum(10 ** (u.left + w.score + after.get((u.key, w.key), 0)) for w in found) - 1) < 1e-6
+def test_chances_of_all_texts_sum_to_one(spark):
+    """The chances of texts of up to two words give those of all longer ones, as the model looks one word back."""
+    words = ["a", "b", "c", "new"]  # training has no "new", which stands for all unseen words
+    asked = ["", *words, *(f"{u} {v}" for u in words for v in words)]
+    texts = ["a b a c", "a b b", "c a b", "b", "a b a b", "a b " * 40, "c c c a"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(asked + texts)], "doc_id long, text string").repartition(3)
+    found = rows_of(pitman_yor.score_texts(spark, docs, F.col("doc_id") >= len(asked), piece_tokens=30), "score")
+    none, *rest = (10 ** found[i][0] for i in range(len(asked)))
+    one, two = np.array(rest[:4]), np.array(rest[4:]).reshape(4, 4)
+    longer = np.linalg.solve(np.eye(4) - two / one, one)  # sum of the chances of all texts of one or more words
+    assert abs(none + longer.sum() - 1) < 1e-6
+
+
+def test_language_model_without_rows_or_training(spark, docs, empty):
+    assert pitman_yor.score_texts(spark, empty, F.lit(True)).count() == 0
+    unlearned = pitman_yor.score_texts(spark, docs.where("doc_id < 3 or text is null"), F.lit(None).cast("boolean"), spell_unknown=True).collect()
+    assert len(unlearned) == 4 and all(r.n_known == 0 and r.train_tokens == 0 and -1e9 < r.score < 0 for r in unlearned)
 
 
 #: Invented personal data.
