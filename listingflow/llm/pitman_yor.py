@@ -34,7 +34,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from listingflow.session import materialize
+from listingflow.session import materialize, new_run_dir, remove_folder
 
 #: Character classes: the 38 commonest bytes, one for all others, and the end of a word.
 CLASSES, OTHER, END = 40, 38, 39
@@ -44,24 +44,25 @@ CLASSES, OTHER, END = 40, 38, 39
 Draw = Callable[[np.ndarray, int, np.ndarray, np.ndarray], np.ndarray]
 
 
-def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float, draw: Draw) -> np.ndarray:
+def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float, draw: Draw,
+         alone: int = 50) -> np.ndarray:
     """Seats the customers of each dish anew and returns its number of tables.
 
     ``parent`` is the dish's probability in the parent restaurant and ``room``
     the strength plus discounted tables of its restaurant, ``tables`` the
     dish's present ones, which leave first.  A customer opens a table with
     weight (room x parent) against the customers already seated less the
-    discount per table.  Beyond 50 customers they come in groups of 2 %, within
-    which the weights stay fixed.
+    discount per table.  The first ``alone`` customers come one by one, later ones
+    in groups of one in ``alone`` of those seated, within which the weights stay fixed.
     """
     weight = np.maximum(room - discount * tables, discount) * parent
     out = np.minimum(customers, 1).astype(np.float64)
     active, seated = np.flatnonzero(customers > 1), 1
     while len(active):
-        group = np.minimum(max(1, seated // 50), customers[active] - seated)
+        group = np.minimum(max(1, seated // alone), customers[active] - seated)
         opened, w = out[active], weight[active] + discount * out[active] * parent[active]
         out[active] += draw(active, seated, group.astype(np.int64), w / (w + seated - discount * opened))
-        seated += max(1, seated // 50)
+        seated += max(1, seated // alone)
         active = active[customers[active] > seated]
     return out
 
@@ -183,6 +184,28 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
 
 
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences, which have fewer bytes."""
+    return np.diff(keys, prepend=np.uint64(0))
+
+
+def _keys(steps: bytes) -> np.ndarray:
+    return np.cumsum(_unpack(steps, np.uint64), dtype=np.uint64)
+
+
+def _cuts(keys: np.ndarray, parts: int) -> tuple[np.ndarray, list[slice]]:
+    """Which of ``parts`` ranges sorted keys fall in, and where."""
+    part = ((keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    return part[starts], [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are asked for."""
 
@@ -192,23 +215,29 @@ class _Numbers(dict):
 
 
 _PIECE = pa.schema([("piece", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())),
-                    ("words", pa.list_(pa.binary())), ("customers", pa.list_(pa.int64())), ("keys", pa.binary()), ("tokens", pa.binary())])
+                    ("words", pa.binary()), ("customers", pa.binary()), ("keys", pa.binary()), ("tokens", pa.binary())])
 
 
 def number_words(docs: DataFrame, training: Column, id_col: str, text_col: str, piece_tokens: int = 1_000_000) -> DataFrame:
     """The corpus in pieces, one a row, which end with the text that reaches ``piece_tokens``.
 
-    Of each text: its id, number of tokens and whether training has it.  Of each
-    word in the piece: the word, its training tokens and its hash (``keys``,
-    packed).  ``tokens`` are packed numbers of words.  Write the result before
-    use, as pieces are numbered by task.
+    Of each text: its id, number of tokens and whether training has it.  Of all
+    words in the piece, packed and in order of their hashes: the words (one a
+    line), their training tokens and their hashes (``keys``).  ``tokens`` are
+    packed numbers of words.  Write the result before use, as pieces are
+    numbered by task.
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def piece() -> pa.RecordBatch:
-            found, words = np.concatenate(tokens_of), list(numbers)
-            customers = np.bincount(found[np.repeat(learn, lengths)], minlength=len(words))
+            words = list(numbers)
             keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
-            row = [(TaskContext.get().partitionId() << 32) + sent, ids, lengths, learn, words, customers, _pack(keys), _pack(found)]
+            order = np.argsort(keys, kind="stable")
+            place = np.empty(len(words), np.int32)
+            place[order] = np.arange(len(words))
+            found = place[np.concatenate(tokens_of)]
+            customers = np.bincount(found[np.repeat(learn, lengths)], minlength=len(words)).astype(np.int64)
+            row = [(TaskContext.get().partitionId() << 32) + sent, ids, lengths, learn, b"\n".join(words[i] for i in order),
+                   _pack(customers), _pack(_steps(keys[order])), _pack(found)]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _PIECE.types)], schema=_PIECE)
 
         sent, size = 0, 0
@@ -228,14 +257,14 @@ def number_words(docs: DataFrame, training: Column, id_col: str, text_col: str,
 
     rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col), F.coalesce(training, F.lit(False)))
     return rows.mapInArrow(number, "piece bigint, ids array<bigint>, lengths array<bigint>, learn array<boolean>, "
-                                   "words array<binary>, customers array<bigint>, keys binary, tokens binary")
+                                   "words binary, customers binary, keys binary, tokens binary")
 
 
 class _Piece:
     """One row of the table of pieces, as arrays over its tokens."""
 
     def __init__(self, row: dict):
-        self.keys, self.word = _unpack(row["keys"], np.uint64), _unpack(row["tokens"], np.int32)
+        self.keys, self.word = _keys(row["keys"]), _unpack(row["tokens"], np.int32)
         self.before = np.roll(self.word, 1)  # each text closes with an end, also the last
         self.learn = np.repeat(np.array(row["learn"], bool), row["lengths"])
 
@@ -245,32 +274,52 @@ class _Piece:
         return np.unique((before << np.uint64(1) | before >> np.uint64(63)) ^ self.keys[self.word], return_inverse=True)
 
 
-def count_pairs(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+def count_words(pieces: DataFrame, parts: int) -> DataFrame:
+    """(word, key, part, seen): training tokens per word; words of other texts have 0.  ``part`` is the range of the key."""
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words, n = row["words"].split(b"\n"), _unpack(row["customers"], np.int64)
+            part, cuts = _cuts(_keys(row["keys"]), parts)
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([b"\n".join(words[c]) for c in cuts], pa.binary()),
+                                              pa.array([_pack(n[c]) for c in cuts], pa.binary())], ["part", "words", "n"])
+
+    def add(sent: pa.Table) -> pa.Table:
+        words = pa.concat_arrays([pa.array(w.split(b"\n"), pa.binary()) for w in sent["words"].to_pylist()])
+        n = np.concatenate([_unpack(x, np.int64) for x in sent["n"].to_pylist()])
+        found = pa.table({"word": words, "n": n}).group_by("word").aggregate([("n", "sum")])
+        keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in found["word"].to_pylist()), np.uint64, len(found))
+        return pa.table({"word": found["word"], "key": keys.view(np.int64), "part": np.full(len(found), sent["part"][0].as_py()), "seen": found["n_sum"]})
+
+    sent = pieces.select("words", "customers", "keys").mapInArrow(send, "part bigint, words binary, n binary")
+    return sent.groupBy("part").applyInArrow(add, "word binary, key bigint, part bigint, seen bigint")
+
+
+def count_pairs(spark: SparkSession, pieces: DataFrame, parts: int) -> DataFrame:
     """For each piece, how often training has each of its pairs of words, in parts by range of their keys.
 
+    The answers are twice the counts.  One of the pieces that hold a pair in
+    training gets one more: sums over all pieces take the pair there.
     ``once`` and ``twice`` add up to the numbers of pairs that occur once and twice.
     """
-    total = pieces.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0
-    parts = total // 1_000_000 + 8
-
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in _rows(batches):
             piece = _Piece(row)
             pairs, at = piece.pairs()
             n = np.bincount(at[piece.learn], minlength=len(pairs)).astype(np.int32)
-            part = ((pairs >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-            starts = np.flatnonzero(np.diff(part, prepend=-1))
-            cuts = list(zip(starts, [*starts[1:], len(pairs)]))
+            part, cuts = _cuts(pairs, parts)
             yield pa.RecordBatch.from_arrays([
-                pa.array(part[starts]), pa.array([row["piece"]] * len(cuts), pa.int64()),
-                pa.array([_pack(np.diff(pairs[a:b], prepend=np.uint64(0))) for a, b in cuts], pa.binary()),
-                pa.array([_pack(n[a:b]) for a, b in cuts], pa.binary())], ["part", "piece", "steps", "n"])
+                pa.array(part), pa.array([row["piece"]] * len(cuts), pa.int64()), pa.array([_pack(_steps(pairs[c])) for c in cuts], pa.binary()),
+                pa.array([_pack(n[c]) for c in cuts], pa.binary())], ["part", "piece", "steps", "n"])
 
     def answer(asked: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in asked["steps"].to_pylist()]
+        keys = [_keys(k) for k in asked["steps"].to_pylist()]
         pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
-        n = np.bincount(at, np.concatenate([_unpack(x, np.int32) for x in asked["n"].to_pylist()]), len(pairs)).astype(np.int64)
-        found = np.split(n[at], np.cumsum([len(k) for k in keys])[:-1])
+        own = np.concatenate([_unpack(x, np.int32) for x in asked["n"].to_pylist()])
+        n, answers, owner = np.bincount(at, own, len(pairs)).astype(np.int64), np.flatnonzero(own), np.zeros(len(pairs), np.int64)
+        owner[at[answers]] = answers
+        found = 2 * n[at]
+        found[owner[n > 0]] += 1
+        found = np.split(found, np.cumsum([len(k) for k in keys])[:-1])
         once, twice = ([int((n == times).sum())] + [0] * (len(keys) - 1) for times in (1, 2))
         return pa.table({"piece": asked["piece"], "part": asked["part"], "found": pa.array(map(_pack, found), pa.binary()),
                          "once": pa.array(once, pa.int64()), "twice": pa.array(twice, pa.int64())})
@@ -280,17 +329,40 @@ def count_pairs(spark: SparkSession, pieces: DataFrame) -> DataFrame:
 
 
 def with_pair_counts(spark: SparkSession, pieces: DataFrame, counts: DataFrame) -> DataFrame:
-    """``pieces`` without words, but with ``after``: for each token, how often training has it after the word before."""
+    """``pieces`` without words, but with ``after``: for each token, twice as often as training has it after the word before.
+
+    The number is one more, and so odd, at one token for each pair of words in training.
+    """
     columns = ["piece", "ids", "lengths", "learn", "keys", "tokens"]
 
     def place(piece: pa.Table, parts: pa.Table) -> pa.Table:
         found = np.concatenate([_unpack(x, np.int64) for x in parts.sort_by("part")["found"].to_pylist()])
-        after = found[_Piece(piece.to_pylist()[0]).pairs()[1]]
+        at = _Piece(piece.to_pylist()[0]).pairs()[1]
+        first = np.zeros(len(found), np.int64)
+        first[at] = np.arange(len(at))
+        after = (found & -2)[at]
+        after[first[found & 1 == 1]] += 1
         return piece.append_column("after", pa.array([_pack(after)], pa.binary()))
 
     left, right = pieces.select(*columns).groupBy("piece"), counts.select("piece", "part", "found").groupBy("piece")
-    return materialize(spark, left.cogroup(right).applyInArrow(
-        place, "piece bigint, ids array<bigint>, lengths array<bigint>, learn array<boolean>, keys binary, tokens binary, after binary"), "counted")
+    return _write_pieces(spark, left.cogroup(right).applyInArrow(
+        place, "piece bigint, ids array<bigint>, lengths array<bigint>, learn array<boolean>, keys binary, tokens binary, after binary"))
+
+
+def _write_pieces(spark: SparkSession, pieces: DataFrame) -> DataFrame:
+    """Writes pieces in buckets, so that they stay where they are when their answers are brought to them."""
+    path, buckets = new_run_dir(spark, "pieces"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "pieces_" + path.rsplit("-", 1)[1]
+    pieces.write.bucketBy(buckets, "piece").option("path", path).saveAsTable(name)
+    written = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay
+    return written
+
+
+def _remove(spark: SparkSession, *tables: DataFrame) -> None:
+    """Removes written tables of this run that nothing reads any more."""
+    for folder in {file.rsplit("/", 1)[0] for table in tables for file in table.inputFiles()}:
+        remove_folder(spark, folder)
 
 
 def _sampled(spark: SparkSession, words: DataFrame, spelling: Spelling, state: dict, seed: int) -> DataFrame:
@@ -370,7 +442,9 @@ def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_i
         if row["types"]:
             spelling.learn(*_cells(spark, words, spelling), np.random.default_rng(s))
         state["counts"] = s >= burn_in
-        words = _sampled(spark, words, spelling, state, s)
+        before, words = words, _sampled(spark, words, spelling, state, s)
+        if s:
+            _remove(spark, before)
         state["tables"] = words.agg(F.sum("tables")).first()[0] or 0
     score = (F.col("log_chance") - float(np.log(samples - burn_in))) / float(np.log(10))
     if not spell_unknown:
@@ -379,41 +453,48 @@ def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_i
     return words.select(*counts.columns, score.alias("score")), state["tokens"], row["types"]
 
 
-def _pair_tables(piece: _Piece, after: np.ndarray, score: np.ndarray, room: np.ndarray, discount: float, samples: int) -> list[np.ndarray]:
-    """For each sample, the tables of each token's pair; ``score`` and ``room`` are those of the piece's words."""
+def _pair_tables(piece: _Piece, after: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float, samples: int) -> list[np.ndarray]:
+    """For each sample, the tables of each token's pair; ``parent`` and ``room`` are those of the piece's words."""
     pairs, at = piece.pairs()
     first = np.zeros(len(pairs), np.int64)
     first[at] = np.arange(len(at))
-    customers = after[first]
-    parent, rooms = 10 ** score[piece.word[first]], room[piece.before[first]]
-    return [seat(customers, np.minimum(customers, 1), parent, rooms, discount, keyed_draw(pairs, s))[at] for s in range(samples)]
+    customers = after[first] >> 1
+    chance, rooms = parent[piece.word[first]], room[piece.before[first]]
+    return [seat(customers, np.minimum(customers, 1), chance, rooms, discount, keyed_draw(pairs, s), alone=8)[at] for s in range(samples)]
 
 
-def _of_words(found: pa.Table, keys: np.ndarray, *columns: str) -> list[np.ndarray]:
-    """Columns of ``found``, which has a row for each word, in the order of ``keys``."""
-    order = np.empty(len(keys), np.int64)
-    order[np.argsort(keys.view(np.int64))] = np.argsort(found["key"].to_numpy())
-    return [found[c].to_numpy()[order] for c in columns]
+def _ask_words(pieces: DataFrame, words: DataFrame, parts: int, columns: list[str]):
+    """Columns of ``words`` for the words of each piece, packed by range of their keys and grouped by piece."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            keys = _keys(row["keys"])
+            part, cuts = _cuts(keys, parts)
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([row["piece"]] * len(cuts), pa.int64()),
+                                              pa.array([_pack(_steps(keys[c])) for c in cuts], pa.binary())], ["part", "piece", "steps"])
 
+    def answer(asked: pa.Table, found: pa.Table) -> pa.Table:
+        keys = found["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, values = keys[order], [found[c].to_numpy()[order] for c in columns]
+        places = [np.searchsorted(keys, _keys(k)) for k in asked["steps"].to_pylist()]
+        return pa.table([asked["piece"], asked["part"], *(pa.array([_pack(v[at]) for at in places], pa.binary()) for v in values)], ["piece", "part", *columns])
 
-def _ask_words(pieces: DataFrame, words: DataFrame):
-    """The rows of ``words`` (by key) that each piece needs, grouped by piece."""
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, packed in ((p, k) for b in batches for p, k in zip(b.column(0).to_pylist(), b.column(1).to_pylist())):
-            keys = _unpack(packed, np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), piece)), pa.array(keys)], ["piece", "key"])
+    asked = pieces.select("piece", "keys").mapInArrow(ask, "part bigint, piece bigint, steps binary").groupBy("part")
+    return asked.cogroup(words.select("part", "key", *(F.col(c).cast("float" if c == "score" else "bigint") for c in columns)).groupBy("part")).applyInArrow(
+        answer, ", ".join(["piece bigint, part bigint", *(f"{c} binary" for c in columns)])).groupBy("piece")
 
-    return pieces.select("piece", "keys").mapInArrow(ask, "piece bigint, key bigint").join(words, "key").groupBy("piece")
 
+def _of_words(found: pa.Table, *columns: str) -> list[np.ndarray]:
+    """The values that a piece has asked for, in the order of its words."""
+    found = found.sort_by("part")
+    return [np.concatenate([_unpack(x, np.float32 if c == "score" else np.int64) for x in found[c].to_pylist()]) for c in columns]
 
-def _table_sums(piece: _Piece, after: np.ndarray, tables: list[np.ndarray]) -> list[np.ndarray]:
-    """Tables at which each word is served (first sample), and those in its own restaurant (all samples).
 
-    Each of a pair's training tokens brings its part, so that all pieces together count every table once.
-    """
-    share = [t[piece.learn] / after[piece.learn] for t in tables]
-    of = [(piece.word, share[0]), *((piece.before, s) for s in share)]
-    return [np.bincount(word[piece.learn], s, len(piece.keys)).astype(np.float64) for word, s in of]
+def _table_sums(piece: _Piece, after: np.ndarray, tables: list[np.ndarray]) -> list[np.ndarray]:
+    """Tables at which each word is served (first sample), and those in its own restaurant (all samples)."""
+    pairs = np.flatnonzero(after & 1)
+    of = [(piece.word, tables[0]), *((piece.before, t) for t in tables)]
+    return [np.bincount(word[pairs], t[pairs], len(piece.keys)).astype(np.int64) for word, t in of]
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -429,56 +510,71 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     probability of their spelling instead.  Other columns are not used.
 
     The seating after previous words starts with a table for each pair, and is
-    drawn ``samples`` times given the probabilities without context; texts get
+    drawn ``samples`` times given each word's share of these tables.  The words
+    at the tables then are seated without context (``learn_words``).  Texts get
     the average of the probabilities under these seatings.
     """
-    pieces = materialize(spark, number_words(docs, training, id_col, text_col, piece_tokens), "pieces")
-    counts = pieces.select(F.inline(F.arrays_zip("words", "customers"))).groupBy(F.xxhash64("words").alias("key"))
-    counts = materialize(spark, counts.agg(F.min("words").alias("word"), F.sum("customers").alias("seen")), "words")
+    pieces = _write_pieces(spark, number_words(docs, training, id_col, text_col, piece_tokens))
+    parts = (pieces.select(F.explode("lengths").alias("n")).agg(F.sum("n")).first()[0] or 0) // 1_000_000 + 8
+    counts = materialize(spark, count_words(pieces, parts), "words")
     n, types = counts.agg(F.coalesce(F.sum("seen"), F.lit(0)), F.count_if(F.col("seen") > 0)).first()
-    answers = count_pairs(spark, pieces)
+    answers = count_pairs(spark, pieces, parts)
     once, twice = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice"))).first()
     discount = min(0.9, max(0.1, (once + 1) / (once + 2 * twice + 2)))
-    pieces = with_pair_counts(spark, pieces, answers)
-    rooms = [f"room{s}" for s in range(samples)]
+    whole, pieces = pieces, with_pair_counts(spark, pieces, answers)
+    _remove(spark, whole, answers)
+    own = [f"tables{s}" for s in range(samples)]
 
     def sums(row: dict, tables: Callable[[_Piece, np.ndarray], list[np.ndarray]], names: list[str]) -> pa.Table:
         piece, after = _Piece(row), _unpack(row["after"], np.int64)
-        return pa.table([pa.array(piece.keys.view(np.int64)), *map(pa.array, _table_sums(piece, after, tables(piece, after)))], ["key", "served", *names])
+        part, cuts = _cuts(piece.keys, parts)
+        columns = [_steps(piece.keys[c]) for c in cuts], *([x[c] for c in cuts] for x in _table_sums(piece, after, tables(piece, after)))
+        return pa.table([pa.array(part), *(pa.array(map(_pack, c), pa.binary()) for c in columns)], ["part", "steps", "served", *names])
 
     def first_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
-            yield from sums(row, lambda piece, after: [np.ones(len(after))], ["room"]).to_batches()
+        for row in _rows(batches):
+            yield from sums(row, lambda piece, after: [np.ones(len(after))], ["opened"]).to_batches()
 
-    def new_tables(row: pa.Table, words: pa.Table) -> pa.Table:
-        def tables(piece: _Piece, after: np.ndarray) -> list[np.ndarray]:
-            return _pair_tables(piece, after, *_of_words(words, piece.keys, "score", "room"), discount, samples)
-        return sums(row.to_pylist()[0], tables, rooms)
+    def seatings(piece: _Piece, after: np.ndarray, served: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
+        return _pair_tables(piece, after, served / max(all_tables, 1), strength + discount * tables, discount, samples)
 
-    def learned(served: DataFrame, names: list[str]) -> DataFrame:
-        """Words with their scores without context, and the room that their restaurants leave to the parent."""
-        whole = served.groupBy("key").agg(F.round(F.sum("served")).cast("bigint").alias("customers"),
-                                          *((strength + discount * F.sum(c)).alias(c) for c in names))
-        return learn_words(spark, materialize(spark, counts.join(whole, "key"), "served"), strength=strength, spell_unknown=spell_unknown)[0]
+    def new_tables(row: pa.Table, words: pa.Table) -> pa.Table:
+        return sums(row.to_pylist()[0], lambda piece, after: seatings(piece, after, *_of_words(words, "served", "opened")), own)
+
+    def add_up(sent: DataFrame, words: DataFrame, names: list[str]) -> DataFrame:
+        """``words`` with the sums of all pieces."""
+        def add(sent: pa.Table, words: pa.Table) -> pa.Table:
+            keys = words["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            at = order[np.searchsorted(keys[order], np.concatenate([_keys(k) for k in sent["steps"].to_pylist()]))]
+            for old, new in zip(sent.column_names[2:], names):
+                total = np.bincount(at, np.concatenate([_unpack(x, np.int64) for x in sent[old].to_pylist()]), len(keys))
+                words = words.append_column(new, pa.array(total.astype(np.int64)))
+            return words
+
+        columns = ", ".join([f"{c} {t}" for c, t in words.dtypes] + [f"{c} bigint" for c in names])
+        return materialize(spark, sent.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(add, columns), "served")
 
     def score(row: pa.Table, words: pa.Table) -> pa.Table:
         found = row.to_pylist()[0]
         piece, after = _Piece(found), _unpack(found["after"], np.int64)
-        seen, old_score, old_room, new_score, *new_rooms = _of_words(words, piece.keys, "seen", "score", "room", "new_score", *rooms)
-        parent, chance = 10 ** new_score[piece.word], np.zeros(len(after))
-        for tables, room in zip(_pair_tables(piece, after, old_score, old_room, discount, samples), new_rooms):
-            chance += np.where(after > 0, after - discount * tables, 0) + room[piece.before] * parent
+        seen, served, tables, word_score, *new = _of_words(words, "seen", "served", "opened", "score", *own)
+        parent, chance, times = 10 ** word_score.astype(np.float64)[piece.word], np.zeros(len(after)), after >> 1
+        for at_pair, in_all in zip(seatings(piece, after, served, tables), new):
+            chance += np.where(times > 0, times - discount * at_pair, 0) + (strength + discount * in_all)[piece.before] * parent
         chance /= samples * (strength + seen[piece.before])
         starts = np.cumsum([0, *found["lengths"][:-1]])
         by_text = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64)[piece.word], np.log10((seen + 1) / (n + types + 1))[piece.word], np.log10(chance))]
         return pa.table([pa.array(found["ids"], pa.int64()), pa.array(found["lengths"], pa.int64()), *map(pa.array, by_text)],
                         ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    words = learned(pieces.select("lengths", "learn", "keys", "tokens", "after").mapInArrow(first_tables, "key bigint, served double, room double"), ["room"])
-    words = materialize(spark, words.select("key", "seen", "score", "room"), "first_scores")
+    first = pieces.select("lengths", "learn", "keys", "tokens", "after").mapInArrow(first_tables, "part bigint, steps binary, served binary, opened binary")
+    words = add_up(first, counts, ["served", "opened"])
+    all_tables = words.agg(F.sum("served")).first()[0] or 0
     by_piece = pieces.groupBy("piece")
-    seated = by_piece.cogroup(_ask_words(pieces, words.select("key", "score", "room"))).applyInArrow(
-        new_tables, ", ".join(["key bigint, served double", *(f"{c} double" for c in rooms)]))
-    words = words.join(learned(seated, rooms).select("key", F.col("score").alias("new_score"), *rooms), "key")
-    scored = by_piece.cogroup(_ask_words(pieces, words)).applyInArrow(score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
+    seated = by_piece.cogroup(_ask_words(pieces, words, parts, ["served", "opened"])).applyInArrow(
+        new_tables, ", ".join(["part bigint, steps binary, served binary", *(f"{c} binary" for c in own)]))
+    words = learn_words(spark, add_up(seated, words, ["customers", *own]), strength=strength, spell_unknown=spell_unknown)[0]
+    scored = by_piece.cogroup(_ask_words(pieces, words, parts, ["seen", "served", "opened", "score", *own])).applyInArrow(
+        score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"), "base_score", "score")
