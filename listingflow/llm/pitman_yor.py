@@ -14,10 +14,10 @@ anew (in the tasks, word by word), and the tables they open become the words
 the parent restaurants seat in turn.  Word probabilities are averaged over
 the samples.
 
-The corpus is held as pieces of about a million tokens, in which each token is the number
-of a word.  A piece asks once for the counts of its pairs of words, as sorted
-hashes, and gets them back in the same order, so a pair takes about six bytes
-on its way.  The seating of a pair after that is drawn from the hash of the
+The corpus is held as pieces of about a million tokens, in which each token is
+the number of a word.  A piece asks once for the counts of its pairs of words,
+as sorted hashes, and gets them back in the same order, so a pair takes about
+six bytes on its way.  The seating of a pair after that is drawn from the hash of the
 pair: all pieces that hold it find the same tables without asking again.
 
 Only the spelling model is sent to all tasks; with 40 character classes and
@@ -39,7 +39,6 @@ from listingflow.session import materialize, new_run_dir, remove_folder
 #: Character classes: the 38 commonest bytes, one for all others, and the end of a word.
 CLASSES, OTHER, END = 40, 38, 39
 
-
 #: (places of the dishes, customers seated before, customers in the group, chance of a new table) -> new tables.
 Draw = Callable[[np.ndarray, int, np.ndarray, np.ndarray], np.ndarray]
 
