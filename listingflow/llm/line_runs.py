@@ -81,7 +81,9 @@ def drop_repeated_runs(spark: SparkSession, docs: DataFrame, id_col: str = "doc_
     """``docs`` without later copies of runs of ``min_lines`` or more lines, and of lines of ``long_words`` or more words.
 
     The first copy, by id and then line, stays, whether the others are in the
-    same document or not; null ids come first.  Lines without a word take no
+    same document or not; null ids come first.  Where a later copy overlaps the
+    first, the shared lines go too: of ``a, a, a`` one ``a`` stays.  Lines are
+    compared by a 64-bit hash.  Lines without a word take no
     part and go with the removed ones: a document that loses lines keeps the
     others joined by newlines, any other text stays as it is.  A document that
     loses every line stays with an empty text, a null text stays null.  Rows

@@ -95,6 +95,11 @@ def test_later_copies_of_a_long_line_go(spark):
     assert found == {i: (t, 0) for i, t in enumerate(texts)} | {2: ("e\nf", 1), 4: ("", 1), 6: ("i", 2)}
 
 
+def test_overlapping_copies_of_a_run(spark):
+    docs = spark.createDataFrame([(1, "a\na\na"), (2, "b\na\na\nc")], "doc_id long, text string")
+    assert rows_of(line_runs.drop_repeated_runs(spark, docs, min_lines=2), "text") == {1: ("a",), 2: ("b\nc",)}
+
+
 def test_quality_measures_and_verdict(spark, docs, empty):
     found = {r.doc_id: r for r in quality_votes.judge_quality(spark, docs, keep=["doc_id"]).collect()}
     for i, text, _ in corpus():
