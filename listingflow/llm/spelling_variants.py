@@ -10,6 +10,10 @@ length that one edit allows.  Candidates are then compared in full.
 A word's rarest bigrams are those up to its third rarest one.  Of two near
 words, take the one whose third rarest bigram is the rarer: its surviving pivot
 is at least as rare, so the other word has it among its rarest, too.
+
+Tables of words are joined by sorting both sides.  They lie compressed in
+files, so they look small enough to be sent whole through the session's process, where
+they take many times that memory.
 """
 
 from math import ceil, log, log2
@@ -57,7 +61,7 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     spelled = words.select("word", F.posexplode(F.transform(F.sequence(F.lit(1), F.length("word") - 1), lambda i: F.substring("word", i, F.lit(2))))
                            .alias("pos", "gram"))
     common = spelled.groupBy("gram").agg(F.count("*").alias("freq"))
-    grams = spelled.join(common, "gram").groupBy("word").agg(F.array_sort(F.collect_list(F.struct("pos", "gram", "freq"))).alias("grams"))
+    grams = spelled.join(common.hint("merge"), "gram").groupBy("word").agg(F.array_sort(F.collect_list(F.struct("pos", "gram", "freq"))).alias("grams"))
     # by frequency, then text: the same order for all words
     ranks = F.array_sort(F.transform("grams", lambda g: F.struct(g["freq"].alias("freq"), g["gram"].alias("gram"))))
     ranked = grams.withColumn("third", F.get(ranks, F.lit(2)))
@@ -71,7 +75,7 @@ def near_words(spark: SparkSession, words: DataFrame) -> DataFrame:
     asked = chosen.select(F.col("word").alias("b"), F.col("third").alias("b_third"), "length", F.explode("rare").alias("g"))
     asked = asked.select("b", "b_third", "length", "g", F.explode(shifts).alias("s")).select(
         "b", "b_third", (F.col("length") + F.col("s.longer")).alias("length"), "g.gram", (F.col("g.pos") + F.col("s.later")).alias("pos"))
-    met = asking.join(asked, ["gram", "pos", "length"]).where("a_third <= b_third and a <> b and levenshtein(a, b, 1) = 1")
+    met = asking.join(asked.hint("merge"), ["gram", "pos", "length"]).where("a_third <= b_third and a <> b and levenshtein(a, b, 1) = 1")
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -86,9 +90,9 @@ def variant_groups(spark: SparkSession, words: DataFrame, times_more: int = 5) -
     words = materialize(spark, words.where("word is not null").select("word", "n"), "words")
     pairs = materialize(spark, near_words(spark, words), "near_words")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    near = both.join(words.select(F.col("word").alias("b"), F.col("n").alias("b_n")), "b")
+    near = both.join(words.select(F.col("word").alias("b"), F.col("n").alias("b_n")).hint("merge"), "b")
     best = near.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("b_n"), "b")).alias("best"))
-    formed = words.join(best, "word", "left").withColumn("form_n", -F.col("best").getField("col1"))
+    formed = words.join(best.hint("merge"), "word", "left").withColumn("form_n", -F.col("best").getField("col1"))
     is_form = F.col("form_n") >= times_more * F.col("n")
     formed = materialize(spark, formed.select("word", "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"),
                                               F.when(is_form, F.col("best.b")).alias("form"), F.when(is_form, F.col("form_n")).alias("form_n")), "forms")
@@ -98,6 +102,6 @@ def variant_groups(spark: SparkSession, words: DataFrame, times_more: int = 5) -
     roots = formed.where("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(ceil(log2(1 + log(most, times_more)))):
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = materialize(spark, roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
-    return (formed.join(roots, "word", "left")
+        roots = materialize(spark, roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")), "roots")
+    return (formed.join(roots.hint("merge"), "word", "left")
             .select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n"))

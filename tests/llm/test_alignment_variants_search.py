@@ -125,6 +125,16 @@ def test_variant_chains_and_ties(spark):
     assert spelling_variants.variant_groups(spark, spark.createDataFrame([], "word string, n long")).count() == 0
 
 
+def test_words_are_never_broadcast(spark):
+    words = spark.createDataFrame([("colour", 50), ("color", 5), ("colours", 9)], "word string, n long")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        found = {r["word"]: r["root"] for r in spelling_variants.variant_groups(spark, words).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert found == {"colour": "colour", "color": "colour", "colours": "colour"}
+
+
 def test_counted_words(spark):
     rng = random.Random(1)
     words = ["Example", "ÉCOLE-école", "straße", "letters", "tiny", "SEVENTH"]
