@@ -45,7 +45,8 @@ class DailyIntake:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Books one micro-batch; a batch that runs again replaces its outputs."""
         def write(rows: DataFrame, name: str) -> None:
-            rows.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
+            # dealt to one file only once summed: coalescing would sum every part of the batch in one task
+            rows.repartition(1).write.mode("overwrite").parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
         day = F.to_date(F.coalesce("file_mtime", "timestamp"))
         booked = F.greatest(F.date_add(day, 1), F.to_date("timestamp"))

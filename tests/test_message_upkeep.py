@@ -96,3 +96,20 @@ def test_daily_intake_in_any_order(spark, small, scratch):
         closed = figures
     intake.apply(records.where(F.dayofyear("timestamp") % 4 == 3), 3)
     assert rows(intake.read()) == intake_by_sql(small) and closed
+
+
+def test_daily_intake_sums_in_parallel(spark, scratch):
+    # made-up records, one every hour
+    hours = spark.range(0, 500, 1, 3).select(F.timestamp_seconds(F.col("id") * 3600).cast("timestamp_ntz").alias("timestamp"))
+    sc = spark.sparkContext
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    sc.setJobGroup(scratch, "daily intake")
+    try:
+        DailyIntake(spark, scratch).apply(hours.withColumn("file_mtime", F.col("timestamp")), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup(scratch) for s in status.getJobInfo(job).stageIds}
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts in {status.getStageInfo(s).numTasks for s in stages}
