@@ -6,27 +6,35 @@ between two ranges is settled on tables with a row or two per range.
 """
 
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from listingflow.session import materialize
 
+# Larger tables get more ranges, not longer ones.
+ROWS_PER_RANGE = 250_000
+
 
 def in_ranges(df: DataFrame, *order) -> DataFrame:
     """``df`` with ``_range``: all rows of a range come before those of the next in ``order``.
 
     Range borders come from a sample, so the result is written once; later
-    steps and repeated tasks then see the same ranges.
+    steps and repeated tasks then see the same ranges.  Each range is a
+    partition of the result.
     """
-    placed = df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    return materialize(df.sparkSession, placed, "ranges")
+    spark = df.sparkSession
+    rows = materialize(spark, df, "unordered")
+    ranges = max(ceil(rows.count() / ROWS_PER_RANGE), spark.sparkContext.defaultParallelism)
+    placed = rows.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id())
+    return materialize(spark, placed, "ranges").repartitionById(ranges, F.col("_range"))
 
 
 def numbered(df: DataFrame, name: str, *order) -> DataFrame:
     """Adds each row's position in ``order`` as ``name``, from 1.
 
     The number of rows per range passes through the driver: one number for
-    each shuffle partition.
+    each range.
     """
     placed = in_ranges(df, *order)
     sizes = sorted((r["_range"], r["count"]) for r in placed.groupBy("_range").count().collect())

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from listingflow.operators.history import change_log, key_collisions
 from listingflow.operators.latest import distinct_records
+from listingflow.operators import ranges
 from listingflow.operators.ranges import in_ranges, with_previous
 from listingflow.operators.reports import rank_groups
 from listingflow.operators.sketches import approx_distinct, heavy_keys, quantiles_by
@@ -110,3 +111,12 @@ def test_quantiles_within_rank_error(spark, medium):
             hi = sum(1 for x in prices if x <= got)
             tol = max(1, 0.01 * n)
             assert got in prices and (lo - tol <= pos <= hi + tol)
+
+
+def test_more_rows_give_more_ranges(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 100)
+    placed = in_ranges(spark.range(3000), "id")
+    sizes = [r["count"] for r in placed.groupBy("_range").count().collect()]
+    assert sum(sizes) == 3000 and len(sizes) >= 25 and max(sizes) < 300
+    in_tasks = placed.groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("_range").alias("n")).collect()
+    assert {r["n"] for r in in_tasks} == {1}
