@@ -34,6 +34,15 @@ class IngestOutputs:
         self.checkpoint = f"{self.root}/checkpoint"
 
 
+def decode_for_outputs(records: DataFrame, keep: list) -> DataFrame:
+    """Decoded records, to be persisted while several outputs are written.
+
+    Only rejected records keep their ``value``.  It is most of a record, and
+    nothing reads it once the fields of an accepted one are known.
+    """
+    return decode_messages(records, keep=keep).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, table: KeyedTable, out: IngestOutputs,
                  record_id=MESSAGE_ID, on_error: str = "reject") -> None:
     """Apply one micro-batch: counts, rejects and the upsert, all idempotent.
@@ -41,7 +50,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: KeyedTable, out: Ingest
     Decoding gives one row per record, so one persisted table serves all three.
     """
     keep = [c for c in batch.columns if c != "key"]
-    decoded = decode_messages(batch, keep=keep).persist()
+    decoded = decode_for_outputs(batch, keep).persist()
     try:
         (decoded.agg(F.count(F.lit(1)).alias("records"))
          .select(F.lit(int(batch_id)).cast("long").alias("batch_id"), "records")

@@ -10,7 +10,7 @@ from listingflow.sources import decode_messages, parse_lines, read_table, with_n
 from listingflow.functions import composite_row_key
 from listingflow.operators.latest import latest_per_key
 from listingflow.schema import LISTING_FIELDS, LINE_ORDER, TABLE_COLUMNS
-from listingflow.streaming.ingest import read_batch_counts, read_rejects
+from listingflow.streaming.ingest import decode_for_outputs, read_batch_counts, read_rejects
 from listingflow.streaming.sources import landed_line_stream, message_stream
 from helpers import rows
 
@@ -68,3 +68,11 @@ def test_publisher_resume_publishes_each_file_once(spark, small, scratch):
     assert got.count() == got.select("file_path", "line_no").distinct().count()
     parsed = parse_lines(lines)
     assert got.count() == parsed.where(F.col("reason").isNull() | (F.col("reason") == "null_string")).count()
+
+
+def test_only_rejected_records_keep_their_text(spark, small):
+    messages = read_table(spark, small, "listing_messages")
+    held = decode_for_outputs(messages, ["value", "topic", "partition", "offset"])
+    assert held.where("reason is null and value is not null").count() == 0
+    refused = decode_messages(messages, keep=["value", "topic", "partition", "offset"]).where("reason is not null")
+    assert rows(held.where("reason is not null")) == rows(refused)
