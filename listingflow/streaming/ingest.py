@@ -81,7 +81,7 @@ def ingest_batches(records: DataFrame, batch_col: str, table: KeyedTable, out: I
     """
     recs = records.withColumn("batch_id", F.col(batch_col).cast("long")).drop(batch_col)
     keep = [c for c in recs.columns if c != "key"]
-    decoded = decode_messages(recs, keep=keep).persist()
+    decoded = decode_for_outputs(recs, keep).persist()
 
     def write(df: DataFrame, path: str) -> None:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
