@@ -84,6 +84,7 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.order_schema = order_schema
         self.order = [f.name for f in order_schema.fields]
+        self.buckets = buckets
         self.bucket = F.pmod(F.hash("rowkey"), F.lit(buckets))
         self.batches = f"{self.root}/batches"
         self.pointers = f"{self.root}/_snapshots"
@@ -267,8 +268,8 @@ class KeyedTable:
             new = [row["b"] for row in rows.select(self.bucket.alias("b")).distinct().collect()]  # at most one for each bucket
             rows = rows.unionByName(self._files([kept.pop(b) for b in new if b in kept]))
         path = f"{self.root}/snapshots/{uuid.uuid4().hex[:12]}"
-        # grouped by bucket and key, so one shuffle serves both the last write and the files
-        dealt = rows.where(F.col("rowkey").isNotNull()).withColumn("bucket", self.bucket).repartition("bucket")
+        # a task for each bucket: grouped by bucket and key, so one shuffle serves both the last write and the files
+        dealt = rows.where(F.col("rowkey").isNotNull()).withColumn("bucket", self.bucket).repartitionById(self.buckets, F.col("bucket"))
         (latest_per_key(dealt, ["bucket", "rowkey"], self.order, LISTING_FIELDS)
          .select(*self.batch_schema.names, "bucket").sortWithinPartitions("bucket", "rowkey")
          .write.partitionBy("bucket").parquet(path))

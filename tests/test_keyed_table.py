@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from listingflow.plans.message_queries import current_table
 from listingflow.schema import TABLE_SCHEMA
+from listingflow.session import matching_paths
 from listingflow.sources import decode_messages, read_table
+from listingflow.sources.tables import table_path
 from listingflow.streaming.ingest import IngestOutputs, ingest_batch, ingest_batches, read_rejects, start_ingest
 from listingflow.streaming.keyed_table import KeyedTable
 from listingflow.streaming.sources import message_stream, run_to_end
@@ -188,3 +190,9 @@ def test_signed_changes_add_up_to_the_table(spark, small, scratch):
         assert set(total.values()) <= {0, 1}
         if n == 0:
             table.compact()
+
+
+def test_each_bucket_is_written_by_its_own_task(spark, small, scratch):
+    snapshot = KeyedTable(spark, scratch).adopt_snapshot(table_path(small, "car_listings")).compact()
+    tasks = [path.rpartition("/")[2].split("-")[1] for path in matching_paths(spark, f"{snapshot}/bucket=*/part-*")]
+    assert len(tasks) == len(set(tasks)) == 16
