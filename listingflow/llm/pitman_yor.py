@@ -18,7 +18,8 @@ The corpus is held as pieces of about a million tokens, in which each token is
 the number of a word.  A piece asks once for the counts of its pairs of words,
 as sorted hashes, and gets them back in the same order, so a pair takes about
 six bytes on its way.  The seating of a pair after that is drawn from the hash of the
-pair: all pieces that hold it find the same tables without asking again.
+pair: all pieces that hold it find the same tables without asking again.  Counts
+and tables are kept for each pair of a piece, not for each token.
 
 Only the spelling model is sent to all tasks; with 40 character classes and
 three characters of context it has a fixed size of 10 MB, whatever the corpus.
@@ -26,6 +27,7 @@ three characters of context it has a fixed size of 10 MB, whatever the corpus.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,6 +41,9 @@ from listingflow.session import materialize, new_run_dir, remove_folder
 #: Character classes: the 38 commonest bytes, one for all others, and the end of a word.
 CLASSES, OTHER, END = 40, 38, 39
 
+#: Packed numbers have few different bytes, which this codec makes the most of.
+PACKED = {"compression": "zstd"}
+
 #: (places of the dishes, customers seated before, customers in the group, chance of a new table) -> new tables.
 Draw = Callable[[np.ndarray, int, np.ndarray, np.ndarray], np.ndarray]
 
@@ -259,18 +264,26 @@ def number_words(docs: DataFrame, training: Column, id_col: str, text_col: str,
                                    "words binary, customers binary, keys binary, tokens binary")
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, the place of each key among them, and where one of each stands."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    at = np.empty(len(keys), np.int32)
+    at[order] = np.cumsum(new, dtype=np.int32) - np.int32(1)
+    return keys[new], at, order[new]
+
+
 class _Piece:
-    """One row of the table of pieces, as arrays over its tokens."""
+    """One row of the table of pieces: its pairs of words in the order of their keys, and the place of each token's pair."""
 
     def __init__(self, row: dict):
         self.keys, self.word = _keys(row["keys"]), _unpack(row["tokens"], np.int32)
-        self.before = np.roll(self.word, 1)  # each text closes with an end, also the last
-        self.learn = np.repeat(np.array(row["learn"], bool), row["lengths"])
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """Sorted keys of the pairs of words that occur, and each token's place among them."""
-        before = self.keys[self.before]
-        return np.unique((before << np.uint64(1) | before >> np.uint64(63)) ^ self.keys[self.word], return_inverse=True)
+        before = np.roll(self.word, 1)  # each text closes with an end, also the last
+        hashes = self.keys[before]
+        self.pairs, self.at, token = _distinct((hashes << np.uint64(1) | hashes >> np.uint64(63)) ^ self.keys[self.word])
+        self.pair_before, self.pair_word = before[token], self.word[token]
 
 
 def count_words(pieces: DataFrame, parts: int) -> DataFrame:
@@ -303,8 +316,8 @@ def count_pairs(spark: SparkSession, pieces: DataFrame, parts: int) -> DataFrame
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             piece = _Piece(row)
-            pairs, at = piece.pairs()
-            n = np.bincount(at[piece.learn], minlength=len(pairs)).astype(np.int32)
+            pairs, learn = piece.pairs, np.repeat(np.array(row["learn"], bool), row["lengths"])
+            n = np.bincount(piece.at[learn], minlength=len(pairs)).astype(np.int32)
             part, cuts = _cuts(pairs, parts)
             yield pa.RecordBatch.from_arrays([
                 pa.array(part), pa.array([row["piece"]] * len(cuts), pa.int64()), pa.array([_pack(_steps(pairs[c])) for c in cuts], pa.binary()),
@@ -312,7 +325,7 @@ def count_pairs(spark: SparkSession, pieces: DataFrame, parts: int) -> DataFrame
 
     def answer(asked: pa.Table) -> pa.Table:
         keys = [_keys(k) for k in asked["steps"].to_pylist()]
-        pairs, at = np.unique(np.concatenate(keys), return_inverse=True)
+        pairs, at, _ = _distinct(np.concatenate(keys))
         own = np.concatenate([_unpack(x, np.int32) for x in asked["n"].to_pylist()])
         n, answers, owner = np.bincount(at, own, len(pairs)).astype(np.int64), np.flatnonzero(own), np.zeros(len(pairs), np.int64)
         owner[at[answers]] = answers
@@ -324,35 +337,14 @@ def count_pairs(spark: SparkSession, pieces: DataFrame, parts: int) -> DataFrame
                          "once": pa.array(once, pa.int64()), "twice": pa.array(twice, pa.int64())})
 
     asked = pieces.select("piece", "lengths", "learn", "keys", "tokens").mapInArrow(ask, "part bigint, piece bigint, steps binary, n binary")
-    return materialize(spark, asked.groupBy("part").applyInArrow(answer, "piece bigint, part bigint, found binary, once bigint, twice bigint"), "pair_counts")
-
-
-def with_pair_counts(spark: SparkSession, pieces: DataFrame, counts: DataFrame) -> DataFrame:
-    """``pieces`` without words, but with ``after``: for each token, twice as often as training has it after the word before.
-
-    The number is one more, and so odd, at one token for each pair of words in training.
-    """
-    columns = ["piece", "ids", "lengths", "learn", "keys", "tokens"]
-
-    def place(piece: pa.Table, parts: pa.Table) -> pa.Table:
-        found = np.concatenate([_unpack(x, np.int64) for x in parts.sort_by("part")["found"].to_pylist()])
-        at = _Piece(piece.to_pylist()[0]).pairs()[1]
-        first = np.zeros(len(found), np.int64)
-        first[at] = np.arange(len(at))
-        after = (found & -2)[at]
-        after[first[found & 1 == 1]] += 1
-        return piece.append_column("after", pa.array([_pack(after)], pa.binary()))
-
-    left, right = pieces.select(*columns).groupBy("piece"), counts.select("piece", "part", "found").groupBy("piece")
-    return _write_pieces(spark, left.cogroup(right).applyInArrow(
-        place, "piece bigint, ids array<bigint>, lengths array<bigint>, learn array<boolean>, keys binary, tokens binary, after binary"))
+    return materialize(spark, asked.groupBy("part").applyInArrow(answer, "piece bigint, part bigint, found binary, once bigint, twice bigint"), "pair_counts", **PACKED)
 
 
 def _write_pieces(spark: SparkSession, pieces: DataFrame) -> DataFrame:
     """Writes pieces in buckets, so that they stay where they are when their answers are brought to them."""
     path, buckets = new_run_dir(spark, "pieces"), int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "pieces_" + path.rsplit("-", 1)[1]
-    pieces.write.bucketBy(buckets, "piece").option("path", path).saveAsTable(name)
+    pieces.write.bucketBy(buckets, "piece").options(**PACKED).option("path", path).saveAsTable(name)
     written = spark.table(name)
     spark.sql(f"DROP TABLE {name}")  # the files stay
     return written
@@ -452,18 +444,25 @@ def learn_words(spark: SparkSession, counts: DataFrame, samples: int = 3, burn_i
     return words.select(*counts.columns, score.alias("score")), state["tokens"], row["types"]
 
 
-def _pair_tables(piece: _Piece, after: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float, samples: int) -> list[np.ndarray]:
-    """For each sample, the tables of each token's pair; ``parent`` and ``room`` are those of the piece's words."""
-    pairs, at = piece.pairs()
-    first = np.zeros(len(pairs), np.int64)
-    first[at] = np.arange(len(at))
-    customers = after[first] >> 1
-    chance, rooms = parent[piece.word[first]], room[piece.before[first]]
-    return [seat(customers, np.minimum(customers, 1), chance, rooms, discount, keyed_draw(pairs, s), alone=8)[at] for s in range(samples)]
+def _pair_tables(piece: _Piece, customers: np.ndarray, parent: np.ndarray, room: np.ndarray, discount: float, samples: int,
+                 block: int = 16384) -> list[np.ndarray]:
+    """For each sample, the tables of each pair; ``parent`` and ``room`` are those of the piece's words.
 
+    Pairs are seated in blocks of similar counts, which keeps the arrays small.
+    """
+    out = [np.minimum(customers, 1) for _ in range(samples)]
+    several = np.flatnonzero(customers > 1)
+    several = several[np.argsort(-customers[several])]
+    for start in range(0, len(several), block):
+        some = several[start:start + block]
+        chance, rooms = parent[piece.pair_word[some]], room[piece.pair_before[some]]
+        for s in range(samples):
+            out[s][some] = seat(customers[some], np.ones(len(some), np.int64), chance, rooms, discount, keyed_draw(piece.pairs[some], s), alone=8)
+    return out
 
-def _ask_words(pieces: DataFrame, words: DataFrame, parts: int, columns: list[str]):
-    """Columns of ``words`` for the words of each piece, packed by range of their keys and grouped by piece."""
+
+def _ask_words(pieces: DataFrame, words: DataFrame, parts: int, columns: list[str]) -> DataFrame:
+    """Columns of ``words`` for the words of each piece, packed by range of their keys."""
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             keys = _keys(row["keys"])
@@ -480,20 +479,23 @@ def _ask_words(pieces: DataFrame, words: DataFrame, parts: int, columns: list[st
 
     asked = pieces.select("piece", "keys").mapInArrow(ask, "part bigint, piece bigint, steps binary").groupBy("part")
     return asked.cogroup(words.select("part", "key", *(F.col(c).cast("float" if c == "score" else "bigint") for c in columns)).groupBy("part")).applyInArrow(
-        answer, ", ".join(["piece bigint, part bigint", *(f"{c} binary" for c in columns)])).groupBy("piece")
+        answer, ", ".join(["piece bigint, part bigint", *(f"{c} binary" for c in columns)]))
 
 
-def _of_words(found: pa.Table, *columns: str) -> list[np.ndarray]:
-    """The values that a piece has asked for, in the order of its words."""
+def _answered(found: pa.Table, *columns: str) -> list[np.ndarray]:
+    """What a piece has asked for, in the order of its words or pairs."""
     found = found.sort_by("part")
-    return [np.concatenate([_unpack(x, np.float32 if c == "score" else np.int64) for x in found[c].to_pylist()]) for c in columns]
+    return [np.concatenate([_unpack(x, np.float32 if c == "score" else np.int64) for x in found[c].drop_null().to_pylist()]) for c in columns]
 
 
-def _table_sums(piece: _Piece, after: np.ndarray, tables: list[np.ndarray]) -> list[np.ndarray]:
-    """Tables at which each word is served (first sample), and those in its own restaurant (all samples)."""
-    pairs = np.flatnonzero(after & 1)
-    of = [(piece.word, tables[0]), *((piece.before, t) for t in tables)]
-    return [np.bincount(word[pairs], t[pairs], len(piece.keys)).astype(np.int64) for word, t in of]
+def _table_sums(piece: _Piece, found: np.ndarray, tables: list[np.ndarray]) -> list[np.ndarray]:
+    """Tables at which each word is served (first sample), and those in its own restaurant (all samples).
+
+    An odd number in ``found`` marks the pairs that this piece counts.
+    """
+    own = np.flatnonzero(found & 1)
+    of = [(piece.pair_word, tables[0]), *((piece.pair_before, t) for t in tables)]
+    return [np.bincount(word[own], t[own], len(piece.keys)).astype(np.int64) for word, t in of]
 
 
 def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -520,25 +522,24 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
     answers = count_pairs(spark, pieces, parts)
     once, twice = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("once", "twice"))).first()
     discount = min(0.9, max(0.1, (once + 1) / (once + 2 * twice + 2)))
-    whole, pieces = pieces, with_pair_counts(spark, pieces, answers)
-    _remove(spark, whole, answers)
-    own = [f"tables{s}" for s in range(samples)]
+    answers = answers.select("piece", "part", "found")
+    own, seats = [f"tables{s}" for s in range(samples)], [f"seats{s}" for s in range(samples)]
 
-    def sums(row: dict, tables: Callable[[_Piece, np.ndarray], list[np.ndarray]], names: list[str]) -> pa.Table:
-        piece, after = _Piece(row), _unpack(row["after"], np.int64)
+    def sums(piece: _Piece, found: np.ndarray, tables: list[np.ndarray], names: list[str]) -> pa.Table:
         part, cuts = _cuts(piece.keys, parts)
-        columns = [_steps(piece.keys[c]) for c in cuts], *([x[c] for c in cuts] for x in _table_sums(piece, after, tables(piece, after)))
+        columns = [_steps(piece.keys[c]) for c in cuts], *([x[c] for c in cuts] for x in _table_sums(piece, found, tables))
         return pa.table([pa.array(part), *(pa.array(map(_pack, c), pa.binary()) for c in columns)], ["part", "steps", "served", *names])
 
-    def first_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            yield from sums(row, lambda piece, after: [np.ones(len(after))], ["opened"]).to_batches()
-
-    def seatings(piece: _Piece, after: np.ndarray, served: np.ndarray, tables: np.ndarray) -> list[np.ndarray]:
-        return _pair_tables(piece, after, served / max(all_tables, 1), strength + discount * tables, discount, samples)
+    def first_tables(row: pa.Table, answers: pa.Table) -> pa.Table:
+        piece, (found,) = _Piece(row.to_pylist()[0]), _answered(answers, "found")
+        return sums(piece, found, [np.ones(len(found))], ["opened"])
 
-    def new_tables(row: pa.Table, words: pa.Table) -> pa.Table:
-        return sums(row.to_pylist()[0], lambda piece, after: seatings(piece, after, *_of_words(words, "served", "opened")), own)
+    def new_tables(row: pa.Table, answers: pa.Table) -> pa.Table:
+        """The sums of the piece's new tables, and in a row of its own the tables of each pair."""
+        piece, (found, served, opened) = _Piece(row.to_pylist()[0]), _answered(answers, "found", "served", "opened")
+        tables = _pair_tables(piece, found >> 1, served / max(all_tables, 1), strength + discount * opened, discount, samples)
+        kept = pa.table([row["piece"], pa.array([0], pa.int64()), *(pa.array([_pack(t)], pa.binary()) for t in tables)], ["piece", "part", *seats])
+        return pa.concat_tables([sums(piece, found, tables, own), kept], promote_options="default").select(["piece", "part", "steps", "served", *own, *seats])
 
     def add_up(sent: DataFrame, words: DataFrame, names: list[str]) -> DataFrame:
         """``words`` with the sums of all pieces."""
@@ -554,26 +555,34 @@ def score_texts(spark: SparkSession, docs: DataFrame, training: Column, id_col:
         columns = ", ".join([f"{c} {t}" for c, t in words.dtypes] + [f"{c} bigint" for c in names])
         return materialize(spark, sent.groupBy("part").cogroup(words.groupBy("part")).applyInArrow(add, columns), "served")
 
-    def score(row: pa.Table, words: pa.Table) -> pa.Table:
-        found = row.to_pylist()[0]
-        piece, after = _Piece(found), _unpack(found["after"], np.int64)
-        seen, served, tables, word_score, *new = _of_words(words, "seen", "served", "opened", "score", *own)
-        parent, chance, times = 10 ** word_score.astype(np.float64)[piece.word], np.zeros(len(after)), after >> 1
-        for at_pair, in_all in zip(seatings(piece, after, served, tables), new):
-            chance += np.where(times > 0, times - discount * at_pair, 0) + (strength + discount * in_all)[piece.before] * parent
-        chance /= samples * (strength + seen[piece.before])
-        starts = np.cumsum([0, *found["lengths"][:-1]])
-        by_text = [np.add.reduceat(x, starts) for x in ((seen > 0).astype(np.int64)[piece.word], np.log10((seen + 1) / (n + types + 1))[piece.word], np.log10(chance))]
-        return pa.table([pa.array(found["ids"], pa.int64()), pa.array(found["lengths"], pa.int64()), *map(pa.array, by_text)],
+    def score(row: pa.Table, answers: pa.Table) -> pa.Table:
+        asked = row.to_pylist()[0]
+        piece, (found, seen, word_score) = _Piece(asked), _answered(answers, "found", "seen", "score")
+        times, parent, chance = found >> 1, 10 ** word_score.astype(np.float64), np.zeros(len(found))
+        for at_pair, in_all in zip(_answered(answers, *seats), _answered(answers, *own)):
+            chance += np.where(times > 0, times - discount * at_pair, 0) + (strength + discount * in_all)[piece.pair_before] * parent[piece.pair_word]
+        chance /= samples * (strength + seen[piece.pair_before])
+        starts = np.cumsum([0, *asked["lengths"][:-1]])
+        by_text = [np.add.reduceat(x[at], starts) for x, at in (
+            ((seen > 0).astype(np.int64), piece.word), (np.log10((seen + 1) / (n + types + 1)), piece.word), (np.log10(chance), piece.at))]
+        return pa.table([pa.array(asked["ids"], pa.int64()), pa.array(asked["lengths"], pa.int64()), *map(pa.array, by_text)],
                         ["id", "n_tokens", "n_known", "base_score", "score"])
 
-    first = pieces.select("lengths", "learn", "keys", "tokens", "after").mapInArrow(first_tables, "part bigint, steps binary, served binary, opened binary")
-    words = add_up(first, counts, ["served", "opened"])
+    def with_answers(columns: list[str], *more: DataFrame):
+        """Each piece with the counts of its pairs and what else it has asked for."""
+        found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), more, answers)
+        return pieces.select("piece", "keys", "tokens", *columns).groupBy("piece").cogroup(found.groupBy("piece"))
+
+    words = add_up(with_answers([]).applyInArrow(first_tables, "part bigint, steps binary, served binary, opened binary"), counts, ["served", "opened"])
+    _remove(spark, counts)
     all_tables = words.agg(F.sum("served")).first()[0] or 0
-    by_piece = pieces.groupBy("piece")
-    seated = by_piece.cogroup(_ask_words(pieces, words, parts, ["served", "opened"])).applyInArrow(
-        new_tables, ", ".join(["part bigint, steps binary, served binary", *(f"{c} binary" for c in own)]))
-    words = learn_words(spark, add_up(seated, words, ["customers", *own]), strength=strength, spell_unknown=spell_unknown)[0]
-    scored = by_piece.cogroup(_ask_words(pieces, words, parts, ["seen", "served", "opened", "score", *own])).applyInArrow(
+    seated = materialize(spark, with_answers([], _ask_words(pieces, words, parts, ["served", "opened"])).applyInArrow(
+        new_tables, ", ".join(["piece bigint, part bigint", *(f"{c} binary" for c in ["steps", "served", *own, *seats])])), "seated", **PACKED)
+    summed = add_up(seated.where("steps is not null").select("part", "steps", "served", *own), words.drop("served", "opened"), ["customers", *own])
+    _remove(spark, words)
+    words = learn_words(spark, summed, strength=strength, spell_unknown=spell_unknown)[0]
+    _remove(spark, summed)
+    scored = with_answers(["ids", "lengths"], _ask_words(pieces, words, parts, ["seen", "score", *own]),
+                          seated.where("steps is null").select("piece", "part", *seats)).applyInArrow(
         score, "id bigint, n_tokens bigint, n_known bigint, base_score double, score double")
     return scored.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(n).cast("bigint").alias("train_tokens"), "base_score", "score")

@@ -28,15 +28,15 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{state_root(spark)}/listingflow/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df, label: str):
-    """Write ``df`` once under the shared root and read it back.
+def materialize(spark: SparkSession, df, label: str, **options):
+    """Write ``df`` once under the shared root, with the writer's ``options``, and read it back.
 
     Cuts the lineage where a plan would otherwise read and parse its input
     several times (once per branch); a lost executor then recomputes from the
     written files, not from the raw input.
     """
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.parquet(path)
 
 

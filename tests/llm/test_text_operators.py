@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -214,6 +215,23 @@ def test_chances_of_all_texts_sum_to_one(spark):
     assert abs(none + longer.sum() - 1) < 1e-6
 
 
+def test_pairs_of_words_are_seated_in_blocks():
+    """Many pairs take little memory besides the result, and find the tables that they would find all at once."""
+    rng = np.random.default_rng(3)
+    keys = np.sort(rng.integers(0, 2 ** 63, 2000).astype(np.uint64))
+    piece = pitman_yor._Piece({"keys": pitman_yor._pack(np.diff(keys, prepend=np.uint64(0))), "tokens": pitman_yor._pack(rng.integers(0, 2000, 400_000, np.int32))})
+    customers, parent, room = rng.integers(0, 60, len(piece.pairs)), rng.random(2000) / 2000, rng.random(2000) * 900 + 1
+    tracemalloc.start()
+    tables = pitman_yor._pair_tables(piece, customers, parent, room, 0.7, 2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 50 * len(customers)  # bytes; all at once take three times as many
+    for sample, found in enumerate(tables):
+        whole = pitman_yor.seat(customers, np.minimum(customers, 1), parent[piece.pair_word], room[piece.pair_before],
+                                0.7, pitman_yor.keyed_draw(piece.pairs, sample), alone=8)
+        assert (found == whole).all()
+
+
 def test_language_model_without_rows_or_training(spark, docs, empty):
     assert pitman_yor.score_texts(spark, empty, F.lit(True)).count() == 0
     unlearned = pitman_yor.score_texts(spark, docs.where("doc_id < 3 or text is null"), F.lit(None).cast("boolean"), spell_unknown=True).collect()
