@@ -28,18 +28,27 @@ def byte_characters() -> list[str]:
     return [chr(b if b in plain else next(others)) for b in range(256)]
 
 
+#: Bits of a queue entry that hold a place in a word.
+PLACE_BITS = 32
+LAST_PLACE = (1 << PLACE_BITS) - 1
+
+
 class MergeCodec:
     """Encoder and decoder of one tokenizer definition; the ``cached_words`` words used last are kept encoded."""
 
-    def __init__(self, definition: str, cached_words: int = 100_000):
+    def __init__(self, definition: str, cached_words: int = 300_000):
         settings = json.loads(definition)
         vocab = settings["model"]["vocab"]
         self.suffix = settings["model"]["end_of_word_suffix"]
         self.number = [vocab[c] for c in byte_characters()]
         self.last_number = [vocab[c + self.suffix] for c in byte_characters()]
-        self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(settings["model"]["merges"])}
+        merges = settings["model"]["merges"]
+        self.rank_of = {(vocab[a], vocab[b]): rank << PLACE_BITS for rank, (a, b) in enumerate(merges)}
+        self.merged = [vocab[a + b] for a, b in merges]
         self.added = {t["content"]: t["id"] for t in settings["added_tokens"]}
-        self.names = {i: s for s, i in (vocab | self.added).items()}
+        numbers = vocab | self.added
+        self.names = np.full(max(numbers.values()) + 1, None)
+        self.names[list(numbers.values())] = list(numbers)
         self.encode_word = lru_cache(cached_words)(lambda word: np.array(self.merge(word.encode()), "<u4").tobytes())
         pattern = next(p["pattern"]["Regex"] for p in settings["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split = regex.compile(pattern).findall
@@ -48,25 +57,27 @@ class MergeCodec:
     def merge(self, word: bytes) -> list[int]:
         """The ids of one word."""
         symbols = [self.number[b] for b in word[:-1]] + [self.last_number[word[-1]]]
-        end, merges = len(symbols), self.merges
-        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = [(merges[pair][0], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in merges]
+        end, rank_of = len(symbols), self.rank_of
+        # a queue entry is one number, the pair's rank and then its place, as numbers cost less than tuples
+        queue = [rank_of[pair] + i for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in rank_of]
         heapify(queue)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         while queue:
-            rank, i = heappop(queue)
+            entry = heappop(queue)
+            i = entry & LAST_PLACE
             j = after[i]
-            found = merges.get((symbols[i], symbols[j])) if j < end else None
-            if found is None or found[0] != rank:
+            if j == end or rank_of.get((symbols[i], symbols[j])) != entry - i:
                 continue  # stale: one of the two has merged with another neighbour
-            symbols[i], symbols[j] = found[1], -1
+            merged = self.merged[entry >> PLACE_BITS]
+            symbols[i], symbols[j] = merged, -1
             after[i] = k = after[j]
             if k < end:
                 before[k] = i
-                if (pair := (found[1], symbols[k])) in merges:
-                    heappush(queue, (merges[pair][0], i))
+                if (rank := rank_of.get((merged, symbols[k]))) is not None:
+                    heappush(queue, rank + i)
             h = before[i]
-            if h >= 0 and (pair := (symbols[h], found[1])) in merges:
-                heappush(queue, (merges[pair][0], h))
+            if h >= 0 and (rank := rank_of.get((symbols[h], merged))) is not None:
+                heappush(queue, rank + h)
         return [s for s in symbols if s >= 0]
 
     def encode(self, text: str | None) -> bytes:
@@ -83,7 +94,7 @@ class MergeCodec:
 
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings of packed ids, joined by spaces."""
-        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return " ".join(self.names[np.frombuffer(ids, "<u4")].tolist())
 
 
 #: Codecs of this Python worker; they outlive a task and serve the next one.

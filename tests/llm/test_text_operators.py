@@ -1,5 +1,6 @@
 """The training-text operators against plain versions of the same definitions, on small made-up texts."""
 
+import itertools
 import os
 import random
 import re
@@ -171,6 +172,16 @@ def test_tokens_equal_the_tokenizer_library(spark):
         assert (bytes(found[i][0]), found[i][1]) == (b"".join(x.to_bytes(4, "little") for x in ids), library.decode(ids, skip_special_tokens=False)), t
 
 
+def test_words_of_a_large_vocabulary_are_merged_once():
+    with open(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", encoding="utf-8") as f:
+        codec = merge_encoding.MergeCodec(f.read())
+    merged, merge = [], codec.merge
+    codec.merge = lambda word: merged.append(word) or merge(word)
+    text = " ".join(map("".join, itertools.product("abcdefghijklmnopqrst", repeat=4)))
+    assert codec.encode(text) == codec.encode(text)
+    assert len(merged) == len(set(merged)) == 20 ** 4
+
+
 def test_language_filters(spark):
     kinds = {"aa": "kalo mira tonu seko", "bb": "schwer über grün zeit"}
     rng = random.Random(5)
