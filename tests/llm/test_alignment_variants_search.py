@@ -66,6 +66,13 @@ def test_alignment_equals_plain_version(spark, chunk_bytes, common_pairs):
     assert token_alignment.align_tokenizers(spark, docs.limit(0), *FILES).count() == 0
 
 
+def test_repeated_words_are_encoded_once(spark):
+    docs = spark.createDataFrame([(i, f"common words and number{i % 7}\ncommon words") for i in range(70)], "doc_id long, text string").coalesce(1)
+    pieces, _ = token_alignment.aligned_pieces(spark, docs, *FILES)
+    piece, = token_alignment.Piece.read(pieces.toArrow().to_batches())
+    assert (len(piece.row), len(piece.words), len(piece.n_a)) == (70, 70 * 6, 3 + 7 + 1)
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 4), min_size=1, max_size=30), st.lists(st.integers(1, 4), min_size=1, max_size=30), st.integers(1, 9), st.randoms())
 def test_fragments_join_in_any_order(lengths_a, lengths_b, chunk, rng):
