@@ -32,6 +32,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -62,12 +63,16 @@ def seat(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray, room: np
     weight = np.maximum(room - discount * tables, discount) * parent
     out = np.minimum(customers, 1).astype(np.float64)
     active, seated = np.flatnonzero(customers > 1), 1
+    total, opened, base, share = (x[active] for x in (customers, out, weight, parent))
     while len(active):
-        group = np.minimum(max(1, seated // alone), customers[active] - seated)
-        opened, w = out[active], weight[active] + discount * out[active] * parent[active]
-        out[active] += draw(active, seated, group.astype(np.int64), w / (w + seated - discount * opened))
+        group = np.minimum(max(1, seated // alone), total - seated)
+        w = base + discount * opened * share
+        opened += draw(active, seated, group.astype(np.int64), w / (w + seated - discount * opened))
         seated += max(1, seated // alone)
-        active = active[customers[active] > seated]
+        more = total > seated
+        if not more.all():
+            out[active] = opened
+            active, total, opened, base, share = (x[more] for x in (active, total, opened, base, share))
     return out
 
 
@@ -83,8 +88,10 @@ def keyed_draw(keys: np.ndarray, sample: int) -> Draw:
     def draw(at: np.ndarray, seated: int, n: np.ndarray, chance: np.ndarray) -> np.ndarray:
         x = keys[at] + np.uint64((seated * 0x9E3779B97F4A7C15 + sample * 0xD1B54A32D192ED03) % 2 ** 64)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):  # the mixing steps of SplitMix64
-            x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
-        return np.floor(n * chance + ((x ^ (x >> np.uint64(31))) >> np.uint64(11)) * 2.0 ** -53)
+            x ^= x >> np.uint64(shift)
+            x *= np.uint64(factor)
+        x ^= x >> np.uint64(31)
+        return np.floor(n * chance + (x >> np.uint64(11)) * 2.0 ** -53)
     return draw
 
 
@@ -174,9 +181,11 @@ class Spelling:
         self.next = total / (sweeps - burn_in)
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Lower-cased (A-Z) words between ASCII white space, then one end."""
-    return (text.encode().lower().split() if text else []) + [b""]
+def tokens(texts: pa.Array) -> pa.ListArray:
+    """Lower-cased (A-Z) words of each text between ASCII white space, then one end."""
+    lowered = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # white space at the end of a text is followed by an empty word
+    return pc.ascii_split_whitespace(pc.if_else(pc.equal(lowered, ""), "", pc.binary_join_element_wise(lowered, "", " ")))
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -210,14 +219,6 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(i, 1).to_pylist()[0]
 
 
-class _Numbers(dict):
-    """Numbers words in the order in which they are asked for."""
-
-    def __missing__(self, word: bytes) -> int:
-        self[word] = n = len(self)
-        return n
-
-
 _PIECE = pa.schema([("piece", pa.int64()), ("ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())), ("learn", pa.list_(pa.bool_())),
                     ("words", pa.binary()), ("customers", pa.binary()), ("keys", pa.binary()), ("tokens", pa.binary())])
 
@@ -233,30 +234,34 @@ def number_words(docs: DataFrame, training: Column, id_col: str, text_col: str,
     """
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def piece() -> pa.RecordBatch:
-            words = list(numbers)
+            ids, learn = ([v for some in held for v in some[i].to_pylist()] for i in (0, 1))
+            lengths = np.concatenate([pc.list_value_length(some[2]) for some in held])
+            numbered = pa.concat_arrays([some[2].flatten() for some in held]).dictionary_encode()
+            words = numbered.dictionary.cast(pa.binary()).to_pylist()
             keys = np.fromiter((xxhash.xxh64_intdigest(w, 42) for w in words), np.uint64, len(words))
             order = np.argsort(keys, kind="stable")
             place = np.empty(len(words), np.int32)
             place[order] = np.arange(len(words))
-            found = place[np.concatenate(tokens_of)]
+            found = place[numbered.indices.to_numpy()]
             customers = np.bincount(found[np.repeat(learn, lengths)], minlength=len(words)).astype(np.int64)
-            row = [(TaskContext.get().partitionId() << 32) + sent, ids, lengths, learn, b"\n".join(words[i] for i in order),
+            row = [(TaskContext.get().partitionId() << 32) + sent, ids, lengths, learn, b"\n".join(map(words.__getitem__, order.tolist())),
                    _pack(customers), _pack(_steps(keys[order])), _pack(found)]
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _PIECE.types)], schema=_PIECE)
 
-        sent, size = 0, 0
-        numbers, ids, lengths, learn, tokens_of = _Numbers(), [], [], [], []
+        sent, size, held = 0, 0, []
         for batch in batches:
-            for doc, text, learned in zip(*(batch.column(c) for c in range(3))):
-                words = tokens(text.as_py())
-                tokens_of.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                ids.append(doc.as_py()), lengths.append(len(words)), learn.append(learned.as_py())
-                size += len(words)
-                if size >= piece_tokens:
-                    yield piece()
-                    sent, size = sent + 1, 0
-                    numbers, ids, lengths, learn, tokens_of = _Numbers(), [], [], [], []
-        if ids:
+            for start in range(0, len(batch), 20):
+                doc, text, learned = batch.slice(start, 20).columns
+                words = tokens(text)
+                while len(words):
+                    sizes = size + np.cumsum(pc.list_value_length(words), dtype=np.int64)
+                    stop = min(int(np.searchsorted(sizes, piece_tokens)) + 1, len(words))
+                    held.append((doc[:stop], learned[:stop], words[:stop]))
+                    doc, learned, words, size = doc[stop:], learned[stop:], words[stop:], int(sizes[stop - 1])
+                    if size >= piece_tokens:
+                        yield piece()
+                        sent, size, held = sent + 1, 0, []
+        if held:
             yield piece()
 
     rows = docs.select(F.col(id_col).cast("bigint"), F.col(text_col), F.coalesce(training, F.lit(False)))
@@ -264,9 +269,21 @@ def number_words(docs: DataFrame, training: Column, id_col: str, text_col: str,
                                    "words binary, customers binary, keys binary, tokens binary")
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The places of keys in ascending order.
+
+    Numbers are sorted several times faster than their places are found, so places are
+    sorted along in the last bits of the keys.  Few keys are equal but for these bits.
+    """
+    places = np.uint64((1 << len(keys).bit_length()) - 1)
+    order = (np.sort(keys & ~places | np.arange(len(keys), dtype=np.uint64)) & places).view(np.int64)
+    in_order = keys[order]
+    return order if (in_order[1:] >= in_order[:-1]).all() else np.argsort(keys, kind="stable")
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, the place of each key among them, and where one of each stands."""
-    order = np.argsort(keys)
+    order = _order(keys)
     keys = keys[order]
     new = np.ones(len(keys), bool)
     new[1:] = keys[1:] != keys[:-1]
@@ -452,7 +469,7 @@ def _pair_tables(piece: _Piece, customers: np.ndarray, parent: np.ndarray, room:
     """
     out = [np.minimum(customers, 1) for _ in range(samples)]
     several = np.flatnonzero(customers > 1)
-    several = several[np.argsort(-customers[several])]
+    several = several[np.argsort(-np.minimum(customers[several], 32767).astype(np.int16), kind="stable")]  # short numbers are sorted faster
     for start in range(0, len(several), block):
         some = several[start:start + block]
         chance, rooms = parent[piece.pair_word[some]], room[piece.pair_before[some]]

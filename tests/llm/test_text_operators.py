@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -264,3 +265,14 @@ def test_personal_data_patterns_and_tagger(spark):
     unseen = [f"please tell {number()[1:]} and more" for _ in range(20)]  # without the plus sign the patterns need
     found = personal_data.find_spans(tagger, unseen + [None])
     assert sum(any(s[0] == "phone" for s in added) for _, added in found) >= 15
+
+
+def test_words_are_split_at_ascii_white_space_only():
+    texts = [None, "", " \n", " One\t\x0btwo\r\n", "\u00c9T\u00c9\u00a0a\x1cB \x00"]
+    assert pitman_yor.tokens(pa.array(texts)).to_pylist() == [[""], [""], [""], ["one", "two", ""], ["\u00c9t\u00c9\u00a0a\x1cb", "\x00", ""]]
+
+
+def test_keys_that_differ_in_their_last_bits_are_put_in_order():
+    keys = np.random.default_rng(3).permutation(np.arange(2 ** 63, 2 ** 63 + 5000, dtype=np.uint64))
+    for some in (keys, keys << np.uint64(40), np.repeat(keys, 2), keys[:0]):
+        assert (some[pitman_yor._order(some)] == np.sort(some)).all()
