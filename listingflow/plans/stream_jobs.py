replay_ingest_batch: decode the backlog once for both writes

Symptom: Writing a backlog of micro-batches a second time under the same ids read and decoded every message again.
Evidence: Over 2.2 million messages the query read 8,508,519 rows, scanned held rows 10 times and used 151 CPU seconds; two equal decoding stages took most of them.
Fix: ingest_batches takes the number of attempts and writes every output that often from one decoded table; one count per batch also tells which batches have rejects.
Effect: at 1 GB of input CPU 2028 -> 1408 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 23.03 -> 11.93 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 10540 -> 7445 s, shuffle 25.43 -> 25.43 GB, spill 9.07 -> 9.13 GB, read 128.53 -> 66.95 GB, longest task 68 -> 66 s, peak JVM execution memory of a task 638 -> 705 MB; with hot keys, at 1 GB of input CPU 1858 -> 1597 s, shuffle 4.21 -> 4.21 GB, spill 0.00 -> 0.00 GB, read 22.95 -> 11.85 GB, longest task 41 -> 47 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -137,8 +137,7 @@ def replay_ingest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     day = F.to_date("timestamp")
     first_day = msgs.agg(F.min(day).alias("d")).first()["d"]
     batches = msgs.withColumn("day_batch", F.datediff(day, F.lit(first_day)))
-    for _ in range(2):
-        ingest_batches(batches, "day_batch", table, out)
+    ingest_batches(batches, "day_batch", table, out, attempts=2)
     return table.read()
 
 

@@ -70,14 +70,18 @@ def ingest_batch(batch: DataFrame, batch_id: int, table: KeyedTable, out: Ingest
 
 
 def ingest_batches(records: DataFrame, batch_col: str, table: KeyedTable, out: IngestOutputs,
-                   record_id=MESSAGE_ID) -> None:
+                   record_id=MESSAGE_ID, attempts: int = 1) -> None:
     """Apply many micro-batches at once: ``batch_col`` holds each record's batch id.
 
     Every output is written with dynamic partition overwrite, so each batch
     id present replaces its own folder and no other; writing the same
     batches again changes nothing.  This is how a backlog is replayed in one
-    job per output instead of one job per batch.  The list of batch ids (not
-    of records) passes through the driver.
+    job per output instead of one job per batch.  The list of batch ids with
+    their counts (not of records) passes through the driver.
+
+    With more than one of ``attempts``, every output is written that often
+    under the same ids, as retries after failures would.  The records are read
+    and decoded once for all of them.
     """
     recs = records.withColumn("batch_id", F.col(batch_col).cast("long")).drop(batch_col)
     keep = [c for c in recs.columns if c != "key"]
@@ -87,18 +91,20 @@ def ingest_batches(records: DataFrame, batch_col: str, table: KeyedTable, out: I
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(path))
     try:
-        counts = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"))
-        batch_ids = [r["batch_id"] for r in counts.collect()]
-        write(counts, out.batch_counts)
+        found = decoded.groupBy("batch_id").agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected")).collect()
+        batch_ids = [r["batch_id"] for r in found]
+        with_rejects = {r["batch_id"] for r in found if r["rejected"]}
+        counts = table.spark.createDataFrame([(r["batch_id"], r["records"]) for r in found], "batch_id long, records long")
         rejected = decoded.where(F.col("reason").isNotNull()).select(*keep, "reason").dropDuplicates(["batch_id"] + list(record_id))
-        write(rejected, out.rejects)
-        # a batch that had rejects before and has none now is emptied; one file stands for no rejects at all
-        with_rejects = {r["batch_id"] for r in rejected.select("batch_id").distinct().collect()}
-        stored = {int(p.rpartition("=")[2]) for p in matching_paths(table.spark, f"{out.rejects}/batch_id=*")}
-        for n in (stored & set(batch_ids)) - with_rejects if stored else batch_ids[:1]:
-            rejected.drop("batch_id").limit(0).write.mode("overwrite").parquet(f"{out.rejects}/batch_id={n}")
         accepted = decoded.where(F.col("reason").isNull())
-        table.write_batches(accepted.select("batch_id", "rowkey", *LISTING_FIELDS, *table.order), batch_ids)
+        for _ in range(attempts):
+            write(counts, out.batch_counts)
+            write(rejected, out.rejects)
+            # a batch that had rejects before and has none now is emptied; one file stands for no rejects at all
+            stored = {int(p.rpartition("=")[2]) for p in matching_paths(table.spark, f"{out.rejects}/batch_id=*")}
+            for n in (stored & set(batch_ids)) - with_rejects if stored else batch_ids[:1]:
+                rejected.drop("batch_id").limit(0).write.mode("overwrite").parquet(f"{out.rejects}/batch_id={n}")
+            table.write_batches(accepted.select("batch_id", "rowkey", *LISTING_FIELDS, *table.order), batch_ids)
     finally:
         decoded.unpersist()
 

@@ -5,12 +5,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from listingflow.plans import stream_jobs
 from listingflow.plans.message_queries import current_table
 from listingflow.schema import TABLE_SCHEMA
 from listingflow.session import matching_paths
 from listingflow.sources import decode_messages, read_table
 from listingflow.sources.tables import table_path
-from listingflow.streaming.ingest import IngestOutputs, ingest_batch, ingest_batches, read_rejects, start_ingest
+from listingflow.streaming.ingest import IngestOutputs, ingest_batch, ingest_batches, read_batch_counts, read_rejects, start_ingest
 from listingflow.streaming.keyed_table import KeyedTable
 from listingflow.streaming.sources import message_stream, run_to_end
 from helpers import rows
@@ -46,6 +47,33 @@ def test_backlog_batches_written_twice(spark, small, scratch):
     assert rows(table.read()) == first == expected_table(spark, small)
 
 
+def test_a_replay_decodes_its_backlog_once(spark, small, monkeypatch):
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(parts):
+        for part in parts:
+            passed.add(part.num_rows)
+            yield part
+    msgs = read_table(spark, small, "listing_messages")
+    monkeypatch.setattr(stream_jobs, "read_table", lambda *_: msgs.mapInArrow(counted, msgs.schema))
+    assert rows(stream_jobs.replay_ingest_batch(spark, small)) == expected_table(spark, small)
+    assert passed.value == 2 * msgs.count()  # once for the first day, once for the batches
+
+
+def test_attempts_keep_null_texts_and_repeated_records_apart(spark, scratch):
+    # records made up for this test: writes of one listing, one of them sent twice, and texts that are no listing
+    car = '{"model": "A", "year": "2019", "price": 5, "transmission": "Manual", "mileage": 7, "fuelType": "%s"}'
+    made = [(0, car % "Petrol", 1), (0, car % "Petrol", 1), (0, car % "Diesel", 2), (0, None, 3), (0, None, 3), (1, "", 4), (2, car % "Hybrid", 0)]
+    batches = spark.createDataFrame(made, "b int, value string, offset long").selectExpr(
+        "b", "string(null) as key", "value", "'t' as topic", "0 as partition", "offset", "timestamp_ntz'2026-01-01 00:00:00' as timestamp")
+    out = IngestOutputs(scratch)
+    table = KeyedTable(spark, out.table).create_if_absent()
+    ingest_batches(batches, "b", table, out, attempts=2)
+    assert [row[6] for row in rows(table.read())] == ["Diesel"]
+    assert rows(read_batch_counts(spark, out)) == [(0, 5), (1, 1), (2, 1)]
+    assert rows(spark.read.parquet(out.rejects).select("batch_id", "offset", "value", "reason")) == [(0, 3, None, "bad_json"), (1, 4, "", "bad_json")]
+
+
 def test_compaction_keeps_reads_equal(spark, small, scratch):
     msgs = read_table(spark, small, "listing_messages")
     out = IngestOutputs(scratch)
