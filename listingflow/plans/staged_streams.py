@@ -36,7 +36,7 @@ def live_catalog_view(spark: SparkSession, data_dir: str, cut: str = CUT, view:
     """Listings per model from a stored view, read when the stream has reached ``cut`` and at its end.
 
     The view is created before the first record and sees every finished batch,
-    also after the table was compacted.
+    also after the table was compacted, which happens between the two readings.
     """
     root = new_run_dir(spark, "live_catalog")
     table = KeyedTable(spark, IngestOutputs(root).table).create_if_absent()
@@ -44,10 +44,11 @@ def live_catalog_view(spark: SparkSession, data_dir: str, cut: str = CUT, view:
     catalog.model_count_view(spark, live.name, view)
     readings = []
     for landing in land_in_drops(read_table(spark, data_dir, "listing_messages"), f"{root}/topic", "timestamp", [cut]):
+        if readings:  # only between readings: nothing here reads the table after the last one
+            table.compact()
+            live.refresh()
         ingest_messages(spark, message_stream(spark, landing), root, after_batch=live.refresh)
         readings.append(materialize(spark, spark.table(view), "counted_models"))
-        table.compact()
-        live.refresh()
     before, after = readings
     return (after.join(before.withColumnRenamed("number", "number_before"), "model", "left")
             .select("model", F.coalesce("number_before", F.lit(0)).cast("bigint").alias("number_before"), "number"))

@@ -6,7 +6,9 @@ import time
 from pyspark.sql import functions as F
 
 from listingflow.plans import staged_streams, stream_jobs
+from listingflow.plans.catalog_queries import name_for
 from listingflow.plans.message_queries import accepted, current_table
+from listingflow.session import matching_paths
 from listingflow.sources import decode_messages, read_table
 from listingflow.streaming.ingest import IngestOutputs, ingest_batch, read_batch_counts
 from listingflow.streaming.keyed_table import KeyedTable
@@ -24,6 +26,16 @@ def test_stored_view_sees_later_batches(spark, small):
         model: (before.get(model, 0), n) for model, n in after.items()}
 
 
+def test_the_table_is_compacted_only_between_the_readings(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(staged_streams, "new_run_dir", lambda *_: scratch)
+    expected = current_table(accepted(spark, small)).groupBy("model").count()
+    assert rows(staged_streams.live_catalog_view(spark, small).select("model", "number")) == rows(expected)
+    table = KeyedTable(spark, IngestOutputs(scratch).table)
+    assert len(matching_paths(spark, f"{table.root}/snapshots/*")) == 1
+    shown = [row[0] for row in spark.sql(f"SHOW PARTITIONS {name_for('listings', scratch)}_writes").collect()]
+    assert {part.split("=")[1].split(" ")[0] for part in shown} == {"snapshot", "batch"}  # the last reading covers both
+
+
 def test_catalog_table_follows_batches_and_compaction(spark, small, scratch):
     records = read_table(spark, small, "listing_messages")
     out = IngestOutputs(scratch)
